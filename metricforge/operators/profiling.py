@@ -3,6 +3,8 @@ histograms and kernel densities, each as one wide aggregate."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +17,37 @@ def describe_column(df: DataFrame, col: str) -> list[Column]:
     return [F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
             F.min(c).cast("double").alias("min"), q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"),
             F.max(c).cast("double").alias("max")]
+
+
+def kernel_density(tall: DataFrame, grid_by: list[str], by: list[str], value: str, points: int = 100) -> DataFrame:
+    """Gaussian kernel density per ``grid_by + by`` group on a grid shared by
+    the ``by`` groups of each ``grid_by`` key.
+
+    Grid: ``points`` evenly spaced values from the ``grid_by`` group's
+    minimum to maximum.  Bandwidth h = s * n^(-1/5) with the sample
+    deviation s of the group; NULL density when n < 2 or s = 0.  Each value
+    is expanded over the grid inside its task and summed with map-side
+    combining, so the shuffle carries one partial sum per grid point.
+    """
+    v = F.col(value)
+    vals = tall.where(v.isNotNull())
+    rng = vals.groupBy(*grid_by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    st = vals.groupBy(*grid_by, *by).agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"))
+    params = st.join(rng, grid_by).withColumn(
+        "_h", F.when((F.col("_n") >= 2) & (F.col("_s") > 0), F.col("_s") * F.pow(F.col("_n"), -0.2)))
+    step = (F.col("_hi") - F.col("_lo")) / (points - 1)
+    grid = params.select(*grid_by, *by, "_n", "_h", "_lo", "_hi",
+                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    grid = grid.withColumn("x", F.when(F.col("point") == points - 1, F.col("_hi"))
+                           .otherwise(F.col("point") * step + F.col("_lo")))
+    joined = vals.join(F.broadcast(params.select(*grid_by, *by, "_h", "_lo", "_hi")), [*grid_by, *by]) \
+        .where(F.col("_h").isNotNull())
+    expanded = joined.select(*grid_by, *by, v.alias("_v"), "_h", "_lo", "_hi",
+                             F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    x = F.when(F.col("point") == points - 1, F.col("_hi")).otherwise(F.col("point") * step + F.col("_lo"))
+    z = (x - F.col("_v")) / F.col("_h")
+    sums = expanded.groupBy(*grid_by, *by, "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("_k"))
+    out = grid.join(sums, [*grid_by, *by, "point"], "left")
+    dens = F.when(F.col("_h").isNotNull(),
+                  F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi)))
+    return out.select(*grid_by, *by, "point", "x", dens.alias("density"))
