@@ -40,7 +40,8 @@ def _messages(spark, folder):
 
 # --------------------------------------------------------------------------- daily rollup
 
-def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct") -> DataFrame:
+def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct",
+                    attr_feed: DataFrame | None = None, attr_messages: DataFrame | None = None) -> DataFrame:
     """Per date and demographic slice: users and summed per-user measures.
 
     Per user and UTC date: likes and views, messages sent and received,
@@ -48,8 +49,12 @@ def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct
     gender, OS and age are the most frequent non-null values over their own
     feed and sent-message rows; users with an unknown attribute are left out
     of that dimension.  ``users="sum"`` sums user ids instead of counting
-    users (the behaviour of an older version of this report).
+    users (the behaviour of an older version of this report).  Attributes
+    come from ``attr_feed``/``attr_messages`` when given (all rows of the
+    users concerned, for incremental recomputation of a few dates).
     """
+    attr_feed = distinct_events(attr_feed) if attr_feed is not None else None
+    attr_messages = distinct_events(attr_messages) if attr_messages is not None else None
     feed = distinct_events(feed).withColumn("event_date", utc_date("time"))
     messages = distinct_events(messages).withColumn("event_date", utc_date("time"))
 
@@ -74,8 +79,9 @@ def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct
                 .groupBy("event_date", "user_id")
                 .agg(*[F.sum(m).alias(m) for m in measures]))
 
-    own_rows = feed.select("user_id", "gender", "age", "os").unionByName(
-        messages.select("user_id", "gender", "age", "os"))
+    af = attr_feed if attr_feed is not None else feed
+    am = attr_messages if attr_messages is not None else messages
+    own_rows = af.select("user_id", "gender", "age", "os").unionByName(am.select("user_id", "gender", "age", "os"))
     attrs = user_mode_attributes(own_rows).select(
         "user_id", slice_label(F.col("attribute"), F.col("num"), F.col("txt")).alias("metric"))
 
