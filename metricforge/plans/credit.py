@@ -29,6 +29,7 @@ from metricforge.operators.features import (
     assemble, complete_rows, fit_standardizer, hash_split, right_closed_bins, standardize,
 )
 from metricforge.operators.indexing import dense_index
+from metricforge.operators.linear import centered, gram_sums
 from metricforge.operators.profiling import kernel_density
 from metricforge.session import job_folder
 from metricforge.sources.tables import load
@@ -137,15 +138,22 @@ def label_by_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every ordered pair of credit measures over
-    complete rows, in one aggregate (NULL for constant columns)."""
+    complete rows (NULL for constant columns).  One distributed pass sums
+    the cross products; the (columns x columns) matrix is finished on the
+    driver."""
     df = _complete(spark, folder).drop("order_id")
     cols = df.columns
-    aggs = [pearson(a, b).alias(f"{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j]
-    wide = df.agg(*aggs)
-    pairs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                      F.col(f"{min(i, j)}_{max(i, j)}").alias("r"))
-             for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    g = gram_sums(df, cols, cols[:1])
+    n, _, _, sxx, _ = centered(g)
+    d = np.sqrt(np.clip(np.diag(sxx), 0, None))
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            ok = d[i] > 0 and d[j] > 0 and sxx[i, i] > 1e-12 * max(1.0, abs(g["xx"][i, i])) \
+                and sxx[j, j] > 1e-12 * max(1.0, abs(g["xx"][j, j]))
+            r = float(min(1.0, max(-1.0, sxx[i, j] / (d[i] * d[j])))) if ok else None
+            rows.append((a, b, r))
+    return spark.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def credit_target_correlations(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
