@@ -18,3 +18,16 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_to_workers() -> None:
+    """Pickle this package's functions by value, so that Python workers on
+    executors run pandas UDFs without having the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_to_workers()
