@@ -55,8 +55,11 @@ def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct
     """
     attr_feed = distinct_events(attr_feed) if attr_feed is not None else None
     attr_messages = distinct_events(attr_messages) if attr_messages is not None else None
-    feed = distinct_events(feed).withColumn("event_date", utc_date("time"))
-    messages = distinct_events(messages).withColumn("event_date", utc_date("time"))
+    # The ids are never NULL; saying so before de-duplication keeps inferred
+    # filters from giving each branch its own copy of the de-duplication.
+    feed = distinct_events(feed.where(F.col("user_id").isNotNull())).withColumn("event_date", utc_date("time"))
+    messages = distinct_events(messages.where(F.col("user_id").isNotNull() & F.col("reciever_id").isNotNull())) \
+        .withColumn("event_date", utc_date("time"))
 
     zero = F.lit(0).cast("long")
     feed_u = (feed.groupBy("event_date", "user_id")
@@ -64,18 +67,22 @@ def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct
               .select("event_date", "user_id", "likes", "views",
                       zero.alias("messages_sent"), zero.alias("users_sent"),
                       zero.alias("messages_received"), zero.alias("users_received")))
-    sent_u = (messages.groupBy("event_date", "user_id")
-              .agg(F.count("*").alias("messages_sent"), F.count_distinct("reciever_id").alias("users_sent"))
-              .select("event_date", "user_id", zero.alias("likes"), zero.alias("views"),
-                      "messages_sent", "users_sent",
-                      zero.alias("messages_received"), zero.alias("users_received")))
-    recv_u = (messages.groupBy("event_date", F.col("reciever_id").alias("user_id"))
-              .agg(F.count("*").alias("messages_received"), F.count_distinct("user_id").alias("users_received"))
-              .select("event_date", "user_id", zero.alias("likes"), zero.alias("views"),
-                      zero.alias("messages_sent"), zero.alias("users_sent"),
-                      "messages_received", "users_received"))
+    # Each message counts once for its sender and once for its receiver: one
+    # pass over the de-duplicated messages feeds both sides.
+    sides = messages.select("event_date", F.explode(F.array(
+        F.struct(F.col("user_id").alias("uid"), F.col("reciever_id").alias("other"), F.lit(True).alias("sent")),
+        F.struct(F.col("reciever_id").alias("uid"), F.col("user_id").alias("other"), F.lit(False).alias("sent")),
+    )).alias("m")).select("event_date", "m.*")
+    side_u = (sides.groupBy("event_date", F.col("uid").alias("user_id"), "sent")
+              .agg(F.count("*").alias("n"), F.count_distinct("other").alias("d")))
+    msg_u = side_u.select(
+        "event_date", "user_id", zero.alias("likes"), zero.alias("views"),
+        F.when(F.col("sent"), F.col("n")).otherwise(0).alias("messages_sent"),
+        F.when(F.col("sent"), F.col("d")).otherwise(0).alias("users_sent"),
+        F.when(~F.col("sent"), F.col("n")).otherwise(0).alias("messages_received"),
+        F.when(~F.col("sent"), F.col("d")).otherwise(0).alias("users_received"))
     measures = ["likes", "views", "messages_sent", "messages_received", "users_sent", "users_received"]
-    per_user = (feed_u.unionByName(sent_u).unionByName(recv_u)
+    per_user = (feed_u.unionByName(msg_u)
                 .groupBy("event_date", "user_id")
                 .agg(*[F.sum(m).alias(m) for m in measures]))
 
