@@ -82,3 +82,19 @@ def test_credit_models_clear_quality_bar(spark, data_dir):
         assert r.tn + r.fp + r.fn + r.tp == test
         assert r.auc >= 0.8, r.model
         assert r.accuracy >= majority, r.model
+
+
+def test_feature_stats_match_pandas(spark, sf001):
+    train = sensors._train(spark, sf001).toPandas()
+    got = sensors.tag_feature_stats(spark, sf001).toPandas().set_index("feature")
+    for t in sensors.TAGS:
+        col = train[t]
+        pct = round(100.0 * col.isna().sum() / len(col))
+        assert got.loc[t, "missing_pct"] == pct
+        if pct <= 75:
+            filled = col.fillna(col.median())
+            assert np.isclose(got.loc[t, "median"], col.median())
+            assert np.isclose(got.loc[t, "mean"], filled.mean(), rtol=1e-12)
+            assert np.isclose(got.loc[t, "std"], filled.std(ddof=0), rtol=1e-9, atol=1e-12)
+        else:
+            assert not got.loc[t, "kept"] and pd.isna(got.loc[t, "median"])
