@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metricforge.functions.timecols import EVERY_SECONDS, floor_time, utc_date, utc_hour, weekday_name
 from metricforge.operators.calls import (
-    CLEAN_COLUMNS, call_starts, clean_log, copies, hold_times, invalid_id, milestones,
+    CLEAN_COLUMNS, call_starts, clean_log, copies, hold_times, invalid_id, milestones, unix_seconds_to_ts,
 )
 from metricforge.operators.profiling import describe_column
 from metricforge.operators.timeseries import fill_grid, gap_free_grid
@@ -103,8 +103,11 @@ def call_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return fill_grid(fixed.unionByName(dates), counts, ["part", "value"], ["calls"]).select("part", "value", "calls")
 
 
-def _daily_handle(clean: DataFrame) -> DataFrame:
-    days = clean.select(utc_date("ts").alias("date"))
+def _daily_handle(raw: DataFrame) -> DataFrame:
+    clean = clean_log(raw)
+    # the date range of the clean log is that of the valid rows: copies never
+    # move a minimum or maximum
+    days = raw.where(~invalid_id()).select(utc_date(unix_seconds_to_ts("time_id")).alias("date"))
     grid = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("date"))
     done = (clean.where(F.col("call_duration").isNotNull())
@@ -115,13 +118,13 @@ def _daily_handle(clean: DataFrame) -> DataFrame:
 
 def daily_handle_time(spark: SparkSession, folder: str) -> DataFrame:
     """Mean talk time of completed calls per UTC date of the clean log."""
-    return _daily_handle(_clean(spark, folder))
+    return _daily_handle(_raw(spark, folder))
 
 
 def handle_time_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, interpolated quartiles and
     maximum of the daily mean talk time (dates with completions only)."""
-    daily = _daily_handle(_clean(spark, folder)).where(F.col("mean_duration").isNotNull())
+    daily = _daily_handle(_raw(spark, folder)).where(F.col("mean_duration").isNotNull())
     d = describe_column(daily, "mean_duration")
     return daily.agg(*d).withColumnRenamed("count", "days").select(
         "days", "mean", "std", "min", "q25", "median", "q75", "max")

@@ -276,7 +276,10 @@ def bucket_metrics_frame(feed: DataFrame, messages: DataFrame, start=None, end=N
         grid = spark.range(n).select(
             F.timestamp_seconds(F.lit(int(start.timestamp())) + F.col("id") * BUCKET_SECONDS).alias("ts"))
     else:
-        grid = gap_free_grid(aggs, "ts", BUCKET_SECONDS)
+        # copies never move a minimum or maximum, so the grid's range comes
+        # from a scan of the time column alone, without de-duplication
+        times = feed.select("time").unionByName(messages.select("time"))
+        grid = gap_free_grid(times.select(floor_time("time", BUCKET_SECONDS).alias("ts")), "ts", BUCKET_SECONDS)
     return finish_bucket_metrics(grid, aggs)
 
 
