@@ -249,13 +249,21 @@ def bucket_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def bucket_aggregates(rows: DataFrame) -> DataFrame:
-    """Per bucket: distinct feed users, likes, views, distinct senders, messages."""
-    return rows.groupBy("ts").agg(
-        F.count_distinct(F.when(F.col("is_feed"), F.col("user_id"))).alias("feed_users"),
+    """Per bucket: distinct feed users, likes, views, distinct senders, messages.
+
+    Rows are first reduced per (bucket, product, user) and then per bucket:
+    two partial aggregations, with no row expansion for the two distinct
+    counts."""
+    per_user = rows.groupBy("ts", "is_feed", "user_id").agg(
         F.count_if(F.col("action") == "like").alias("likes"),
         F.count_if(F.col("action") == "view").alias("views"),
-        F.count_distinct(F.when(~F.col("is_feed"), F.col("user_id"))).alias("messenger_users"),
-        F.count_if(~F.col("is_feed")).alias("messages"))
+        F.count("*").alias("n"))
+    return per_user.groupBy("ts").agg(
+        F.count_if("is_feed").alias("feed_users"),
+        F.sum("likes").alias("likes"),
+        F.sum("views").alias("views"),
+        F.count_if(~F.col("is_feed")).alias("messenger_users"),
+        F.coalesce(F.sum(F.when(~F.col("is_feed"), F.col("n"))), F.lit(0)).alias("messages"))
 
 
 def finish_bucket_metrics(grid: DataFrame, aggs: DataFrame) -> DataFrame:
