@@ -47,7 +47,7 @@ def iqr_bands(series: DataFrame, by: list[str], ts: str = "ts", value: str = "va
         frame = w.rowsBetween(-(n - 1), 0)
     else:
         frame = w.rowsBetween(-(n // 2), (n - 1) // 2)
-    frame_len = (n - 1) + 1 if smooth == "trailing" else (n // 2) + (n - 1) // 2 + 1
+    frame_len = n  # both frames hold n rows
     v = F.col(value)
     q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).over(prev)
     full = F.count(v).over(prev) == n

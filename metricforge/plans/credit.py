@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metricforge.functions.columns import finite_or_null, pearson
+from metricforge.functions.columns import pearson
 from metricforge.operators.evaluation import (
     confusion_counts, confusion_matrix as confusion_rows, rates_from_counts, roc_auc as auc_of, roc_curve as curve_of,
 )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricforge.functions.columns import equal_width_bin
-from metricforge.functions.stats import poisson1_from_uniform, unit_uniform, welch
+from metricforge.functions.stats import poisson1_from_uniform, unit_uniform
 from metricforge.functions.timecols import utc_date, week_start
 from metricforge.operators.activity import between_dates
 from metricforge.operators.experiments import (

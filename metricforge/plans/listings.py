@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from metricforge.functions.columns import bin_edges, equal_width_bin, pearson, position_class, safe_ratio
 from metricforge.operators.cleaning import canonical_locality, fill_group_mean, fill_median, keep_range
-from metricforge.operators.profiling import describe_column
 from metricforge.functions.timecols import utc_date, weekday_monday0
 from metricforge.sources.tables import load
 

@@ -21,8 +21,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from metricforge.functions.timecols import floor_time, hour_minute, utc_date
+from metricforge.functions.timecols import hour_minute, utc_date
 from metricforge.operators.activity import distinct_events
 from metricforge.operators.timeseries import iqr_bands
 from metricforge.plans import feed as batch
@@ -71,7 +72,7 @@ def _dedup(stream: DataFrame, ts: str = "time") -> DataFrame:
     return stream.withWatermark(ts, LATENESS).dropDuplicates()
 
 
-def _closed_and_open(spark, emitted: DataFrame, batch_all: DataFrame) -> DataFrame:
+def _closed_and_open(emitted: DataFrame, batch_all: DataFrame) -> DataFrame:
     """Emitted buckets plus the batch values of buckets never emitted."""
     return emitted.unionByName(batch_all.join(emitted.select("ts"), "ts", "left_anti"))
 
@@ -99,7 +100,7 @@ def _feed_stream_job(spark, folder, name, approx, checkpoint, sink, max_files):
     run_available(agg.writeStream.outputMode("append").format("parquet").option("path", out), ck)
     feed = load(spark, folder, "feed_actions")
     whole = _feed_bucket_agg(distinct_events(feed), approx)
-    return _closed_and_open(spark, _read_or_empty(spark, out, whole.schema), whole)
+    return _closed_and_open(_read_or_empty(spark, out, whole.schema), whole)
 
 
 def stream_bucket_metrics(spark: SparkSession, folder: str, checkpoint: str | None = None,
@@ -161,7 +162,7 @@ def stream_combined_metrics(spark: SparkSession, folder: str, checkpoint: str |
     agg = _combined_stream(spark, folder, max_files)
     run_available(agg.writeStream.outputMode("append").format("parquet").option("path", out), ck)
     whole = _combined_batch(spark, folder)
-    return _combined_columns(_closed_and_open(spark, _read_or_empty(spark, out, whole.schema), whole))
+    return _combined_columns(_closed_and_open(_read_or_empty(spark, out, whole.schema), whole))
 
 
 # --------------------------------------------------------------------------- alerts
@@ -232,13 +233,12 @@ def stream_alerts(spark: SparkSession, folder: str, checkpoint: str | None = Non
     if last is not None and _utc(last) >= _utc(span[1]):
         return sent.select(*ALERT_COLUMNS)
     lo = _utc(span[0]) if last is None else _utc(last) + dt.timedelta(seconds=BUCKET_SECONDS)
-    every = _closed_and_open(spark, emitted, whole)
+    every = _closed_and_open(emitted, whole)
     tail = alerts_for(every, _utc(span[0]), lo, _utc(span[1]), a, n)
     return sent.select(*ALERT_COLUMNS).unionByName(tail)
 
 
 def _alert_schema():
-    from pyspark.sql import types as T
     return T.StructType([T.StructField("metric", T.StringType()), T.StructField("ts", T.TimestampType()),
                          T.StructField("value", T.DoubleType()), T.StructField("top", T.DoubleType()),
                          T.StructField("bottom", T.DoubleType()), T.StructField("message", T.StringType()),
@@ -286,9 +286,9 @@ def _refresh(spark, landed: dict, table: str, new: DataFrame, name: str) -> None
     if feed is None and msgs is None:
         return
     if feed is None:
-        feed = spark.createDataFrame([], _feed_schema(msgs))
+        feed = spark.createDataFrame([], _feed_schema())
     if msgs is None:
-        msgs = spark.createDataFrame([], _msg_schema(feed))
+        msgs = spark.createDataFrame([], _msg_schema())
     touched_users = new.select("user_id").distinct()
     dates = new.select(utc_date("time").alias("event_date"))
     user_dates = (feed.select("user_id", "time").unionByName(msgs.select("user_id", "time"))
@@ -312,16 +312,14 @@ def _read_landed(spark, path):
         return None
 
 
-def _feed_schema(msgs: DataFrame):
-    from pyspark.sql import types as T
+def _feed_schema():
     return T.StructType([T.StructField("user_id", T.LongType()), T.StructField("post_id", T.LongType()),
                          T.StructField("action", T.StringType()), T.StructField("time", T.TimestampType()),
                          T.StructField("gender", T.IntegerType()), T.StructField("age", T.IntegerType()),
                          T.StructField("os", T.StringType()), T.StructField("exp_group", T.IntegerType())])
 
 
-def _msg_schema(feed: DataFrame):
-    from pyspark.sql import types as T
+def _msg_schema():
     return T.StructType([T.StructField("user_id", T.LongType()), T.StructField("reciever_id", T.LongType()),
                          T.StructField("time", T.TimestampType()), T.StructField("gender", T.IntegerType()),
                          T.StructField("age", T.IntegerType()), T.StructField("os", T.StringType())])
