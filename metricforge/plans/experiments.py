@@ -203,12 +203,13 @@ def aa_split_check(spark: SparkSession, folder: str, group_a: int = 2, group_b:
 def user_ctr_histogram(spark: SparkSession, folder: str, bins: int = 20, period: tuple | None = None) -> DataFrame:
     """Equal-width histogram of user CTR per experiment group, on edges shared
     by all groups; empty bins included."""
-    users = _users(spark, folder, period).where(F.col("ctr").isNotNull()).checkpoint()
+    everyone = _users(spark, folder, period).select("exp_group", "ctr").checkpoint()
+    users = everyone.where(F.col("ctr").isNotNull())
     r = users.agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi")).first()
     lo, hi = r["lo"], r["hi"]
     counts = (users.select("exp_group", equal_width_bin("ctr", F.lit(lo), F.lit(hi), bins).alias("bin"))
               .groupBy("exp_group", "bin").agg(F.count("*").alias("users")))
-    groups = _users(spark, folder, period).select("exp_group").distinct()
+    groups = everyone.select("exp_group").distinct()
     grid = groups.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width = (F.lit(hi) - F.lit(lo)) / bins if lo is not None else F.lit(None)
     out = grid.join(counts, ["exp_group", "bin"], "left")
