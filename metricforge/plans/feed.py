@@ -110,8 +110,7 @@ def daily_activity_rollup(spark: SparkSession, folder: str, table_path: str | No
     path = table_path or job_folder(spark, "tables/daily_activity_rollup")
     result = activity_slices(_feed(spark, folder), _messages(spark, folder)).checkpoint()
     write_daily(result, path, "event_date", mode=mode)
-    written = spark.read.parquet(path).join(result.select("event_date").distinct(), "event_date", "left_semi")
-    return written.select(*ROLLUP_COLUMNS)
+    return result
 
 
 # --------------------------------------------------------------------------- weekly digests
@@ -322,7 +321,9 @@ def metric_alerts(spark: SparkSession, folder: str, as_of: dt.datetime | None =
     """
     feed, msgs = _feed(spark, folder), _messages(spark, folder)
     if as_of is None:
-        last = bucket_rows(feed, msgs).agg(F.max("ts").alias("m")).first()["m"]
+        # copies never move a maximum: the latest bucket comes from the time columns alone
+        times = feed.select("time").unionByName(msgs.select("time"))
+        last = times.agg(F.max(floor_time("time", BUCKET_SECONDS)).alias("m")).first()["m"]
         as_of = last + dt.timedelta(seconds=BUCKET_SECONDS)
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
