@@ -287,6 +287,13 @@ class FourierSvm:
             .fit(projected)
         return self
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the linear model and the random projection that feeds it."""
+        self.svm.write().overwrite().save(f"{path}/linear_svc")
+        spark.createDataFrame([(self.w.ravel().tolist(), list(self.w.shape), self.b.tolist())],
+                              "w array<double>, shape array<int>, b array<double>") \
+            .write.mode("overwrite").parquet(f"{path}/projection")
+
     def project(self, df: DataFrame) -> DataFrame:
         w, b, d = self.w, self.b, self.components
         keep = [c for c in df.columns if c != "features"]
@@ -356,6 +363,7 @@ def credit_scoring(spark: SparkSession, folder: str, seed: int = SEED, model_pat
     for name, m in (("logistic", lr), ("boosted_trees", gbt), ("forest", rf)):
         m.write().overwrite().save(f"{path}/{name}")
     svm = FourierSvm(seed=seed).fit(train)
+    svm.save(spark, f"{path}/kernel_svm")
     margin = vector_to_array(F.col("rawPrediction"))[1]
     scored = {
         "logistic": _scored(lr.transform(test), _prob1()),

@@ -120,9 +120,13 @@ def _digest_outbox(spark, series: DataFrame, as_of: dt.date, job: str, columns:
     """Write yesterday's digest and the seven-day series of every column."""
     path = outbox or job_folder(spark, "outbox")
     y = series.where(F.col("date") == F.lit(as_of - dt.timedelta(days=1)))
-    parts = [F.format_string("%s: %s", F.lit(c),
-                             F.coalesce(F.format_number(F.col(c).cast("double"), 2), F.lit("n/a")))
-             for c in columns]
+    def shown(c):
+        # counts as integers, ratios with two decimals
+        kind = dict(series.dtypes)[c]
+        v = F.col(c).cast("string") if kind in ("bigint", "int") else F.format_number(F.col(c), 2)
+        return F.format_string("%s: %s", F.lit(c), F.coalesce(v, F.lit("n/a")))
+
+    parts = [shown(c) for c in columns]
     text = F.concat(F.lit(f"{job} for "), F.col("date").cast("string"), F.lit(": "), F.concat_ws(", ", *parts))
     points = series.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("metric"), F.col("date").cast("string").alias("x"), F.col(c).cast("double").alias("y"))
