@@ -98,3 +98,23 @@ def test_feature_stats_match_pandas(spark, sf001):
             assert np.isclose(got.loc[t, "std"], filled.std(ddof=0), rtol=1e-9, atol=1e-12)
         else:
             assert not got.loc[t, "kept"] and pd.isna(got.loc[t, "median"])
+
+
+def test_logistic_matches_newton_minimiser(spark, sf001):
+    train, test = credit.modelling_split(spark, sf001)
+    tr = train.select("order_id", "label", *credit.FEATURE_COLUMNS).toPandas()
+    te = test.select("order_id", *credit.FEATURE_COLUMNS).toPandas().sort_values("order_id")
+    x = np.hstack([np.ones((len(tr), 1)), tr[credit.FEATURE_COLUMNS].to_numpy(float)])
+    y = tr["label"].to_numpy(float)
+    w = np.zeros(x.shape[1])
+    penalty = np.eye(x.shape[1])
+    penalty[0, 0] = 0.0  # the intercept is not penalised
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-x @ w))
+        grad = x.T @ (p - y) + penalty @ w
+        hess = x.T @ (x * (p * (1 - p))[:, None]) + penalty
+        w -= np.linalg.solve(hess, grad)
+    xt = np.hstack([np.ones((len(te), 1)), te[credit.FEATURE_COLUMNS].to_numpy(float)])
+    exact = 1 / (1 + np.exp(-xt @ w))
+    got = credit.credit_logistic(spark, sf001).toPandas().sort_values("order_id")
+    assert np.max(np.abs(got["score"].to_numpy() - exact)) < 1e-4
