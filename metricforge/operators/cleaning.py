@@ -45,3 +45,37 @@ def fill_median(df: DataFrame, col: str, fit_on: DataFrame | None = None) -> Dat
 def keep_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFrame:
     """Rows with lo <= col <= hi."""
     return df.where(F.col(col).between(lo, hi))
+
+
+def cast_columns(df: DataFrame, patterns: list[str], to: str) -> DataFrame:
+    """Cast every column whose name contains one of ``patterns`` to type
+    ``to`` (a double cast to an integer type truncates)."""
+    hit = [c for c in df.columns if any(p in c for p in patterns)]
+    return df.withColumns({c: F.col(c).cast(to) for c in hit})
+
+
+def fill_constant(df: DataFrame, values: dict) -> DataFrame:
+    """Missing values of the named columns become the given constants."""
+    return df.na.fill(values)
+
+
+def canonicalize(df: DataFrame, mapping: dict[str, str], subset: list[str] | None = None) -> DataFrame:
+    """Replace whole-cell spelling variants by their canonical text, in every
+    string column by default.  The mapping is a literal map expression, so
+    it stays inside code generation."""
+    cols = subset or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    return df.withColumns({c: F.coalesce(lookup[F.col(c)], F.col(c)) for c in cols})
+
+
+def drop_sparse_columns(df: DataFrame, max_pct: float = 75.0, fit_on: DataFrame | None = None,
+                        cols: list[str] | None = None) -> DataFrame:
+    """Drop columns whose missing percentage on ``fit_on`` (default ``df``),
+    rounded half to even to a whole number, exceeds ``max_pct``.  One
+    aggregate row of NULL counts decides."""
+    src = fit_on if fit_on is not None else df
+    cols = cols or src.columns
+    r = src.agg(F.count("*").alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    n = r["_n"]
+    sparse = [c for c in cols if n and round(100.0 * r[c] / n) > max_pct]
+    return df.drop(*sparse)

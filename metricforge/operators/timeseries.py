@@ -69,3 +69,16 @@ def relative_change(value: str, by: list[str], ts: str = "ts") -> Column:
     """|1 - value / previous value|; NULL when either is NULL or previous is 0."""
     prev = F.lag(value).over(Window.partitionBy(*by).orderBy(ts))
     return F.when(prev != 0, F.abs(F.lit(1.0) - F.col(value) / prev))
+
+
+def lags(df: DataFrame, col: str, n: int, by: list[str], ts: str = "ts", prefix: str = "lag_") -> DataFrame:
+    """``lag_1`` ... ``lag_n`` of ``col`` per series (NULL before the series starts)."""
+    w = Window.partitionBy(*by).orderBy(ts)
+    return df.withColumns({f"{prefix}{k}": F.lag(col, k).over(w) for k in range(1, n + 1)})
+
+
+def trailing_mean(col: str, n: int, by: list[str], ts: str = "ts") -> Column:
+    """Mean of the previous ``n`` values, current row excluded; NULL until
+    all ``n`` exist."""
+    frame = Window.partitionBy(*by).orderBy(ts).rowsBetween(-n, -1)
+    return F.when(F.count(col).over(frame) == n, F.avg(col).over(frame))

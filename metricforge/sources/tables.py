@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +45,34 @@ def none_as_null(col) -> F.Column:
     """The literal text 'None' read as NULL; any other text unchanged."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c != F.lit("None"), c)
+
+
+# Nested web-analytics report pages as landed JSON documents.
+REPORT_SCHEMA = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("query", T.StructType([
+        T.StructField("dimensions", T.ArrayType(T.StringType())),
+        T.StructField("metrics", T.ArrayType(T.StringType())),
+    ])),
+    T.StructField("data", T.ArrayType(T.StructType([
+        T.StructField("dimensions", T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))),
+        T.StructField("metrics", T.ArrayType(T.DoubleType())),
+    ]))),
+    T.StructField("total_rows", T.LongType()),
+])
+
+
+def read_report_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Landed report pages (one JSON document per page, or per file with
+    ``multi_line``) with the declared nested schema; no inference pass."""
+    return spark.read.schema(REPORT_SCHEMA).option("multiLine", multi_line).json(path)
+
+
+def read_series(spark: SparkSession, path: str, ts: str = "ts", value: str = "num_orders",
+                fmt: str = "yyyy-MM-dd HH:mm:ss", sep: str = ",") -> DataFrame:
+    """Delimited time series whose first column is the time axis (read as
+    UTC) and whose second is a count."""
+    raw = spark.read.option("header", True).option("sep", sep).csv(path)
+    first, second = raw.columns[0], raw.columns[1]
+    stamp = F.to_timestamp(F.concat(F.col(first), F.lit(" +0000")), fmt + " Z")
+    return raw.select(stamp.alias(ts), F.col(second).try_cast("long").alias(value))
