@@ -36,11 +36,12 @@ def equal_width_bin(value, lo, hi, bins: int) -> Column:
     """
     v, lo, hi = _c(value), _c(lo), _c(hi)
     width = hi - lo
-    raw = F.floor((v - lo) * F.lit(bins) / width).cast("int")
+    raw = F.floor((v - lo) * (F.lit(bins) / width)).cast("int")
     idx = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
 
     def edge(i):
-        return F.when(i == bins, hi).otherwise(lo + i.cast("double") * width / F.lit(bins))
+        # i * step + lo, as an evenly spaced edge array is built
+        return F.when(i == bins, hi).otherwise(i.cast("double") * (width / F.lit(bins)) + lo)
 
     down = F.when((idx > 0) & (v < edge(idx)), idx - 1).otherwise(idx)
     up = F.when((down < bins - 1) & (v >= edge(down + 1)), down + 1).otherwise(down)
@@ -51,8 +52,8 @@ def bin_edges(lo, hi, bins: int, index) -> tuple[Column, Column]:
     """Lower and upper edge of bin ``index``."""
     lo, hi, i = _c(lo), _c(hi), _c(index)
     width = hi - lo
-    low = lo + i.cast("double") * width / F.lit(bins)
-    high = F.when(i == bins - 1, hi).otherwise(lo + (i + 1).cast("double") * width / F.lit(bins))
+    low = i.cast("double") * (width / F.lit(bins)) + lo
+    high = F.when(i == bins - 1, hi).otherwise((i + 1).cast("double") * (width / F.lit(bins)) + lo)
     return low, high
 
 

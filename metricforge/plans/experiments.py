@@ -213,7 +213,7 @@ def user_ctr_histogram(spark: SparkSession, folder: str, bins: int = 20, period:
     grid = groups.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width = (F.lit(hi) - F.lit(lo)) / bins if lo is not None else F.lit(None)
     out = grid.join(counts, ["exp_group", "bin"], "left")
-    return out.select("exp_group", "bin", (F.lit(lo) + F.col("bin") * width).alias("lo"),
-                      F.when(F.col("bin") == bins - 1, F.lit(hi)).otherwise(F.lit(lo) + (F.col("bin") + 1) * width)
+    return out.select("exp_group", "bin", (F.col("bin") * width + F.lit(lo)).alias("lo"),
+                      F.when(F.col("bin") == bins - 1, F.lit(hi)).otherwise((F.col("bin") + 1) * width + F.lit(lo))
                       .alias("hi"),
                       F.coalesce(F.col("users"), F.lit(0).cast("long")).alias("users"))

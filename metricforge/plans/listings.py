@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricforge.functions.columns import bin_edges, equal_width_bin, pearson, position_class, safe_ratio
+from metricforge.functions.columns import equal_width_bin, pearson, position_class, safe_ratio
 from metricforge.operators.cleaning import canonical_locality, fill_group_mean, fill_median, keep_range
 from metricforge.functions.timecols import utc_date, weekday_monday0
 from metricforge.sources.tables import load
@@ -163,12 +163,11 @@ def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
     grid_rows = [(c, i, rng[f"lo_{c}"], rng[f"hi_{c}"]) for c, n in bins.items() for i in range(n)
                  if rng[f"lo_{c}"] is not None]
     grid = spark.createDataFrame(grid_rows, "column_name string, bin int, _lo double, _hi double")
-    lo, hi = bin_edges(F.col("_lo"), F.col("_hi"), 0, F.col("bin"))
     out = grid.join(counts, ["column_name", "bin"], "left")
     n_of = F.create_map(*[x for c, n in bins.items() for x in (F.lit(c), F.lit(n))])[F.col("column_name")]
     width = (F.col("_hi") - F.col("_lo")) / n_of
-    lo = F.col("_lo") + F.col("bin") * width
-    hi = F.when(F.col("bin") == n_of - 1, F.col("_hi")).otherwise(F.col("_lo") + (F.col("bin") + 1) * width)
+    lo = F.col("bin") * width + F.col("_lo")
+    hi = F.when(F.col("bin") == n_of - 1, F.col("_hi")).otherwise((F.col("bin") + 1) * width + F.col("_lo"))
     return out.select("column_name", "bin", lo.alias("lo"), hi.alias("hi"),
                       F.coalesce(F.col("rows"), F.lit(0).cast("long")).alias("rows"))
 
