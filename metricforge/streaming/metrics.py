@@ -255,13 +255,15 @@ def incremental_daily_rollup(spark: SparkSession, folder: str, base: str | None
                              max_files: int | None = None) -> DataFrame:
     """The daily activity rollup kept current from the feed and message streams.
 
-    Each micro-batch lands its rows in a table partitioned by batch id
-    (replayed batches replace their partition) and recomputes only the dates
-    it touches: the dates of its rows and the active dates of users whose
-    attributes its rows may change.  Those dates are rebuilt from all landed
-    rows (redeliveries across batches count once) and written with dynamic
-    partition overwrite, so the table always equals the batch rollup of the
-    rows received so far.
+    Each micro-batch lands its rows in a table partitioned by event date and
+    batch id (a replayed batch replaces its own partitions) and recomputes
+    only the dates it touches: the dates of its rows and the active dates of
+    users whose attributes its rows may change.  Activity is rebuilt from
+    the landed partitions of those dates alone (partition pruning); the
+    users' attributes from all their landed rows.  Redeliveries across
+    batches count once, and the result is written with dynamic partition
+    overwrite, so the table always equals the batch rollup of the rows
+    received so far.
     """
     root = base or job_folder(spark, f"streams/incremental_daily_rollup-{_tag(folder)}")
     landed = {"feed_actions": f"{root}/landed/feed_actions", "message_actions": f"{root}/landed/message_actions"}
@@ -269,9 +271,10 @@ def incremental_daily_rollup(spark: SparkSession, folder: str, base: str | None
 
     def lander(name):
         def on_batch(df: DataFrame, epoch: int) -> None:
-            (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(landed[name]))
-            _refresh(spark, landed, table, df, name)
+            rows = df.withColumn("event_date", utc_date("time")).withColumn("epoch", F.lit(epoch))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("event_date", "epoch").parquet(landed[name]))
+            _refresh(spark, landed, table, df)
         return on_batch
 
     for name in ("feed_actions", "message_actions"):
@@ -280,28 +283,33 @@ def incremental_daily_rollup(spark: SparkSession, folder: str, base: str | None
     return spark.read.parquet(table).select(*batch.ROLLUP_COLUMNS)
 
 
-def _refresh(spark, landed: dict, table: str, new: DataFrame, name: str) -> None:
+def _refresh(spark, landed: dict, table: str, new: DataFrame) -> None:
     feed = _read_landed(spark, landed["feed_actions"])
     msgs = _read_landed(spark, landed["message_actions"])
     if feed is None and msgs is None:
         return
     if feed is None:
-        feed = spark.createDataFrame([], _feed_schema())
+        feed = spark.createDataFrame([], _feed_schema().add("event_date", "date"))
     if msgs is None:
-        msgs = spark.createDataFrame([], _msg_schema())
+        msgs = spark.createDataFrame([], _msg_schema().add("event_date", "date"))
     touched_users = new.select("user_id").distinct()
-    dates = new.select(utc_date("time").alias("event_date"))
-    user_dates = (feed.select("user_id", "time").unionByName(msgs.select("user_id", "time"))
-                  .unionByName(msgs.select(F.col("reciever_id").alias("user_id"), "time"))
-                  .join(touched_users, "user_id", "left_semi").select(utc_date("time").alias("event_date")))
-    touched = dates.unionByName(user_dates).distinct().checkpoint()
-    on_dates = lambda df: df.join(touched, utc_date("time") == touched["event_date"], "left_semi")
-    feed_d, msgs_d = on_dates(feed), on_dates(msgs)
+    user_dates = (feed.select("user_id", "event_date").unionByName(msgs.select("user_id", "event_date"))
+                  .unionByName(msgs.select(F.col("reciever_id").alias("user_id"), "event_date"))
+                  .join(touched_users, "user_id", "left_semi").select("event_date"))
+    dates = new.select(utc_date("time").alias("event_date")).unionByName(user_dates).distinct()
+    # a batch touches a bounded set of dates: filter on them as literals so
+    # that only their partitions are read
+    touched = [r["event_date"] for r in dates.collect()]
+    if not touched:
+        return
+    on_dates = F.col("event_date").isin(touched)
+    feed_d = feed.where(on_dates).drop("event_date")
+    msgs_d = msgs.where(on_dates).drop("event_date")
     active = (feed_d.select("user_id").unionByName(msgs_d.select("user_id"))
               .unionByName(msgs_d.select(F.col("reciever_id").alias("user_id"))).distinct())
     result = batch.activity_slices(feed_d, msgs_d,
-                                   attr_feed=feed.join(active, "user_id", "left_semi"),
-                                   attr_messages=msgs.join(active, "user_id", "left_semi"))
+                                   attr_feed=feed.drop("event_date").join(active, "user_id", "left_semi"),
+                                   attr_messages=msgs.drop("event_date").join(active, "user_id", "left_semi"))
     write_daily(result.checkpoint(), table, "event_date")
 
 
