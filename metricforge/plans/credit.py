@@ -8,15 +8,14 @@ bounded summaries (column ranges, scaling constants) reach the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
     GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
 )
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -387,7 +386,8 @@ def credit_forest_grid_search(spark: SparkSession, folder: str, seed: int = SEED
                               min_splits=range(2, 10), depths=range(2, 10),
                               criteria=("gini", "entropy"), parallelism: int = 8) -> DataFrame:
     """Random-forest settings compared by three-fold cross-validated accuracy
-    on the training rows; folds are stratified by the decision.
+    on the training rows; folds are stratified by the decision.  The
+    (setting, fold) fits run concurrently; each is a distributed MLlib fit.
 
     Settings that MLlib cannot tell apart (minimum split sizes mapping to the
     same minimum child size) are fitted once and reported for each setting.
@@ -396,18 +396,29 @@ def credit_forest_grid_search(spark: SparkSession, folder: str, seed: int = SEED
     ordered = train.withColumn("_h", F.xxhash64(F.lit(seed), F.col("order_id"))).sortWithinPartitions("_h")
     folded = dense_index(ordered, LABEL, "_i").withColumn("fold", (F.col("_i") % 3).cast("int")).drop("_i", "_h")
     folded = folded.checkpoint()
-    rf = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", bootstrap=True, seed=seed)
+    # folds sized to their rows: tiny folds in one partition keep per-level
+    # scheduling overhead low; large ones spread over the cluster
+    n = folded.count()
+    parts = max(1, n // 50_000)
+    folds = [(folded.where(F.col("fold") != f).repartition(parts).cache(),
+              folded.where(F.col("fold") == f).repartition(parts).cache()) for f in range(3)]
     child_sizes = sorted({max(1, math.ceil(m / 2)) for m in min_splits})
-    grid = (ParamGridBuilder().addGrid(rf.minInstancesPerNode, child_sizes)
-            .addGrid(rf.maxDepth, list(depths)).addGrid(rf.impurity, list(criteria)).build())
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, foldCol="fold", numFolds=3,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        parallelism=parallelism, seed=seed)
-    model = cv.fit(folded)
+    tasks = [(c, d, crit, f) for c in child_sizes for d in depths for crit in criteria for f in range(3)]
+
+    def one(task):
+        child, depth, crit, f = task
+        train_f, valid_f = folds[f]
+        model = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", bootstrap=True, seed=seed,
+                                       minInstancesPerNode=child, maxDepth=depth, impurity=crit).fit(train_f)
+        acc = model.transform(valid_f).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        return (child, depth, crit), acc
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(one, tasks))
     got = {}
-    for pm, acc in zip(grid, model.avgMetrics):
-        vals = {p.name: v for p, v in pm.items()}
-        got[(vals["minInstancesPerNode"], vals["maxDepth"], vals["impurity"])] = acc
+    for key, acc in results:
+        got.setdefault(key, []).append(acc)
+    got = {k: sum(v) / len(v) for k, v in got.items()}
     rows = [(m, d, c, got[(max(1, math.ceil(m / 2)), d, c)]) for m in min_splits for d in depths for c in criteria]
     best = sorted(rows, key=lambda r: (-r[3], r[1], r[0], r[2] != "gini"))[0]
     pdf = pd.DataFrame([(m, d, c, a, (m, d, c) == best[:3]) for m, d, c, a in rows],
