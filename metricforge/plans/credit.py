@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricforge.functions.columns import pearson
-from metricforge.operators.evaluation import (
-    confusion_counts, confusion_matrix as confusion_rows, rates_from_counts, roc_auc as auc_of, roc_curve as curve_of,
-)
+from metricforge.operators.evaluation import confusion_counts, rates_from_counts, roc_auc as auc_of
 from metricforge.operators.features import (
     assemble, complete_rows, fit_standardizer, hash_split, right_closed_bins, standardize,
 )
@@ -42,9 +40,6 @@ FEATURE_COLUMNS = ["gender", "region", "closed_creds", "closed_cred_sum", "activ
                    "active_cred_day_overdue_bin", "first_days_quant_bin"]
 SEED = 42
 TEST_SHARE = 0.25
-# Stand-in predictions for the evaluation jobs: a threshold on days overdue.
-STAND_IN_SCORE = "active_cred_day_overdue"
-STAND_IN_THRESHOLD = 30.0
 
 
 def _apps(spark, folder):
@@ -182,38 +177,6 @@ def feature_density(spark: SparkSession, folder: str, points: int = 100) -> Data
         "feature", "expert", "point", "x", "density")
 
 
-# --------------------------------------------------------------------------- evaluation stand-ins
-
-def _stand_in(spark, folder) -> DataFrame:
-    apps = _apps(spark, folder)
-    s = finite_nan_null(STAND_IN_SCORE)
-    return (apps.where(F.col(LABEL).isNotNull() & s.isNotNull())
-            .select(F.col(LABEL).alias("label"), s.alias("score"),
-                    F.when(s > STAND_IN_THRESHOLD, 1.0).otherwise(0.0).alias("prediction")))
-
-
-def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy, precision, recall and F1 of the declined class."""
-    c = confusion_counts(_stand_in(spark, folder))
-    return c.select((F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("rows"), *rates_from_counts()) \
-        .select("rows", "accuracy", "precision", "recall", "f1")
-
-
-def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts by actual and predicted class, zero cells included."""
-    return confusion_rows(_stand_in(spark, folder))
-
-
-def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """ROC curve of the stand-in score at every distinct threshold."""
-    return curve_of(_stand_in(spark, folder))
-
-
-def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """Area under the ROC curve of the stand-in score."""
-    return auc_of(_stand_in(spark, folder))
-
-
 # --------------------------------------------------------------------------- models
 
 def modelling_split(spark: SparkSession, folder: str, seed: int = SEED):
