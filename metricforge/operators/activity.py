@@ -75,15 +75,10 @@ def date_range(spark, start: dt.date, days: int, name: str = "date") -> DataFram
     return spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
 
 
-def user_mode_attributes(rows: DataFrame, user: str = "user_id") -> DataFrame:
-    """Each user's most frequent non-null gender, os and age (ties to the
-    smaller value), as rows ``(user, attribute, num, txt)``.
-
-    The first aggregate counts (user, attribute, value) with map-side
-    combining; the second keeps the best value per user and attribute.
-    Buffers are bounded by the number of distinct values of an attribute,
-    never by the rows of a user.
-    """
+def attribute_counts(rows: DataFrame, user: str = "user_id") -> DataFrame:
+    """Rows ``(user_id, attribute, num, txt, count)``: how often each user
+    shows each non-null gender, os and age.  A partial aggregate, bounded by
+    the distinct values of an attribute per user."""
     tall = rows.select(
         F.col(user).alias("user_id"),
         F.explode(F.array(
@@ -95,12 +90,31 @@ def user_mode_attributes(rows: DataFrame, user: str = "user_id") -> DataFrame:
                      F.lit(None).cast("string").alias("txt")),
         )).alias("a"),
     ).select("user_id", "a.*").where(F.col("num").isNotNull() | F.col("txt").isNotNull())
-    counted = tall.groupBy("user_id", "attribute", "num", "txt").count()
-    best = counted.groupBy("user_id", "attribute").agg(
+    return tall.groupBy("user_id", "attribute", "num", "txt").agg(F.count("*").alias("count"))
+
+
+def mode_from_counts(counts: DataFrame) -> DataFrame:
+    """Each user's most frequent value per attribute (ties to the smaller),
+    from ``attribute_counts`` rows (counts of one value may be split over
+    several rows, e.g. one per batch)."""
+    total = counts.groupBy("user_id", "attribute", "num", "txt").agg(F.sum("count").alias("count"))
+    best = total.groupBy("user_id", "attribute").agg(
         F.min(F.struct((-F.col("count")).alias("neg"), "num", "txt")).alias("b"))
     return best.select("user_id", "attribute", "b.num", "b.txt")
 
 
+def user_mode_attributes(rows: DataFrame, user: str = "user_id") -> DataFrame:
+    """Each user's most frequent non-null gender, os and age (ties to the
+    smaller value), as rows ``(user, attribute, num, txt)``.
+
+    The first aggregate counts (user, attribute, value) with map-side
+    combining; the second keeps the best value per user and attribute.
+    Buffers are bounded by the number of distinct values of an attribute,
+    never by the rows of a user.
+    """
+    return mode_from_counts(attribute_counts(rows, user))
+
+
 def slice_label(attribute: Column, num: Column, txt: Column) -> Column:
     """Metric label of a demographic slice: 'gender: male', 'os: iOS', 'age:20-29'."""
     return (F.when(attribute == "gender",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metricforge.functions.timecols import floor_time, hour_minute, utc_date
 from metricforge.operators.activity import (
-    count_action, date_range, distinct_events, last_days, latest_date, ratio_ctr,
+    count_action, date_range, distinct_events, last_days, latest_date, mode_from_counts, ratio_ctr,
     slice_label, user_mode_attributes,
 )
 from metricforge.operators.timeseries import fill_grid, gap_free_grid, iqr_bands, relative_change
@@ -41,7 +41,8 @@ def _messages(spark, folder):
 # --------------------------------------------------------------------------- daily rollup
 
 def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct",
-                    attr_feed: DataFrame | None = None, attr_messages: DataFrame | None = None) -> DataFrame:
+                    attr_feed: DataFrame | None = None, attr_messages: DataFrame | None = None,
+                    attr_counts: DataFrame | None = None) -> DataFrame:
     """Per date and demographic slice: users and summed per-user measures.
 
     Per user and UTC date: likes and views, messages sent and received,
@@ -51,7 +52,8 @@ def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct
     of that dimension.  ``users="sum"`` sums user ids instead of counting
     users (the behaviour of an older version of this report).  Attributes
     come from ``attr_feed``/``attr_messages`` when given (all rows of the
-    users concerned, for incremental recomputation of a few dates).
+    users concerned), or from ready ``attr_counts`` (see
+    ``attribute_counts``), for incremental recomputation of a few dates.
     """
     attr_feed = distinct_events(attr_feed) if attr_feed is not None else None
     attr_messages = distinct_events(attr_messages) if attr_messages is not None else None
@@ -86,10 +88,14 @@ def activity_slices(feed: DataFrame, messages: DataFrame, users: str = "distinct
                 .groupBy("event_date", "user_id")
                 .agg(*[F.sum(m).alias(m) for m in measures]))
 
-    af = attr_feed if attr_feed is not None else feed
-    am = attr_messages if attr_messages is not None else messages
-    own_rows = af.select("user_id", "gender", "age", "os").unionByName(am.select("user_id", "gender", "age", "os"))
-    attrs = user_mode_attributes(own_rows).select(
+    if attr_counts is not None:
+        modes = mode_from_counts(attr_counts)
+    else:
+        af = attr_feed if attr_feed is not None else feed
+        am = attr_messages if attr_messages is not None else messages
+        own = af.select("user_id", "gender", "age", "os").unionByName(am.select("user_id", "gender", "age", "os"))
+        modes = user_mode_attributes(own)
+    attrs = modes.select(
         "user_id", slice_label(F.col("attribute"), F.col("num"), F.col("txt")).alias("metric"))
 
     user_measure = F.count("*") if users == "distinct" else F.sum("user_id")

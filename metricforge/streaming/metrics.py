@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricforge.functions.timecols import hour_minute, utc_date
-from metricforge.operators.activity import distinct_events
+from metricforge.operators.activity import attribute_counts, distinct_events
 from metricforge.operators.timeseries import iqr_bands
 from metricforge.plans import feed as batch
 from metricforge.session import job_folder
@@ -251,30 +251,54 @@ def _utc(t: dt.datetime) -> dt.datetime:
 
 # --------------------------------------------------------------------------- incremental rollup
 
+ATTRIBUTE_BUCKETS = 64
+# Layout version of the rollup's state folder: a new layout never resumes older state.
+ROLLUP_STATE_VERSION = 2
+
+
 def incremental_daily_rollup(spark: SparkSession, folder: str, base: str | None = None,
                              max_files: int | None = None) -> DataFrame:
     """The daily activity rollup kept current from the feed and message streams.
 
-    Each micro-batch lands its rows in a table partitioned by event date and
-    batch id (a replayed batch replaces its own partitions) and recomputes
-    only the dates it touches: the dates of its rows and the active dates of
-    users whose attributes its rows may change.  Activity is rebuilt from
-    the landed partitions of those dates alone (partition pruning); the
-    users' attributes from all their landed rows.  Redeliveries across
-    batches count once, and the result is written with dynamic partition
-    overwrite, so the table always equals the batch rollup of the rows
-    received so far.
+    Each micro-batch
+    1. lands its rows in a table partitioned by event date and batch id (a
+       replayed batch replaces its own partitions);
+    2. keeps only rows not landed by an earlier batch on the same dates (a
+       redelivered row counts once even across batches), and stores their
+       per-user attribute counts partitioned by user bucket and batch id;
+    3. rebuilds the dates it touches: the dates of its rows and the active
+       dates of users whose attribute counts it changed.  Activity comes from
+       the landed partitions of those dates, attributes from the summed
+       counts of the affected users' buckets, and the dates are written with
+       dynamic partition overwrite.
+    The table therefore always equals the batch rollup of the rows received
+    so far, and no step scans every landed row with all its columns.
     """
-    root = base or job_folder(spark, f"streams/incremental_daily_rollup-{_tag(folder)}")
-    landed = {"feed_actions": f"{root}/landed/feed_actions", "message_actions": f"{root}/landed/message_actions"}
+    root = base or job_folder(spark, f"streams/incremental_daily_rollup-v{ROLLUP_STATE_VERSION}-{_tag(folder)}")
+    landed = {n: f"{root}/landed/{n}" for n in ("feed_actions", "message_actions")}
+    counts = {n: f"{root}/attribute_counts/{n}" for n in ("feed_actions", "message_actions")}
     table = f"{root}/table"
 
     def lander(name):
         def on_batch(df: DataFrame, epoch: int) -> None:
-            rows = df.withColumn("event_date", utc_date("time")).withColumn("epoch", F.lit(epoch))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("event_date", "epoch").parquet(landed[name]))
-            _refresh(spark, landed, table, df)
+            rows = df.withColumn("event_date", utc_date("time"))
+            dates = [r[0] for r in rows.select("event_date").distinct().collect()]
+            if not dates:
+                return
+            fresh = df.dropDuplicates()
+            earlier = _read_landed(spark, landed[name])
+            if earlier is not None:
+                earlier = earlier.where(F.col("event_date").isin(dates) & (F.col("epoch") < epoch)).select(*df.columns)
+                same = [fresh[c].eqNullSafe(earlier[c]) for c in df.columns]
+                fresh = fresh.join(earlier, same, "left_anti")
+            fresh = fresh.checkpoint()
+            (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "epoch").parquet(landed[name]))
+            delta = (attribute_counts(fresh.select("user_id", "gender", "age", "os"))
+                     .withColumn("bucket", _bucket("user_id")).withColumn("epoch", F.lit(epoch)))
+            (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy("bucket", "epoch").parquet(counts[name]))
+            _refresh(spark, landed, counts, table, rows, fresh.select("user_id").distinct())
         return on_batch
 
     for name in ("feed_actions", "message_actions"):
@@ -283,39 +307,47 @@ def incremental_daily_rollup(spark: SparkSession, folder: str, base: str | None
     return spark.read.parquet(table).select(*batch.ROLLUP_COLUMNS)
 
 
-def _refresh(spark, landed: dict, table: str, new: DataFrame) -> None:
+def _bucket(col: str):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(ATTRIBUTE_BUCKETS)).cast("int")
+
+
+def _refresh(spark, landed: dict, counts: dict, table: str, rows: DataFrame, changed: DataFrame) -> None:
     feed = _read_landed(spark, landed["feed_actions"])
     msgs = _read_landed(spark, landed["message_actions"])
-    if feed is None and msgs is None:
-        return
     if feed is None:
-        feed = spark.createDataFrame([], _feed_schema().add("event_date", "date"))
+        feed = spark.createDataFrame([], _feed_schema().add("event_date", T.DateType()).add("epoch", T.IntegerType()))
     if msgs is None:
-        msgs = spark.createDataFrame([], _msg_schema().add("event_date", "date"))
-    touched_users = new.select("user_id").distinct()
+        msgs = spark.createDataFrame([], _msg_schema().add("event_date", T.DateType()).add("epoch", T.IntegerType()))
+    # dates to rebuild: the batch's own, and every active date of users whose attributes changed
     user_dates = (feed.select("user_id", "event_date").unionByName(msgs.select("user_id", "event_date"))
                   .unionByName(msgs.select(F.col("reciever_id").alias("user_id"), "event_date"))
-                  .join(touched_users, "user_id", "left_semi").select("event_date"))
-    dates = new.select(utc_date("time").alias("event_date")).unionByName(user_dates).distinct()
-    # a batch touches a bounded set of dates: filter on them as literals so
-    # that only their partitions are read
+                  .join(changed, "user_id", "left_semi").select("event_date"))
+    dates = rows.select("event_date").unionByName(user_dates).distinct()
     touched = [r["event_date"] for r in dates.collect()]
     if not touched:
         return
     on_dates = F.col("event_date").isin(touched)
-    feed_d = feed.where(on_dates).drop("event_date")
-    msgs_d = msgs.where(on_dates).drop("event_date")
+    feed_d = feed.where(on_dates).drop("event_date", "epoch")
+    msgs_d = msgs.where(on_dates).drop("event_date", "epoch")
     active = (feed_d.select("user_id").unionByName(msgs_d.select("user_id"))
               .unionByName(msgs_d.select(F.col("reciever_id").alias("user_id"))).distinct())
-    result = batch.activity_slices(feed_d, msgs_d,
-                                   attr_feed=feed.drop("event_date").join(active, "user_id", "left_semi"),
-                                   attr_messages=msgs.drop("event_date").join(active, "user_id", "left_semi"))
+    buckets = [r[0] for r in active.select(_bucket("user_id")).distinct().collect()]
+    parts = []
+    for path in counts.values():
+        got = _read_landed(spark, path)
+        if got is not None:
+            parts.append(got.where(F.col("bucket").isin(buckets)))
+    attr = spark.createDataFrame([], "user_id long, attribute string, num long, txt string, count long")
+    for p in parts:
+        attr = attr.unionByName(p.select("user_id", "attribute", "num", "txt", "count"))
+    attr = attr.join(active, "user_id", "left_semi")
+    result = batch.activity_slices(feed_d, msgs_d, attr_counts=attr)
     write_daily(result.checkpoint(), table, "event_date")
 
 
 def _read_landed(spark, path):
     try:
-        return spark.read.parquet(path).drop("epoch")
+        return spark.read.parquet(path)
     except Exception:
         return None
 
