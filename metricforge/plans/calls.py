@@ -159,7 +159,7 @@ def _resample(events: DataFrame, ts: str, aggs: dict, zero_cols: list[str], grid
 def hold_time_resample(spark: SparkSession, folder: str) -> DataFrame:
     """Holds and mean hold seconds per day, three hours and half hour on
     gap-free UTC grids; each hold sits at its off-hold time."""
-    holds = hold_times(_clean(spark, folder)).checkpoint()
+    holds = hold_times(_clean(spark, folder)).cache()
     return _resample(holds, "ts", {"holds": F.count("*"), "mean_hold_seconds": F.avg("hold_seconds")},
                      ["holds"], holds.select(F.col("ts").alias("t")))
 
@@ -167,7 +167,7 @@ def hold_time_resample(spark: SparkSession, folder: str) -> DataFrame:
 def call_volume_resample(spark: SparkSession, folder: str) -> DataFrame:
     """Calls started and clean events per half hour, three hours and day on
     gap-free UTC grids."""
-    clean = _clean(spark, folder).checkpoint()
+    clean = _clean(spark, folder).cache()
     starts = call_starts(clean)
     tagged = (clean.select(F.col("ts").alias("t"), F.lit(0).alias("is_start"))
               .unionByName(starts.select(F.col("start").alias("t"), F.lit(1).alias("is_start"))))

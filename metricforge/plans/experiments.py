@@ -64,7 +64,7 @@ def experiment_report(spark: SparkSession, folder: str, control: int = 1, treatm
     """A/B report of feed CTR between a control and a treatment group:
     Welch and Mann-Whitney tests of user CTR and a Welch test of linearised
     likes (likes - R * views with the control's ratio R)."""
-    users = _side(_users(spark, folder, period), control, treatment).checkpoint()
+    users = _side(_users(spark, folder, period), control, treatment).cache()
     welch_ctr = _welch_row("welch_ctr", users, "ctr")
     mw = mann_whitney(users.withColumn("_k", F.lit(1)), ["_k"], "ctr")
     means = users.groupBy().agg(F.avg(F.when(F.col("side") == "a", F.col("ctr"))).alias("mean_control"),
@@ -88,7 +88,7 @@ def group_pair_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Welch and Mann-Whitney CTR tests for every pair of groups in every
     Monday-to-Sunday week, in one job."""
     feed = load(spark, folder, "feed_actions").withColumn("week_start", week_start(utc_date("time")))
-    users = user_ctr(feed, ["week_start"]).checkpoint()
+    users = user_ctr(feed, ["week_start"]).cache()
     mom = group_moments(users, ["week_start", "exp_group"], "ctr")
     pairs = pair_moments(mom, ["week_start"], "exp_group")
     t, _, p = welch_columns()
@@ -109,7 +109,7 @@ def linearized_likes_test(spark: SparkSession, folder: str, pairs: list[tuple[in
                           period: tuple = TEST_PERIOD) -> DataFrame:
     """Welch test of linearised likes for each (control, treatment) pair,
     with the control's likes / views ratio used in both arms."""
-    users = _users(spark, folder, period).checkpoint()
+    users = _users(spark, folder, period).cache()
     pair_df = spark.createDataFrame(pairs, "control int, treatment int")
     ratios = users.groupBy("exp_group").agg(
         F.when(F.sum("views") != 0, F.sum("likes") / F.sum("views")).alias("ratio_control"))
@@ -203,7 +203,7 @@ def aa_split_check(spark: SparkSession, folder: str, group_a: int = 2, group_b:
 def user_ctr_histogram(spark: SparkSession, folder: str, bins: int = 20, period: tuple | None = None) -> DataFrame:
     """Equal-width histogram of user CTR per experiment group, on edges shared
     by all groups; empty bins included."""
-    everyone = _users(spark, folder, period).select("exp_group", "ctr").checkpoint()
+    everyone = _users(spark, folder, period).select("exp_group", "ctr").cache()
     users = everyone.where(F.col("ctr").isNotNull())
     r = users.agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi")).first()
     lo, hi = r["lo"], r["hi"]

@@ -114,7 +114,7 @@ def daily_activity_rollup(spark: SparkSession, folder: str, table_path: str | No
     the whole table).  Returns the written rows of the computed dates.
     """
     path = table_path or job_folder(spark, "tables/daily_activity_rollup")
-    result = activity_slices(_feed(spark, folder), _messages(spark, folder)).checkpoint()
+    result = activity_slices(_feed(spark, folder), _messages(spark, folder)).cache()
     write_daily(result, path, "event_date", mode=mode)
     return result
 
@@ -160,7 +160,7 @@ def feed_weekly_report(spark: SparkSession, folder: str, as_of: dt.date | None =
     grid = date_range(spark, as_of - dt.timedelta(days=7), 7)
     out = (fill_grid(grid, daily, ["date"], ["dau", "likes", "views"])
            .withColumn("ctr", ratio_ctr("likes", "views"))
-           .select("date", "dau", "likes", "views", "ctr")).checkpoint()
+           .select("date", "dau", "likes", "views", "ctr")).cache()
     _digest_outbox(spark, out, as_of, "feed_weekly_report", ["dau", "likes", "views", "ctr"], outbox)
     return out
 
@@ -203,7 +203,7 @@ def messenger_weekly_report(spark: SparkSession, folder: str, as_of: dt.date | N
     grid = date_range(spark, as_of - dt.timedelta(days=7), 7)
     out = (fill_grid(fill_grid(grid, daily, ["date"], ["senders", "messages"]), new, ["date"], ["new_users"])
            .withColumn("per_sender", F.when(F.col("senders") != 0, F.col("messages") / F.col("senders")))
-           .select("date", "senders", "messages", "per_sender", "new_users")).checkpoint()
+           .select("date", "senders", "messages", "per_sender", "new_users")).cache()
     _digest_outbox(spark, out, as_of, "messenger_weekly_report",
                    ["senders", "messages", "per_sender", "new_users"], outbox)
     return out
@@ -353,7 +353,7 @@ def metric_alerts(spark: SparkSession, folder: str, as_of: dt.datetime | None =
         F.coalesce(F.format_number("value", 2), F.lit("n/a")),
         F.coalesce(F.concat(F.format_number(F.col("change") * 100, 2), F.lit("%")), F.lit("n/a")))
     out = latest.select("metric", "ts", "value", "top", "bottom", "flagged", "change",
-                        message.alias("message")).checkpoint()
+                        message.alias("message")).cache()
     chart = (bands.groupBy("metric")
              .agg(F.array_sort(F.collect_list(F.struct(F.col("ts").cast("string").alias("x"),
                                                        F.col("value").alias("y")))).alias("series")))

@@ -61,8 +61,9 @@ def _calendar(df: DataFrame) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned listings (see ``clean_listings``), cut from their lineage."""
-    return _calendar(clean_listings(load(spark, folder, "listings"))).checkpoint()
+    """Cleaned listings (see ``clean_listings``), cached for the several
+    aggregates a job runs over them."""
+    return _calendar(clean_listings(load(spark, folder, "listings"))).cache()
 
 
 def listing_clean(spark: SparkSession, folder: str) -> DataFrame:
