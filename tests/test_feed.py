@@ -17,3 +17,12 @@ def test_weekly_report_outbox_rerun_replaces(spark, sf001, tmp_folder):
     for _ in range(2):
         feed.feed_weekly_report(spark, sf001, outbox=tmp_folder + "/box")
     assert spark.read.parquet(tmp_folder + "/box").count() == 5
+
+
+def test_approx_dau_within_five_percent(spark, sf001):
+    exact = feed.daily_active_users(spark, sf001).withColumnRenamed("users", "exact")
+    approx = feed.approx_daily_active_users(spark, sf001)
+    j = exact.join(approx, ["date", "product"])
+    assert j.count() == exact.count()
+    assert j.where(F.abs(F.col("users") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+    assert j.where((F.col("users") == 0) != (F.col("exact") == 0)).count() == 0
