@@ -84,3 +84,20 @@ def test_user_ctr_histogram_counts_users(spark, sf001):
     total = h.agg(F.sum("users")).first()[0]
     assert total == u["ctr"].notna().sum()
     assert h.groupBy("exp_group").count().where("count <> 20").count() == 0
+
+
+def test_group_pair_statistics_match_pandas(spark, sf001):
+    import datetime as dt
+
+    start = dt.date(2023, 6, 5)
+    u, _ = _users(spark, sf001, start, start + dt.timedelta(days=6))
+    got = {r["test"]: r for r in experiments.group_pair_tests(spark, sf001)
+           .where((F.col("week_start") == F.lit(start)) & (F.col("group_a") == 1) & (F.col("group_b") == 2)).collect()}
+    a = u[u.exp_group == 1]["ctr"].dropna().to_numpy()
+    b = u[u.exp_group == 2]["ctr"].dropna().to_numpy()
+    va, vb = a.var(ddof=1) / len(a), b.var(ddof=1) / len(b)
+    assert math.isclose(got["welch"]["statistic"], (b.mean() - a.mean()) / math.sqrt(va + vb), rel_tol=1e-9)
+    ustat, p = _mw(a, b)
+    assert got["mann_whitney"]["statistic"] == ustat
+    assert math.isclose(got["mann_whitney"]["p_value"], p, rel_tol=1e-9)
+    assert (got["welch"]["n_a"], got["welch"]["n_b"]) == (len(a), len(b))
