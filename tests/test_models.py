@@ -118,3 +118,13 @@ def test_logistic_matches_newton_minimiser(spark, sf001):
     exact = 1 / (1 + np.exp(-xt @ w))
     got = credit.credit_logistic(spark, sf001).toPandas().sort_values("order_id")
     assert np.max(np.abs(got["score"].to_numpy() - exact)) < 1e-4
+
+
+def test_holdout_share_and_label_balance(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    split = credit.credit_holdout_split(spark, folder)
+    labels = credit._complete(spark, folder).select("order_id", "expert").join(split, "order_id").toPandas()
+    share = (labels.split == "test").mean()
+    assert abs(share - 0.25) <= 0.02
+    by = labels.groupby("split")["expert"].mean()
+    assert abs(by["test"] - by["train"]) <= 0.02
