@@ -101,3 +101,13 @@ def test_group_pair_statistics_match_pandas(spark, sf001):
     assert got["mann_whitney"]["statistic"] == ustat
     assert math.isclose(got["mann_whitney"]["p_value"], p, rel_tol=1e-9)
     assert (got["welch"]["n_a"], got["welch"]["n_b"]) == (len(a), len(b))
+
+
+def test_linearized_control_mean_is_zero(spark, sf001):
+    start, end = experiments.TEST_PERIOD
+    u, _ = _users(spark, sf001, start, end)
+    for r in experiments.linearized_likes_test(spark, sf001).collect():
+        c = u[u.exp_group == r["control"]]
+        assert abs(r["mean_control"]) < 1e-12
+        assert math.isclose(r["ratio_control"], c["likes"].sum() / c["views"].sum(), rel_tol=1e-12)
+        assert r["n_control"] == len(c)
