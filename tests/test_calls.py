@@ -36,3 +36,16 @@ def test_milestones_worked_case(spark):
     r = row[0]
     assert (r["call_id"], r["agent"], r["call_duration"], r["queue_duration"]) == ("100.5", 7, 98, 2)
     assert r["call_end_time"] is not None and r["ivr_out_time"] is None
+
+
+def test_volume_and_profile_laws(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from metricforge.plans import calls
+
+    clean = calls.call_log_clean(spark, sf001)
+    n_calls, n_rows = clean.select("call_id").distinct().count(), clean.count()
+    vol = calls.call_volume_resample(spark, sf001).groupBy("every").agg(F.sum("calls"), F.sum("events")).collect()
+    assert len(vol) == 3 and all(r[1] == n_calls and r[2] == n_rows for r in vol)
+    prof = calls.call_arrival_profile(spark, sf001).groupBy("part").agg(F.sum("calls")).collect()
+    assert len(prof) == 3 and all(r[1] == n_calls for r in prof)
