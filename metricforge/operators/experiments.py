@@ -14,6 +14,7 @@ import math
 
 from metricforge.functions.stats import erfc, welch
 from metricforge.operators.activity import count_action, distinct_events
+from metricforge.operators.prefix import running_totals
 
 
 def user_ctr(feed: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -54,17 +55,24 @@ def mann_whitney(values: DataFrame, keys: list[str], value: str) -> DataFrame:
 
     ``values`` has ``keys``, ``side`` ('a' or 'b') and ``value`` (NULLs
     skipped).  Mid-ranks come from counts per distinct value: one aggregate,
-    then a running sum over the distinct values of each comparison, so the
-    ordered work per comparison is bounded by its distinct values, not its
-    rows.  U = R_a - n_a(n_a + 1)/2; the normal approximation uses the tie
+    then a distributed running sum over (comparison, value) order, so no
+    task has to order a whole comparison.  U = R_a - n_a(n_a + 1)/2; the normal approximation uses the tie
     correction and a 0.5 continuity correction, p capped at 1.
     """
     v = values.where(F.col(value).isNotNull())
     counts = v.groupBy(*keys, F.col(value).alias("_v")).agg(
         F.count_if(F.col("side") == "a").alias("_ca"), F.count_if(F.col("side") == "b").alias("_cb"))
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     t = F.col("_ca") + F.col("_cb")
-    ranked = counts.withColumn("_before", F.coalesce(F.sum(t).over(w), F.lit(0)))
+    counts = counts.withColumn("_t", t)
+    # values before each one within its comparison: a distributed running
+    # total over (comparison, value) order, minus the totals of the
+    # comparisons ordered before it (a table as small as the comparisons)
+    ordered = counts.withColumn("_ord", F.struct(*[F.col(k) for k in keys], F.col("_v")))
+    cum = running_totals(ordered, "_ord", ["_t"])
+    per_key = counts.groupBy(*keys).agg(F.sum("_t").alias("_kt"))
+    earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_key.select(*keys, F.coalesce(F.sum("_kt").over(earlier), F.lit(0)).alias("_koff"))
+    ranked = cum.join(offsets, keys).withColumn("_before", F.col("cum__t") - F.col("_t") - F.col("_koff"))
     ranked = ranked.withColumn("_mid", F.col("_before") + (t + 1) / 2.0)
     s = ranked.groupBy(*keys).agg(
         F.sum("_ca").alias("n_a"), F.sum("_cb").alias("n_b"),
