@@ -21,7 +21,9 @@ def running_totals(df: DataFrame, order: str, cols: list[str], descending: bool
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     parted = (df.repartitionByRange(n, key).sortWithinPartitions(key)
               .withColumn("_pid", F.spark_partition_id()))
-    parted = parted.checkpoint()
+    # range bounds come from a deterministic sample and the order values are
+    # distinct, so a recomputed partition has the same rows: caching suffices
+    parted = parted.cache()
     local_w = Window.partitionBy("_pid").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     totals = parted.groupBy("_pid").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     off_w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -125,3 +125,12 @@ def test_trailing_band_flags_spike(spark):
     assert all(r["top"] is None for r in out[:11])
     centred = iqr_bands(df, ["m"], smooth="centered").orderBy("ts").collect()
     assert not centred[-1]["flagged"]
+
+
+def test_mann_whitney_distributed_ranks_match_window(spark):
+    rng = np.random.default_rng(11)
+    rows = [(int(k), "a" if rng.random() < 0.5 else "b", float(rng.integers(0, 40))) for k in rng.integers(0, 3, 600)]
+    df = spark.createDataFrame(rows, "k long, side string, v double")
+    small = sorted(map(tuple, mann_whitney(df, ["k"], "v").collect()))
+    big = sorted(map(tuple, mann_whitney(df, ["k"], "v", window_limit=0).collect()))
+    assert small == big
