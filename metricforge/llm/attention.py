@@ -1,25 +1,34 @@
 """A small causal self-attention model over classes of subword ids, in NumPy.
 
 Ids are grouped into classes: the most frequent ones alone, the others in
-classes of about equal weight.  One attention head reads the last ids and
-predicts the class of the next one; the share of the id within its class comes from the counts of
-the whole training text.
+classes of about equal weight.  One attention head weighs the last ids of the
+text.  Its values are probability distributions: each id votes for the class
+that comes next, the last id with a table of its own.  So a probability needs
+one look-up for each id in the window, however many classes there are.  The
+share of an id within its class comes from the counts of the whole training text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-CLASSES, ALONE, WIDTH = 128, 96, 16
+CLASSES, ALONE, WIDTH = 256, 208, 16
 #: Ids in a window, and how many of them only give context to the others.
 WINDOW, OVERLAP = 32, 8
+#: Weight of the overall class frequencies in each vote, in ids.
+PRIOR = 20.0
+
+Parameters = dict[str, np.ndarray]
+_LAGS = np.arange(OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)
+_SELF = np.arange(WINDOW - OVERLAP)
 
 
 def id_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of each id and the log probability of the id within its class."""
     order = np.argsort(-counts, kind="stable")
-    weight = counts[order] + 0.5
-    rest = np.cumsum(weight[ALONE:])
+    rest = np.cumsum(counts[order][ALONE:] + 0.5)
     classes = np.empty(len(counts), np.int64)
     classes[order[:ALONE]] = np.arange(min(ALONE, len(counts)))
     classes[order[ALONE:]] = ALONE + np.minimum(rest * (CLASSES - ALONE) / (rest[-1:] + 1e-9), CLASSES - ALONE - 1).astype(np.int64)
@@ -27,113 +36,86 @@ def id_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return classes, np.log((counts + 0.5) / total[classes])
 
 
-def new_parameters(class_counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Start as a model that ignores the context."""
+def new_parameters(class_counts: np.ndarray) -> Parameters:
+    """A model that ignores the context: every id votes for the overall frequencies."""
     random = np.random.default_rng(3)
-    start = np.log((class_counts + 0.5) / (class_counts + 0.5).sum())
-    return {
-        "query": random.normal(0, 0.1, (CLASSES, WIDTH)), "key": random.normal(0, 0.1, (CLASSES, WIDTH)),
-        "value": random.normal(0, 0.3, (CLASSES, WIDTH)), "lag": np.zeros(WINDOW),
-        "out": np.zeros((WIDTH, CLASSES)), "last": np.tile(start, (CLASSES, 1)),
-    }
-
-
-def flat(p: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([v.ravel() for v in p.values()])
-
-
-def unflat(values: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    ends = np.cumsum([v.size for v in like.values()])
-    return {k: values[e - v.size:e].reshape(v.shape) for (k, v), e in zip(like.items(), ends)}
-
-
-def windows(n: int) -> np.ndarray:
-    """Start of each window over n positions; the first one begins with padding in place of context."""
-    return np.arange(0, n, WINDOW - OVERLAP) - OVERLAP
+    head = {k: random.normal(0, 0.1, (CLASSES, WIDTH)) for k in ("query", "key")} | {"lag": -0.2 * np.arange(WINDOW)}
+    return head | votes(np.zeros((2, CLASSES, CLASSES)), class_counts)
 
 
-_LAGS = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
+def votes(counted: np.ndarray, class_counts: np.ndarray) -> Parameters:
+    """Distributions from how often each class (second axis) was credited with the next one (third axis)."""
+    prior = (class_counts + 0.5) / (class_counts + 0.5).sum()
+    tables = counted + PRIOR * prior
+    last, earlier = tables / tables.sum(2, keepdims=True)
+    return {"last": last, "earlier": earlier}
 
 
 class Attention:
     """The model with the tables that scoring needs."""
 
-    def __init__(self, p: dict[str, np.ndarray]):
-        self.p = {k: v.astype(np.float32) for k, v in p.items()}
-        self.match = np.exp(self.p["query"] @ self.p["key"].T).ravel()
-        self.near = np.where(_LAGS >= 0, np.exp(self.p["lag"])[np.maximum(_LAGS, 0)], 0).astype(np.float32)
+    def __init__(self, p: Parameters):
+        self.match = np.exp(p["query"] @ p["key"].T).astype(np.float32).ravel()
+        self.near = np.where(_LAGS >= 0, np.exp(p["lag"])[np.maximum(_LAGS, 0)], 0).astype(np.float32)
+        self.last, self.earlier = (p[k].astype(np.float32).ravel() for k in ("last", "earlier"))
 
     def attend(self, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """Attention weights of a batch of windows: earlier positions of the same text, and the position itself."""
-        weights = self.match[classes[:, :, None] * CLASSES + classes[:, None, :]] * self.near
-        weights *= texts[:, :, None] == texts[:, None, :]
+        """Attention weights of the scored positions: earlier positions of the same text, and the position itself."""
+        weights = self.match[classes[:, OVERLAP:, None] * CLASSES + classes[:, None, :]]
+        weights *= self.near
+        weights *= texts[:, OVERLAP:, None] == texts[:, None, :]
         weights /= weights.sum(2, keepdims=True)
         return weights
 
-    def logits(self, weights: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read-out and class logits of the positions that are scored here."""
-        read = (weights[:, OVERLAP:] @ self.p["value"][classes]).reshape(-1, WIDTH)
-        out = read @ self.p["out"]
-        out += self.p["last"][classes[:, OVERLAP:].ravel()]
-        return read, out
-
-    def batches(self, given: np.ndarray, texts: np.ndarray, size: int):
-        """Windows of (positions, classes, texts), ``size`` at a time; positions outside the text are padding."""
-        starts = windows(len(given))
-        padded = np.concatenate([np.zeros(OVERLAP, given.dtype), given, np.zeros(WINDOW, given.dtype)])
-        owner = np.concatenate([np.full(OVERLAP, -1), texts, np.full(WINDOW, -1)])
-        for i in range(0, len(starts), size):
-            at = starts[i:i + size, None] + np.arange(WINDOW)
-            yield at, padded[at + OVERLAP], owner[at + OVERLAP]
+    def vote(self, classes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The probability that each position of the window gives to the wanted class of each scored position."""
+        out = self.earlier[classes[:, None, :] * CLASSES + wanted[:, :, None]]
+        out[:, _SELF, _SELF + OVERLAP] = self.last[classes[:, OVERLAP:] * CLASSES + wanted]
+        return out
 
     def score(self, given: np.ndarray, wanted: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Log probability of each wanted class after the given ones; every position is scored once."""
-        out = np.zeros(len(given) + WINDOW, np.float64)
-        wanted = np.concatenate([wanted, np.zeros(WINDOW, wanted.dtype)])
-        for at, classes, owner in self.batches(given, texts, 256):
-            _, logits = self.logits(self.attend(classes, owner), classes)
-            here = at[:, OVERLAP:].ravel()
-            chosen = logits[np.arange(len(here)), wanted[here]]
-            out[here] = chosen - np.log(np.exp(logits).sum(1))
-        return out[:len(given)]
-
-
-def train(p: dict[str, np.ndarray], given: np.ndarray, wanted: np.ndarray, texts: np.ndarray, rate: float = 0.1) -> dict[str, np.ndarray]:
-    """One pass of Adagrad over all windows in a shuffled order."""
-    p = {k: v.copy() for k, v in p.items()}
-    seen = {k: np.full(v.shape, 1e-3) for k, v in p.items()}
-    wanted = np.concatenate([wanted, np.zeros(WINDOW, wanted.dtype)])
-    parts = list(Attention(p).batches(given, texts, 64))
-    for i in np.random.default_rng(5).permutation(len(parts)):
-        at, classes, owner = parts[i]
-        model = Attention(p)
-        weights = model.attend(classes, owner)
-        read, logits = model.logits(weights, classes)
-        here, valid = at[:, OVERLAP:].ravel(), owner[:, OVERLAP:].ravel() >= 0
-        error = np.exp(logits)
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(here)), wanted[here]] -= 1
-        error *= valid[:, None] / max(1, valid.sum())
-        grads = _gradients(model.p, weights, read, error, classes)
+        found = [np.einsum("bts,bts->bt", self.attend(c, t), self.vote(c, w)).ravel() for c, w, t in batches(given, wanted, texts, 64)]
+        return np.log(np.concatenate(found)[:len(given)]) if found else np.zeros(0)
+
+
+def batches(given: np.ndarray, wanted: np.ndarray, texts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Overlapping windows as (classes, wanted classes of the scored positions, texts); the ends are padded."""
+    step = WINDOW - OVERLAP
+    starts = np.arange(0, len(given), step)
+    given = np.concatenate([np.zeros(OVERLAP, np.int64), given, np.zeros(step, np.int64)])
+    texts = np.concatenate([np.full(OVERLAP, -1), texts, np.full(step, -1)])
+    wanted = np.concatenate([wanted, np.zeros(step, np.int64)])
+    for i in range(0, len(starts), size):
+        at = starts[i:i + size, None] + np.arange(WINDOW)
+        yield given[at], wanted[at[:, :step]], texts[at]
+
+
+def train(p: Parameters, given: np.ndarray, wanted: np.ndarray, texts: np.ndarray, rate: float = 0.05) -> tuple[Parameters, np.ndarray]:
+    """One pass over all windows: a better head by Adagrad, and which class gets credit for which next one."""
+    head = {k: p[k].copy() for k in ("query", "key", "lag")}
+    seen = {k: np.full(v.shape, 1e-3) for k, v in head.items()}
+    credit = np.zeros((2, CLASSES * CLASSES))
+    for classes, next_ones, owner in batches(given, wanted, texts, 128):
+        model = Attention(p | head)
+        weights, vote = model.attend(classes, owner), model.vote(classes, next_ones)
+        valid = owner[:, OVERLAP:, None] >= 0
+        share = weights * vote
+        share /= share.sum(2, keepdims=True)
+        to_match = np.where(valid, weights - share, 0) / max(1, valid.sum())
+        share = np.where(valid, share, 0)
+        pairs = classes[:, None, :] * CLASSES + next_ones[:, :, None]
+        own = share[:, _SELF, _SELF + OVERLAP]
+        credit[0] += np.bincount(pairs[:, _SELF, _SELF + OVERLAP].ravel(), own.ravel(), CLASSES ** 2)
+        share[:, _SELF, _SELF + OVERLAP] = 0
+        credit[1] += np.bincount(pairs.ravel(), share.ravel(), CLASSES ** 2)
+        each = np.eye(CLASSES, dtype=np.float32)[classes]
+        grads = {
+            "query": each[:, OVERLAP:].reshape(-1, CLASSES).T @ (to_match @ head["key"][classes]).reshape(-1, WIDTH),
+            "key": each.reshape(-1, CLASSES).T @ (to_match.transpose(0, 2, 1) @ head["query"][classes[:, OVERLAP:]]).reshape(-1, WIDTH),
+            "lag": np.bincount(np.maximum(_LAGS, 0).ravel(), to_match.sum(0).ravel(), WINDOW),
+        }
         for k, g in grads.items():
             seen[k] += g * g
-            p[k] -= rate * g / np.sqrt(seen[k])
-    return p
-
-
-def _gradients(p: dict[str, np.ndarray], weights: np.ndarray, read: np.ndarray, error: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
-    n, scored = len(classes), weights[:, OVERLAP:]
-    to_read = (error @ p["out"].T).reshape(n, -1, WIDTH)
-    value, key, query = (p[k][classes] for k in ("value", "key", "query"))
-    to_weight = to_read @ value.transpose(0, 2, 1)
-    to_match = scored * (to_weight - (scored * to_weight).sum(2, keepdims=True))
-    each = np.eye(CLASSES, dtype=np.float32)[classes]
-    all_ones, scored_ones = each.reshape(-1, CLASSES).T, each[:, OVERLAP:].reshape(-1, CLASSES).T
-    return {
-        "out": read.T @ error,
-        "last": scored_ones @ error,
-        "value": all_ones @ (scored.transpose(0, 2, 1) @ to_read).reshape(-1, WIDTH),
-        "query": scored_ones @ (to_match @ key).reshape(-1, WIDTH),
-        "key": all_ones @ (to_match.transpose(0, 2, 1) @ query[:, OVERLAP:]).reshape(-1, WIDTH),
-        "lag": np.bincount(np.maximum(_LAGS[OVERLAP:], 0).ravel(), to_match.sum(0).ravel(), WINDOW),
-    }
+            head[k] -= rate * g / np.sqrt(seen[k])
+    return head, credit.reshape(2, CLASSES, CLASSES)

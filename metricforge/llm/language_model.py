@@ -2,7 +2,8 @@
 
 Word and subword counts come from all training documents.  The attention
 weights are trained where the documents lie: in each round, every task
-improves them on its share of the training documents, and the results are averaged.
+improves them on its share of the training documents, and the results are
+averaged.  The text that this takes grows with the corpus.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from metricforge.llm.attention import CLASSES, Attention, flat, id_classes, new_parameters, train, unflat
+from metricforge.llm.attention import CLASSES, Attention, Parameters, id_classes, new_parameters, train, votes
 from metricforge.llm.storage import stored
 from metricforge.llm.text_arrays import run_hashes, runs, sums, text_bytes, text_slices
 from metricforge.llm.token_output import worker_ids
 
 #: Rounds of training, each on another one in SHARE of the training documents.
-ROUNDS, SHARE = 2, 32
+ROUNDS, SHARE = 3, 96
+HEAD = ("query", "key", "lag")
 #: Words whose counts are broadcast; the counts of all others are joined.
 FREQUENT = 1 << 19
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -66,32 +68,35 @@ def sequences(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tuple[np.ndarr
     return given, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def fit(docs: DataFrame, counts: np.ndarray, path: str, end_id: int) -> dict[str, np.ndarray]:
-    """Attention weights from training documents (_row, _text), starting from the counts of ids."""
+def fit(docs: DataFrame, counts: np.ndarray, path: str, end_id: int) -> Parameters:
+    """Model from training documents (_row, _text), starting from the counts of ids."""
     classes, _ = id_classes(counts)
-    start = new_parameters(np.bincount(classes, counts, CLASSES))
-    parameters = start
+    class_counts = np.bincount(classes, counts, CLASSES)
+    model = new_parameters(class_counts)
+    head_size = sum(model[k].size for k in HEAD)
     for i in range(ROUNDS):
-        now = parameters
-
-        def improve(batches: Iterator[pa.RecordBatch], now=now) -> Iterator[pa.RecordBatch]:
-            own, n = now, 0
+        def improve(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
+            own, credit, n = model, 0, 0
             for batch in batches:
-                for part in text_slices(batch, "_text", 1 << 20):
+                for part in text_slices(batch, "_text"):
                     ids, sizes = worker_ids(path).of(part.column(0), end_id)
                     given, texts = sequences(ids, sizes, end_id)
-                    own, n = train(own, classes[given], classes[ids], texts), n + len(ids)
+                    head, found = train(own, classes[given], classes[ids], texts)
+                    own, credit, n = own | head, credit + found, n + len(ids)
             if n:
-                values = flat(own)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values * n),
-                                                  pa.array(np.full(len(values), n))], names=["i", "total", "n"])
+                values = np.concatenate([n * own[k].ravel() for k in HEAD] + [credit.ravel(), [n]])
+                used = np.flatnonzero(values)
+                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(values[used])], names=["i", "total"])
 
-        share = docs.where(F.pmod("_row", F.lit(SHARE)) == i).select("_text")
-        means = share.mapInArrow(improve, "i int, total double, n long").groupBy("i").agg((F.sum("total") / F.sum("n")).alias("mean"))
-        found = means.toPandas()  # one row for each parameter of the model
-        if len(found):
-            parameters = unflat(found.sort_values("i")["mean"].to_numpy(), start)
-    return parameters
+        share = docs.where(F.pmod(F.xxhash64("_text"), F.lit(SHARE)) == i).select("_text")
+        found = share.mapInArrow(improve, "i int, total double").groupBy("i").agg(F.sum("total").alias("total")).toPandas()
+        if len(found):  # one row for each number of the model
+            total = np.zeros(head_size + 2 * CLASSES ** 2 + 1)
+            total[found["i"]] = found["total"]
+            ends = np.cumsum([model[k].size for k in HEAD])
+            head = {k: (total[e - model[k].size:e] / total[-1]).reshape(model[k].shape) for k, e in zip(HEAD, ends)}
+            model = head | votes(total[head_size:-1].reshape(2, CLASSES, CLASSES), class_counts)
+    return model
 
 
 def score_texts(docs: DataFrame, held_out: str, path: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -122,7 +127,7 @@ def score_texts(docs: DataFrame, held_out: str, path: str, end_id: int, doc_id:
         model, (classes, inside) = Attention(parameters), id_classes(counts)
         logs = np.log10((times + 0.5) / (n + smooth))
         for batch in batches:
-            for part in text_slices(batch, "_text", 1 << 20):
+            for part in text_slices(batch, "_text"):
                 texts = part.column("_text")
                 hashes, first = word_hashes(texts)
                 distinct, at = np.unique(hashes, return_inverse=True)
