@@ -27,6 +27,8 @@ from metricforge.llm.text_arrays import mixed, powers, text_bytes, text_slices
 WINDOW, GRAM = 50, 20
 _SPAN = WINDOW - GRAM + 1  # grams in a window, and the most windows that share an anchor
 _SLICE = 2 << 20
+#: Parts of a bucket that are sorted one at a time.
+_PARTS = 8
 
 
 class Anchors:
@@ -175,8 +177,9 @@ def earlier_windows(rows: DataFrame, buckets: int) -> DataFrame:
                 chosen = [b + np.flatnonzero(np.isin(keys[b:e], np.frombuffer(b"".join(s), np.uint64)))
                           for b, e, s in zip(begin, begin[1:], shared)]
                 chosen = np.concatenate(chosen)
-                chosen = chosen[np.argsort(keys[chosen] >> np.uint64(32), kind="stable")]
-                bucket = keys[chosen] >> np.uint64(32)
+                bucket = (keys[chosen] >> np.uint64(32)) * np.uint64(_PARTS) + keys[chosen] % np.uint64(_PARTS)
+                order = np.argsort(bucket, kind="stable")
+                chosen, bucket = chosen[order], bucket[order]
                 data, lengths = a.contexts(chosen)
                 used, first = np.unique(bucket, return_index=True)
                 ends = np.append(first[1:], len(chosen)) if len(chosen) else first
