@@ -114,6 +114,44 @@ def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(raw)]).cast(pa.binary())
 
 
+_ADDRESSED = "bucket int, ids binary, sizes binary, data binary"
+
+
+def _split(keys: np.ndarray) -> np.ndarray:
+    """Ends of the runs of equal keys."""
+    return np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)) if len(keys) else np.zeros(0, np.int64)
+
+
+def _addressed(ids: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Rows of 64-bit values for documents, packed into one message for each bucket of documents."""
+    bucket = mixed(ids.view(np.uint64)) % np.uint64(buckets)
+    order = np.lexsort([ids, bucket])
+    ids, values, bucket = ids[order], values[order], bucket[order]
+    ends, ids_ends = _split(bucket), _split(ids)
+    runs = np.searchsorted(ids_ends, ends, "right")
+    return _table(bucket=bucket[ends - 1].astype(np.int32), ids=_binaries(ids[ids_ends - 1], runs),
+                  sizes=_binaries(np.diff(ids_ends, prepend=0), runs), data=_binaries(values.ravel(), ends * values.shape[1]))
+
+
+def by_document(sent: DataFrame, buckets: int) -> DataFrame:
+    """_id and parts: all values for a document in one binary value."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got: list[list[np.ndarray]] = [[], [], []]
+        for batch in batches:
+            for column, kind, out in zip("ids sizes data".split(), (np.int64, np.int64, np.uint64), got):
+                out += [np.frombuffer(v, kind) for v in batch.column(column).to_pylist()]
+        if not got[0] or not sum(map(len, got[0])):
+            return
+        ids, sizes, values = map(np.concatenate, got)
+        ids, values = np.repeat(ids, sizes), values.reshape(sizes.sum(), -1)
+        order = np.argsort(ids, kind="stable")
+        ends = _split(ids[order])
+        yield _table(_id=ids[order][ends - 1], parts=_binaries(values[order].ravel(), ends * values.shape[1]))
+
+    return sent.repartition(buckets, "bucket").mapInArrow(gather, "_id long, parts binary")
+
+
 def shared_grams(rows: DataFrame, buckets: int) -> DataFrame:
     """doc_id and the keys of its anchors that other texts have too, in parts."""
 
@@ -153,13 +191,10 @@ def shared_grams(rows: DataFrame, buckets: int) -> DataFrame:
         several = np.minimum.reduceat(texts, begin) != np.maximum.reduceat(texts, begin)
         several = np.repeat(several, np.diff(np.append(begin, len(grams))))
         grams, ids = grams[several], ids[several]
-        order = np.argsort(ids, kind="stable")
-        grams, ids = grams[order], ids[order]
-        begin = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[:len(ids)])
-        yield _table(_id=ids[begin], part=_binaries(grams, np.append(begin[1:], len(ids)) if len(ids) else begin))
+        yield _addressed(ids, grams[:, None], buckets)
 
     sent = rows.mapInArrow(send, "bucket int, ids binary, texts binary, sizes binary, grams binary")
-    return sent.repartition(buckets, "bucket").mapInArrow(match, "_id long, part binary")
+    return by_document(sent.repartition(buckets, "bucket").mapInArrow(match, _ADDRESSED), buckets)
 
 
 def earlier_windows(rows: DataFrame, buckets: int) -> DataFrame:
@@ -174,7 +209,7 @@ def earlier_windows(rows: DataFrame, buckets: int) -> DataFrame:
                 a, shared = Anchors(part.column("_text")), part.column("parts").to_pylist()
                 keys = (a.key & np.uint64(0xFFFFFFFF)) | ((a.key >> np.uint64(32)) % np.uint64(buckets)) << np.uint64(32)
                 begin = np.searchsorted(a.text, np.arange(part.num_rows + 1))
-                chosen = [b + np.flatnonzero(np.isin(keys[b:e], np.frombuffer(b"".join(s), np.uint64)))
+                chosen = [b + np.flatnonzero(np.isin(keys[b:e], np.frombuffer(s, np.uint64)))
                           for b, e, s in zip(begin, begin[1:], shared)]
                 chosen = np.concatenate(chosen)
                 bucket = (keys[chosen] >> np.uint64(32)) * np.uint64(_PARTS) + keys[chosen] % np.uint64(_PARTS)
@@ -193,6 +228,7 @@ def earlier_windows(rows: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for b, *values in zip(*(batch.column(c).to_pylist() for c in range(4))):
                 by_bucket.setdefault(b, []).append(tuple(values))
+        answers = []
         for values in by_bucket.values():
             ids, lengths, data = (np.frombuffer(b"".join(v), t) for v, t in zip(zip(*values), (np.int64, np.uint8, np.uint8)))
             lengths = lengths.astype(np.int64)
@@ -211,14 +247,12 @@ def earlier_windows(rows: DataFrame, buckets: int) -> DataFrame:
             # a later document of the group loses all of these windows
             answer = np.where(ids[order] > least[group], (np.uint64(1) << n.astype(np.uint64))[group] - np.uint64(1), masks[group])
             use = np.flatnonzero(answer)
-            use = use[np.argsort(ids[order][use], kind="stable")]
-            ids, pairs = ids[order][use], np.stack([hashes[order][use], answer[use]], 1)
-            begin = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[:len(ids)])
-            ends = np.append(begin[1:], len(ids)) if len(ids) else begin
-            yield _table(_id=ids[begin], part=_binaries(pairs.ravel(), 2 * ends))
+            answers.append((ids[order][use], np.stack([hashes[order][use], answer[use]], 1)))
+        if answers:
+            yield _addressed(*map(np.concatenate, zip(*answers)), buckets)
 
     sent = rows.mapInArrow(send, "bucket int, ids binary, sizes binary, data binary")
-    return sent.repartition(buckets, "bucket").mapInArrow(sort, "_id long, part binary")
+    return by_document(sent.repartition(buckets, "bucket").mapInArrow(sort, _ADDRESSED), buckets)
 
 
 def remove_earlier(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,11 +270,8 @@ def remove_earlier(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     copies = digests.join(least, "digest").where("_id > least").groupBy("_id").agg(F.collect_set("digest").alias("copies"))
     texts = rows.repartition(F.col("_id"))  # shuffled once, read by both joins
 
-    def by_document(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("_id").agg(F.collect_list("part").alias("parts")).hint("merge")
-
-    around = texts.join(by_document(shared_grams(rows, buckets)), "_id")
-    answers = by_document(earlier_windows(around, buckets))
+    around = texts.join(shared_grams(rows, buckets).hint("merge"), "_id")
+    answers = earlier_windows(around, buckets).hint("merge")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,7 +294,7 @@ def _cut(part: pa.RecordBatch) -> pa.RecordBatch:
         if copies[i] and hashlib.md5(text).digest() in copies[i]:
             gone[:-1] = True
         elif answers[i] and e > b:
-            pairs = np.frombuffer(b"".join(answers[i]), np.uint64).reshape(-1, 2)
+            pairs = np.frombuffer(answers[i], np.uint64).reshape(-1, 2)
             pairs = pairs[np.argsort(pairs[:, 0])]
             hashes = context_hashes(*a.contexts(np.arange(b, e)))
             place = np.minimum(np.searchsorted(pairs[:, 0], hashes), len(pairs) - 1)
