@@ -61,7 +61,7 @@ class Attention:
 
     def attend(self, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Attention weights of the scored positions: earlier positions of the same text, and the position itself."""
-        weights = self.match[classes[:, OVERLAP:, None] * CLASSES + classes[:, None, :]]
+        weights = self.match.take(classes[:, OVERLAP:, None] * CLASSES + classes[:, None, :], mode="clip")
         weights *= self.near
         weights *= texts[:, OVERLAP:, None] == texts[:, None, :]
         weights /= weights.sum(2, keepdims=True)
@@ -69,7 +69,7 @@ class Attention:
 
     def vote(self, classes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The probability that each position of the window gives to the wanted class of each scored position."""
-        out = self.earlier[classes[:, None, :] * CLASSES + wanted[:, :, None]]
+        out = self.earlier.take(classes[:, None, :] * CLASSES + wanted[:, :, None], mode="clip")
         out[:, _SELF, _SELF + OVERLAP] = self.last[classes[:, OVERLAP:] * CLASSES + wanted]
         return out
 
@@ -109,12 +109,10 @@ def train(p: Parameters, given: np.ndarray, wanted: np.ndarray, texts: np.ndarra
         credit[0] += np.bincount(pairs[:, _SELF, _SELF + OVERLAP].ravel(), own.ravel(), CLASSES ** 2)
         share[:, _SELF, _SELF + OVERLAP] = 0
         credit[1] += np.bincount(pairs.ravel(), share.ravel(), CLASSES ** 2)
-        each = np.eye(CLASSES, dtype=np.float32)[classes]
-        grads = {
-            "query": each[:, OVERLAP:].reshape(-1, CLASSES).T @ (to_match @ head["key"][classes]).reshape(-1, WIDTH),
-            "key": each.reshape(-1, CLASSES).T @ (to_match.transpose(0, 2, 1) @ head["query"][classes[:, OVERLAP:]]).reshape(-1, WIDTH),
-            "lag": np.bincount(np.maximum(_LAGS, 0).ravel(), to_match.sum(0).ravel(), WINDOW),
-        }
+        both = np.bincount((classes[:, OVERLAP:, None] * CLASSES + classes[:, None, :]).ravel(), to_match.ravel(), CLASSES ** 2)
+        both = both.reshape(CLASSES, CLASSES)
+        grads = {"query": both @ head["key"], "key": both.T @ head["query"],
+                 "lag": np.bincount(np.maximum(_LAGS, 0).ravel(), to_match.sum(0).ravel(), WINDOW)}
         for k, g in grads.items():
             seen[k] += g * g
             head[k] -= rate * g / np.sqrt(seen[k])

@@ -26,7 +26,7 @@ from metricforge.llm.token_output import worker_ids
 ROUNDS, SHARE = 3, 96
 HEAD = ("query", "key", "lag")
 #: Words whose counts are broadcast; the counts of all others are joined.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 17
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _WORDS, _IDS = 0, 1

@@ -85,7 +85,7 @@ class Ids:
         index = np.fromiter((self.at[p] for p in wanted), np.int64, len(wanted))[coded.indices.to_numpy()]
         lengths = self.ends[index + 1] - self.ends[index]
         out = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.flat[np.arange(out[-1]) + np.repeat(self.ends[index] - out[:-1], lengths)]
+        ids = self.flat.take(np.arange(out[-1]) + np.repeat(self.ends[index] - out[:-1], lengths), mode="clip")
         last = out[cut.first[1:]]
         return np.insert(ids, last, end_id), np.diff(np.concatenate([[0], last])) + 1
 
