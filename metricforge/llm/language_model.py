@@ -29,7 +29,7 @@ HEAD = ("query", "key", "lag")
 FREQUENT = 1 << 17
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_WORDS, _IDS = 0, 1
+_WORDS, _IDS, _TEXTS = 0, 1, 2
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +40,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def token_statistics(docs: DataFrame, path: str, end_id: int) -> DataFrame:
-    """Stored table of kind, key, n: counts of words (by hash) and of subword ids in ``_text``."""
+    """Stored table of kind, key, n: counts of words (by hash), of subword ids, and of the texts themselves."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,8 +53,9 @@ def token_statistics(docs: DataFrame, path: str, end_id: int) -> DataFrame:
             keys, at = np.unique(np.concatenate([w for w, _ in words]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([n for _, n in words]), len(keys)).astype(np.int64)
             used = np.flatnonzero(ids)
-            kinds = np.repeat(np.array([_WORDS, _IDS], np.int32), [len(keys), len(used)])
-            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(np.append(keys, used)), pa.array(np.append(counts, ids[used]))],
+            kinds = np.repeat(np.array([_WORDS, _IDS, _TEXTS], np.int32), [len(keys), len(used), 1])
+            keys, counts = np.concatenate([keys, used, [0]]), np.concatenate([counts, ids[used], [batch.num_rows]])
+            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), pa.array(counts)],
                                              names=["kind", "key", "n"])
 
     found = docs.select("_text").mapInArrow(tally, "kind int, key long, n long")
@@ -117,7 +118,7 @@ def score_texts(docs: DataFrame, held_out: str, path: str, end_id: int, doc_id:
     counts[found["key"]] = found["n"]
     words = statistics.where(F.col("kind") == _WORDS)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    ends = int(counts[end_id])
+    ends = statistics.where(F.col("kind") == _TEXTS).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     n, smooth = total.n + ends, 0.5 * (total.distinct + (ends > 0) + 1)
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
     shared = spark.sparkContext.broadcast((top["key"].to_numpy(), top["n"].to_numpy(), counts, fit(known, counts, path, end_id)))
