@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metricforge.llm.storage import stored
 from metricforge.llm.text_arrays import text_bytes, text_slices
 from metricforge.llm.token_counts import REMEMBERED, pieces
 from metricforge.session import checkpoint_root
@@ -99,19 +100,44 @@ def worker_ids(path: str) -> Ids:
     return _IDS[path]
 
 
-def id_counts(docs: DataFrame, path: str, end_id: int, text: str = "text") -> DataFrame:
+def ordered_ids(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+    """Stored packs of raw ids in ascending ``_id`` order, so that every text is tokenized once."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, n = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for rows in text_slices(batch, "_text"):
+                found, sizes = worker_ids(path).of(rows.column("_text"), end_id)
+                narrow = worker_ids(path).size <= 1 << 16 and end_id < 1 << 16
+                values = [part, n, rows.column("_id").to_pylist(), sizes, found.astype("<u2" if narrow else "<u4").tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _RAW_TYPES)], names=_RAW_NAMES)
+                n += 1
+
+    ordered = docs.repartitionByRange(F.col("_id")).sortWithinPartitions("_id", "_text")
+    return stored(ordered.mapInArrow(tokenize, "part int, pack int, doc_ids array<long>, n_tokens array<long>, ids binary"), "raw-ids")
+
+
+def raw_ids(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, pa.Array]:
+    """The ids and their numbers for one row of ``ordered_ids``."""
+    sizes, raw = batch.column("n_tokens")[row], batch.column("ids")[row].as_py()
+    total = pc.sum(sizes.values).as_py()
+    return np.frombuffer(raw, "<u2" if len(raw) == 2 * total else "<u4"), sizes
+
+
+def id_counts(packs: DataFrame) -> DataFrame:
     """How often each id occurs in all documents: columns id, n."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(max(worker_ids(path).size, end_id + 1), np.int64)
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for part in text_slices(batch, "_text"):
-                total += np.bincount(worker_ids(path).of(part.column(0), end_id)[0], minlength=len(total))
+            for row in range(batch.num_rows):
+                found = np.bincount(raw_ids(batch, row)[0], minlength=len(total))
+                found[:len(total)] += total
+                total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(total[ids])], names=["id", "n"])
 
-    counted = docs.select(F.col(text).alias("_text")).mapInArrow(tally, "id int, n long")
-    return counted.groupBy("id").agg(F.sum("n").alias("n"))
+    return packs.select("n_tokens", "ids").mapInArrow(tally, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -192,27 +218,27 @@ def write_tokens(docs: DataFrame, folder: str, path: str, end_id: int, doc_id: s
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("_id"), F.col(text).alias("_text"))
-    counts = id_counts(rows, path, end_id, "_text").toPandas()  # at most one row for each id of the vocabulary
+    packs = ordered_ids(rows, path, end_id)
+    counts = id_counts(packs).toPandas()  # at most one row for each id of the vocabulary
     ids, lengths = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64))
     code = spark.sparkContext.broadcast((ids, lengths))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, n = Code(*code.value), TaskContext.get().partitionId(), 0
+        coder = Code(*code.value)
         for batch in batches:
-            for rows in text_slices(batch, "_text"):
-                found, sizes = worker_ids(path).of(rows.column("_text"), end_id)
+            for row in range(batch.num_rows):
+                found, _ = raw_ids(batch, row)
                 blocks, bits = coder.encode(found)
-                values = [part, n, rows.column("_id").to_pylist(), sizes, blocks, bits]
-                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _PACK_TYPES)], names=_PACK_NAMES)
-                n += 1
+                same = [batch.column(c).slice(row, 1) for c in _PACK_NAMES[:4]]
+                yield pa.RecordBatch.from_arrays([*same, pa.array([blocks], _LONGS), pa.array([bits], pa.binary())], names=_PACK_NAMES)
 
-    ordered = rows.repartitionByRange(F.col("_id")).sortWithinPartitions("_id", "_text")
-    ordered.mapInArrow(pack, PACKS).write.parquet(f"{folder}/packs")
+    packs.mapInArrow(pack, PACKS).write.parquet(f"{folder}/packs")
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id int, length int").coalesce(1).write.parquet(f"{folder}/code")
 
 
 _LONGS = pa.list_(pa.int64())
-_PACK_TYPES = [pa.int32(), pa.int32(), _LONGS, _LONGS, _LONGS, pa.binary()]
+_RAW_TYPES = [pa.int32(), pa.int32(), _LONGS, _LONGS, pa.binary()]
+_RAW_NAMES = ["part", "pack", "doc_ids", "n_tokens", "ids"]
 _PACK_NAMES = ["part", "pack", "doc_ids", "n_tokens", "blocks", "bits"]
 
 
