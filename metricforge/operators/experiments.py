@@ -50,37 +50,30 @@ def welch_columns(prefix_a: str = "_a", prefix_b: str = "_b"):
                  F.col("n" + prefix_b), F.col("mean" + prefix_b), F.col("var" + prefix_b))
 
 
-def mann_whitney(values: DataFrame, keys: list[str], value: str, window_limit: int = 1_000_000) -> DataFrame:
+def mann_whitney(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Two-sided Mann-Whitney U test per ``keys``.
 
     ``values`` has ``keys``, ``side`` ('a' or 'b') and ``value`` (NULLs
     skipped).  Mid-ranks come from counts per distinct value: one aggregate,
-    then running sums over the distinct values of each comparison: in one
-    window per comparison when there are at most ``window_limit`` (comparison,
-    value) rows in all, otherwise as a distributed running total over
-    (comparison, value) order, so that no task orders a large comparison.
+    then a distributed running total over (comparison, value) order, so that
+    no task orders a large comparison.
     U = R_a - n_a(n_a + 1)/2; the normal approximation uses the tie
-    correction and a 0.5 continuity correction, p capped at 1.
+    correction and a 0.5 continuity correction, p capped at 1.  p is NULL
+    when a side has no values or all values are tied.
     """
     v = values.where(F.col(value).isNotNull())
     counts = v.groupBy(*keys, F.col(value).alias("_v")).agg(
         F.count_if(F.col("side") == "a").alias("_ca"), F.count_if(F.col("side") == "b").alias("_cb"))
     t = F.col("_ca") + F.col("_cb")
     counts = counts.withColumn("_t", t).cache()
-    if counts.count() <= window_limit:
-        # few distinct values: order each comparison's values in one window
-        w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.withColumn("_before", F.coalesce(F.sum("_t").over(w), F.lit(0)))
-    else:
-        # many: a distributed running total over (comparison, value) order,
-        # minus the totals of the comparisons ordered before it (a table as
-        # small as the number of comparisons)
-        ordered = counts.withColumn("_ord", F.struct(*[F.col(k) for k in keys], F.col("_v")))
-        cum = running_totals(ordered, "_ord", ["_t"])
-        per_key = counts.groupBy(*keys).agg(F.sum("_t").alias("_kt"))
-        earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_key.select(*keys, F.coalesce(F.sum("_kt").over(earlier), F.lit(0)).alias("_koff"))
-        ranked = cum.join(offsets, keys).withColumn("_before", F.col("cum__t") - F.col("_t") - F.col("_koff"))
+    # the totals of the comparisons ordered before it are a table as small as
+    # the number of comparisons
+    ordered = counts.withColumn("_ord", F.struct(*[F.col(k) for k in keys], F.col("_v")))
+    cum = running_totals(ordered, "_ord", ["_t"])
+    per_key = counts.groupBy(*keys).agg(F.sum("_t").alias("_kt"))
+    earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_key.select(*keys, F.coalesce(F.sum("_kt").over(earlier), F.lit(0)).alias("_koff"))
+    ranked = cum.join(offsets, keys).withColumn("_before", F.col("cum__t") - F.col("_t") - F.col("_koff"))
     ranked = ranked.withColumn("_mid", F.col("_before") + (t + 1) / 2.0)
     s = ranked.groupBy(*keys).agg(
         F.sum("_ca").alias("n_a"), F.sum("_cb").alias("n_b"),
@@ -92,4 +85,4 @@ def mann_whitney(values: DataFrame, keys: list[str], value: str, window_limit: i
     var = na * nb / 12.0 * ((n + 1) - F.col("_ties") / (n * (n - 1)))
     z = F.when((na > 0) & (nb > 0) & (var > 0), (F.abs(u - na * nb / 2.0) - 0.5) / F.sqrt(var))
     return s.select(*keys, "n_a", "n_b", F.when((na > 0) & (nb > 0), u).alias("statistic"),
-                    F.least(F.lit(1.0), erfc(z / math.sqrt(2.0))).alias("p_value"))
+                    F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(z / math.sqrt(2.0)))).alias("p_value"))

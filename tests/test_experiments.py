@@ -111,3 +111,13 @@ def test_linearized_control_mean_is_zero(spark, sf001):
         assert abs(r["mean_control"]) < 1e-12
         assert math.isclose(r["ratio_control"], c["likes"].sum() / c["views"].sum(), rel_tol=1e-12)
         assert r["n_control"] == len(c)
+
+
+def test_mann_whitney_p_is_null_where_undefined(spark):
+    from metricforge.operators.experiments import mann_whitney
+
+    rows = [("tied", s, 1.0) for s in "aabb"] + [("one side", "a", float(i)) for i in range(4)]
+    rows += [("apart", "a", float(i)) for i in range(9)] + [("apart", "b", float(i + 20)) for i in range(9)]
+    found = {r.k: r for r in mann_whitney(spark.createDataFrame(rows, "k string, side string, v double"), ["k"], "v").collect()}
+    assert found["tied"].p_value is None and found["one side"].p_value is None
+    assert found["apart"].statistic == 0 and found["apart"].p_value < 0.001
