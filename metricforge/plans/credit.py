@@ -8,7 +8,6 @@ bounded summaries (column ranges, scaling constants) reach the driver.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -345,46 +344,80 @@ def credit_scoring(spark: SparkSession, folder: str, seed: int = SEED, model_pat
     return out
 
 
+def forest_nodes(model, spark: SparkSession, path: str) -> list[dict[str, np.ndarray]]:
+    """The nodes of a fitted forest of limited depth, by tree: rows, share of
+    class 1, split feature, threshold and both children (-1 in leaves).
+
+    The model is saved to ``path``, where its table of nodes is read."""
+    model.write().save(path)
+    node = F.col("nodeData")
+    stats = node["impurityStats"]
+    nodes = spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), node["id"].alias("id"), node["rawCount"].alias("rows"),
+        (stats[1] / (stats[0] + stats[1])).alias("share"), node["split"]["featureIndex"].alias("feature"),
+        F.get(node["split"]["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold"),
+        node["leftChild"].alias("left"), node["rightChild"].alias("right")).toPandas()
+    return [{c: g[c].to_numpy() for c in g.columns} for _, g in nodes.fillna(0).sort_values("id").groupby("tree")]
+
+
+def stopped_votes(x: np.ndarray, trees: list[dict[str, np.ndarray]], min_splits: list[int],
+                  depths: list[int]) -> np.ndarray:
+    """Mean class-1 share [min_split, depth, row] of the nodes that rows reach
+    if nodes at that depth, or with fewer rows than ``min_split``, don't split."""
+    rows, limit = np.arange(len(x)), np.array(depths)[:, None]
+    votes = np.zeros((len(min_splits), len(depths), len(x)))
+    for t in trees:
+        way = [np.zeros(len(x), np.int64)]
+        for _ in range(max(depths)):
+            at = way[-1]
+            below = np.where(x[rows, t["feature"][at]] <= t["threshold"][at], t["left"][at], t["right"][at])
+            way.append(np.where(t["left"][at] >= 0, below, at))
+        way = np.array(way)
+        share, size = t["share"][way], t["rows"][way[:-1]]
+        for i, m in enumerate(min_splits):
+            votes[i] += share[np.minimum(limit, (size >= m).sum(axis=0)), rows]
+    return votes / len(trees)
+
+
 def credit_forest_grid_search(spark: SparkSession, folder: str, seed: int = SEED,
                               min_splits=range(2, 10), depths=range(2, 10),
-                              criteria=("gini", "entropy"), parallelism: int = 8) -> DataFrame:
+                              criteria=("gini", "entropy")) -> DataFrame:
     """Random-forest settings compared by three-fold cross-validated accuracy
-    on the training rows; folds are stratified by the decision.  The
-    (setting, fold) fits run concurrently; each is a distributed MLlib fit.
+    on the training rows; folds are stratified by the decision.
 
-    Settings that MLlib cannot tell apart (minimum split sizes mapping to the
-    same minimum child size) are fitted once and reported for each setting.
+    Trees grow from the top, so a forest of the greatest depth holds those of
+    every setting: one fit per criterion and fold serves them all, and each
+    setting stops at its own depth and node size.
     """
+    min_splits, depths = list(min_splits), list(depths)
     train, _ = modelling_split(spark, folder, seed)
     ordered = train.withColumn("_h", F.xxhash64(F.lit(seed), F.col("order_id"))).sortWithinPartitions("_h")
     folded = dense_index(ordered, LABEL, "_i").withColumn("fold", (F.col("_i") % 3).cast("int")).drop("_i", "_h")
     folded = folded.checkpoint()
-    # folds sized to their rows: tiny folds in one partition keep per-level
-    # scheduling overhead low; large ones spread over the cluster
-    n = folded.count()
-    parts = max(1, n // 50_000)
-    folds = [(folded.where(F.col("fold") != f).repartition(parts).cache(),
-              folded.where(F.col("fold") == f).repartition(parts).cache()) for f in range(3)]
-    child_sizes = sorted({max(1, math.ceil(m / 2)) for m in min_splits})
-    tasks = [(c, d, crit, f) for c in child_sizes for d in depths for crit in criteria for f in range(3)]
-
-    def one(task):
-        child, depth, crit, f = task
-        train_f, valid_f = folds[f]
+    path = job_folder(spark, "models/credit-grid", fresh=True)
+
+    def accuracy(criterion: str, fold: int) -> pd.DataFrame:
         model = RandomForestClassifier(numTrees=100, featureSubsetStrategy="sqrt", bootstrap=True, seed=seed,
-                                       minInstancesPerNode=child, maxDepth=depth, impurity=crit).fit(train_f)
-        acc = model.transform(valid_f).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        return (child, depth, crit), acc
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(one, tasks))
-    got = {}
-    for key, acc in results:
-        got.setdefault(key, []).append(acc)
-    got = {k: sum(v) / len(v) for k, v in got.items()}
-    rows = [(m, d, c, got[(max(1, math.ceil(m / 2)), d, c)]) for m in min_splits for d in depths for c in criteria]
-    best = sorted(rows, key=lambda r: (-r[3], r[1], r[0], r[2] != "gini"))[0]
-    pdf = pd.DataFrame([(m, d, c, a, (m, d, c) == best[:3]) for m, d, c, a in rows],
-                       columns=["min_split", "max_depth", "criterion", "mean_accuracy", "best"])
-    return spark.createDataFrame(pdf, "min_split int, max_depth int, criterion string, mean_accuracy double, "
+                                       maxDepth=max(depths), impurity=criterion).fit(folded.where(F.col("fold") != fold))
+        trees = spark.sparkContext.broadcast(forest_nodes(model, spark, f"{path}/{criterion}-{fold}"))
+
+        def score(batches):
+            for pdf in batches:
+                if len(pdf):
+                    votes = stopped_votes(np.vstack(pdf["x"].to_numpy()), trees.value, min_splits, depths)
+                    right = ((votes > 0.5) == (pdf["label"].to_numpy() == 1)).sum(axis=2)
+                    yield pd.DataFrame([(m, d, right[i, j], len(pdf)) for i, m in enumerate(min_splits)
+                                        for j, d in enumerate(depths)], columns=["min_split", "max_depth", "hits", "n"])
+
+        held = folded.where(F.col("fold") == fold).select(vector_to_array("features").alias("x"), "label")
+        hits = held.mapInPandas(score, "min_split int, max_depth int, hits long, n long")
+        return hits.groupBy("min_split", "max_depth", F.lit(criterion).alias("criterion")).agg(
+            (F.sum("hits") / F.sum("n")).alias("accuracy")).toPandas()
+
+    # one row per setting and fold
+    every = pd.concat([accuracy(c, fold) for c in criteria for fold in range(3)])
+    out = every.groupby(["min_split", "max_depth", "criterion"])["accuracy"].mean().rename("mean_accuracy").reset_index()
+    rank = out.assign(worse=-out["mean_accuracy"], other=out["criterion"] != "gini")
+    out["best"] = out.index == rank.sort_values(["worse", "max_depth", "min_split", "other"]).index[0]
+    return spark.createDataFrame(out, "min_split int, max_depth int, criterion string, mean_accuracy double, "
                                       "best boolean")

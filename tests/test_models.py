@@ -128,3 +128,28 @@ def test_holdout_share_and_label_balance(spark, data_dir):
     assert abs(share - 0.25) <= 0.02
     by = labels.groupby("split")["expert"].mean()
     assert abs(by["test"] - by["train"]) <= 0.02
+
+
+def test_grid_search_scores_every_setting(spark, sf001):
+    got = credit.credit_forest_grid_search(spark, sf001).toPandas()
+    assert len(got) == 128 and got.best.sum() == 1
+    assert got.mean_accuracy.between(0, 1).all()
+    first = got.assign(other=got.criterion != "gini", worse=-got.mean_accuracy).sort_values(
+        ["worse", "max_depth", "min_split", "other"]).iloc[0]
+    assert first.best
+
+
+def test_stopped_forest_votes_like_the_model(spark, sf001, tmp_folder):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    train, test = credit.modelling_split(spark, sf001)
+    model = RandomForestClassifier(numTrees=20, maxDepth=5, seed=1).fit(train)
+    trees = credit.forest_nodes(model, spark, tmp_folder + "/forest")
+    pdf = model.transform(test).select(vector_to_array("features").alias("x"),
+                                       vector_to_array("probability")[1].alias("p")).toPandas()
+    x = np.vstack(pdf.x.to_numpy())
+    votes = credit.stopped_votes(x, trees, [2, 10**9], [1, 5])
+    assert np.allclose(votes[0, 1], pdf.p)
+    # no node is large enough to split: every row gets the mean of the roots
+    assert np.allclose(votes[1], np.mean([t["share"][0] for t in trees]))
