@@ -31,6 +31,14 @@ def erfc(x) -> Column:
     return F.when(x.isNotNull(), call)
 
 
+def chi_square_p(x, df) -> Column:
+    """Probability that a chi-square variable with ``df`` degrees of freedom exceeds x."""
+    a, half = _c(df).cast("double") / 2, _c(x).cast("double") / 2
+    call = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Gamma"),
+                           F.lit("regularizedGammaQ"), a, half).cast("double")
+    return F.when(a.isNotNull() & (a > 0) & half.isNotNull(), call)
+
+
 def student_two_sided_p(t, df) -> Column:
     """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
     t, df = _c(t), _c(df)

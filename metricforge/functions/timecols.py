@@ -7,7 +7,9 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -21,6 +23,13 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def utc_span(df: DataFrame, ts="ts") -> tuple[dt.datetime, dt.datetime] | None:
+    """First and last second of a timestamp column as UTC times, whatever the
+    driver's time zone; None without rows."""
+    lo, hi = df.agg(F.min(F.unix_seconds(_c(ts))), F.max(F.unix_seconds(_c(ts)))).first()
+    return None if lo is None else tuple(dt.datetime.fromtimestamp(s, dt.timezone.utc) for s in (lo, hi))
+
+
 def utc_date(ts) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / (SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("int"))

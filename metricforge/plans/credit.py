@@ -391,7 +391,8 @@ def credit_forest_grid_search(spark: SparkSession, folder: str, seed: int = SEED
     """
     min_splits, depths = list(min_splits), list(depths)
     train, _ = modelling_split(spark, folder, seed)
-    ordered = train.withColumn("_h", F.xxhash64(F.lit(seed), F.col("order_id"))).sortWithinPartitions("_h")
+    ordered = train.withColumn("_h", F.xxhash64(F.lit(seed), F.col("order_id")))
+    ordered = ordered.repartitionByRange("_h").sortWithinPartitions("_h")
     folded = dense_index(ordered, LABEL, "_i").withColumn("fold", (F.col("_i") % 3).cast("int")).drop("_i", "_h")
     folded = folded.checkpoint()
     path = job_folder(spark, "models/credit-grid", fresh=True)

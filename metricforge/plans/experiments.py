@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricforge.functions.columns import equal_width_bin
-from metricforge.functions.stats import poisson1_from_uniform, unit_uniform
+from metricforge.functions.stats import chi_square_p, poisson1_from_uniform, unit_uniform
 from metricforge.functions.timecols import utc_date, week_start
 from metricforge.operators.activity import between_dates
 from metricforge.operators.experiments import (
@@ -147,13 +147,13 @@ def ctr_poisson_bootstrap(spark: SparkSession, folder: str, control: int = 1, tr
                 *[F.sum(F.when(F.col("side") == s, F.col("w") * F.col(c))).alias(f"{c}_{s}")
                   for s in ("a", "b") for c in ("likes", "views")]))
     boot = sums.select(
-        (F.col("likes_a") / F.col("views_a")).alias("control"),
-        (F.col("likes_b") / F.col("views_b")).alias("treatment")
+        F.try_divide("likes_a", "views_a").alias("control"),
+        F.try_divide("likes_b", "views_b").alias("treatment")
     ).withColumn("difference", F.col("treatment") - F.col("control"))
     full = users.groupBy().agg(
         *[F.sum(F.when(F.col("side") == s, F.col(c))).alias(f"{c}_{s}") for s in ("a", "b") for c in ("likes", "views")])
-    full = full.select((F.col("likes_a") / F.col("views_a")).alias("control"),
-                       (F.col("likes_b") / F.col("views_b")).alias("treatment")) \
+    full = full.select(F.try_divide("likes_a", "views_a").alias("control"),
+                       F.try_divide("likes_b", "views_b").alias("treatment")) \
                .withColumn("difference", F.col("treatment") - F.col("control"))
     series = ["control", "treatment", "difference"]
     stats = boot.agg(*[F.struct(F.count(s).alias("replicates"), F.avg(s).alias("boot_mean"),
@@ -180,6 +180,9 @@ def aa_split_check(spark: SparkSession, folder: str, group_a: int = 2, group_b:
     users = (_users(spark, folder, period).where(F.col("ctr").isNotNull()
                                                  & F.col("exp_group").isin(group_a, group_b))
              .select("exp_group", "user_id", "ctr"))
+    # numbered in the order of a seeded hash, wherever the rows lie
+    order = [F.xxhash64(F.lit(seed), "user_id"), F.col("user_id")]
+    users = users.repartitionByRange(*order).sortWithinPartitions(*order)
     indexed = dense_index(users, "exp_group", "idx").checkpoint()
     sizes = {r["exp_group"]: r["n"] for r in indexed.groupBy("exp_group").agg(F.count("*").alias("n")).collect()}
     n_a, n_b = sizes.get(group_a, 0), sizes.get(group_b, 0)
@@ -217,3 +220,23 @@ def user_ctr_histogram(spark: SparkSession, folder: str, bins: int = 20, period:
                       F.when(F.col("bin") == bins - 1, F.lit(hi)).otherwise((F.col("bin") + 1) * width + F.lit(lo))
                       .alias("hi"),
                       F.coalesce(F.col("users"), F.lit(0).cast("long")).alias("users"))
+
+
+def experiment_split_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly users per experiment group against an even split, with a chi-square test."""
+    feed = load(spark, folder, "feed_actions").where(F.col("exp_group").isNotNull())
+    users = feed.select(week_start(utc_date("time")).alias("week_start"), "exp_group", "user_id").distinct()
+    counts = users.groupBy("week_start", "exp_group").agg(F.count("*").alias("users"))
+    # one row per week and group from here on
+    counts = counts.withColumn("groups", F.collect_set("exp_group").over(Window.partitionBy()))
+    weeks = counts.groupBy("week_start").agg(
+        F.map_from_entries(F.collect_list(F.struct("exp_group", "users"))).alias("held"),
+        F.sum("users").alias("total"), F.first("groups").alias("groups"))
+    rows = weeks.select("week_start", "total", F.size("groups").alias("n"), "held", F.explode("groups").alias("exp_group"))
+    rows = rows.withColumn("users", F.coalesce(F.col("held")[F.col("exp_group")], F.lit(0)).cast("long"))
+    expected = F.col("total") / F.col("n")
+    gap = F.sum((F.col("users") - expected) ** 2 / expected).over(Window.partitionBy("week_start"))
+    rows = rows.withColumn("statistic", F.when(F.col("n") > 1, gap))
+    return rows.select("week_start", "exp_group", "users", expected.alias("expected"),
+                       (F.col("users") / F.col("total")).alias("share"), "statistic",
+                       chi_square_p("statistic", F.col("n") - 1).alias("p_value"))

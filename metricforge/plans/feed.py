@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricforge.functions.timecols import floor_time, hour_minute, utc_date
+from metricforge.functions.timecols import floor_time, hour_minute, utc_date, utc_span
 from metricforge.operators.activity import (
     count_action, date_range, distinct_events, last_days, latest_date, mode_from_counts, ratio_ctr,
     slice_label, user_mode_attributes,
@@ -246,6 +246,29 @@ def first_seen_users(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_if("via_messenger").alias("via_messenger")))
 
 
+def feed_retention(spark: SparkSession, folder: str, days: tuple[int, ...] = (1, 7, 14)) -> DataFrame:
+    """Share of each first-seen cohort active again some days later, per product.
+
+    Days after the last date of either table are left out."""
+    feed, msgs = _feed(spark, folder), _messages(spark, folder)
+    acts = (feed.select("user_id", utc_date("time").alias("d"), F.lit(True).alias("is_feed"))
+            .unionByName(msgs.select("user_id", utc_date("time").alias("d"), F.lit(False).alias("is_feed"))))
+    active = acts.groupBy("user_id", "d").agg(F.bool_or("is_feed").alias("feed"), F.bool_or(~F.col("is_feed")).alias("messenger"))
+    # a user has at most one row per date
+    seen = active.withColumn("first_date", F.min("d").over(Window.partitionBy("user_id")))
+    age = F.date_diff("d", "first_date")
+    cells = [(p, k) for p in ("feed", "messenger") for k in days]
+    cohorts = seen.groupBy("first_date").agg(
+        F.count_if(age == 0).alias("cohort_users"), F.max("d").alias("last"),
+        F.array(*[F.struct(F.lit(p).alias("product"), F.lit(k).alias("day"),
+                           F.count_if((age == k) & F.col(p)).alias("returned")) for p, k in cells]).alias("cells"))
+    # one row per date from here on
+    known = cohorts.withColumn("last", F.max("last").over(Window.partitionBy()))
+    out = known.select("first_date", "last", "cohort_users", F.inline("cells"))
+    return out.where(F.date_add("first_date", F.col("day")) <= F.col("last")).select(
+        "first_date", "product", "day", "cohort_users", "returned", (F.col("returned") / F.col("cohort_users")).alias("share"))
+
+
 # --------------------------------------------------------------------------- 15-minute buckets
 
 def bucket_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -333,8 +356,7 @@ def metric_alerts(spark: SparkSession, folder: str, as_of: dt.datetime | None =
     if as_of is None:
         # copies never move a maximum: the latest bucket comes from the time columns alone
         times = feed.select("time").unionByName(msgs.select("time"))
-        last = times.agg(F.max(floor_time("time", BUCKET_SECONDS)).alias("m")).first()["m"]
-        as_of = last + dt.timedelta(seconds=BUCKET_SECONDS)
+        as_of = utc_span(times, floor_time("time", BUCKET_SECONDS))[1] + dt.timedelta(seconds=BUCKET_SECONDS)
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     as_of = as_of.astimezone(dt.timezone.utc)
@@ -344,7 +366,7 @@ def metric_alerts(spark: SparkSession, folder: str, as_of: dt.datetime | None =
     in_window = lambda df: df.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
     buckets = bucket_metrics_frame(in_window(feed), in_window(msgs), start, end)
     bands = iqr_bands(metrics_long(buckets), ["metric"], a=a, n=n)
-    bands = bands.withColumn("change", relative_change("value", ["metric"]))
+    bands = bands.withColumn("change", relative_change("value", ["metric"])).cache()
     last_ts = end - dt.timedelta(seconds=BUCKET_SECONDS)
     latest = bands.where(F.col("ts") == F.lit(last_ts))
     message = F.format_string(

@@ -19,11 +19,12 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metricforge.functions.timecols import hour_minute, utc_date
+from metricforge.functions.timecols import hour_minute, utc_date, utc_span
 from metricforge.operators.activity import attribute_counts, distinct_events
 from metricforge.operators.timeseries import iqr_bands
 from metricforge.plans import feed as batch
@@ -34,6 +35,8 @@ from metricforge.sources.tables import load
 LATENESS = "7 hours"
 BUCKET = "15 minutes"
 BUCKET_SECONDS = 900
+# How Spark reports a table folder that no batch has written rows to.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 ALERT_COLUMNS = ["metric", "ts", "value", "top", "bottom", "message"]
 
 
@@ -64,7 +67,9 @@ def run_available(writer, checkpoint: str) -> None:
 def _read_or_empty(spark, path, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() not in NOTHING_WRITTEN:
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -206,35 +211,35 @@ def stream_alerts(spark: SparkSession, folder: str, checkpoint: str | None = Non
     root = base or job_folder(spark, f"streams/stream_alerts-{_tag(folder)}")
     ck = checkpoint or f"{root}/checkpoint"
     bucket_path, outbox = f"{root}/buckets", f"{root}/outbox"
-    schema = _combined_batch(spark, folder).schema
+    schema = _combined_batch(spark, folder).schema.add("epoch", "long")
+    step = dt.timedelta(seconds=BUCKET_SECONDS)
 
     def on_batch(df: DataFrame, epoch: int) -> None:
         df = df.withColumn("epoch", F.lit(epoch))
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("epoch").parquet(bucket_path))
-        span = df.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-        if span["lo"] is None:
+        every = spark.read.schema(schema).parquet(bucket_path)
+        span = utc_span(every.where(F.col("epoch") == epoch))
+        if span is None:
             return
-        every = spark.read.parquet(bucket_path).drop("epoch")
-        first = every.agg(F.min("ts")).first()[0]
-        alerts = alerts_for(every, _utc(first), _utc(span["lo"]), _utc(span["hi"]), a, n)
+        # empty buckets since the last batch are checked too
+        earlier = utc_span(every.where(F.col("epoch") < epoch))
+        first, lo = (earlier[0], earlier[1] + step) if earlier else (span[0], span[0])
+        alerts = alerts_for(every.drop("epoch"), first, lo, span[1], a, n)
         (alerts.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(outbox))
 
     agg = _combined_stream(spark, folder, max_files)
     run_available(agg.writeStream.outputMode("append").foreachBatch(on_batch), ck)
-    emitted = _read_or_empty(spark, bucket_path, schema.add("epoch", "long")).drop("epoch")
+    emitted = _read_or_empty(spark, bucket_path, schema).drop("epoch")
     sent = _read_or_empty(spark, outbox, _alert_schema()).drop("epoch")
     whole = _combined_batch(spark, folder)
-    last = emitted.agg(F.max("ts")).first()[0]
-    span = whole.agg(F.min("ts"), F.max("ts")).first()
-    if span[0] is None:
-        return sent
-    if last is not None and _utc(last) >= _utc(span[1]):
+    done, span = utc_span(emitted), utc_span(whole)
+    if span is None or done and done[1] >= span[1]:
         return sent.select(*ALERT_COLUMNS)
-    lo = _utc(span[0]) if last is None else _utc(last) + dt.timedelta(seconds=BUCKET_SECONDS)
+    lo = done[1] + step if done else span[0]
     every = _closed_and_open(emitted, whole)
-    tail = alerts_for(every, _utc(span[0]), lo, _utc(span[1]), a, n)
+    tail = alerts_for(every, span[0], lo, span[1], a, n)
     return sent.select(*ALERT_COLUMNS).unionByName(tail)
 
 
@@ -245,10 +250,6 @@ def _alert_schema():
                          T.StructField("epoch", T.LongType())])
 
 
-def _utc(t: dt.datetime) -> dt.datetime:
-    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
-
-
 # --------------------------------------------------------------------------- incremental rollup
 
 ATTRIBUTE_BUCKETS = 64
@@ -348,7 +349,9 @@ def _refresh(spark, landed: dict, counts: dict, table: str, rows: DataFrame, cha
 def _read_landed(spark, path):
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
 
 

@@ -26,3 +26,21 @@ def test_approx_dau_within_five_percent(spark, sf001):
     assert j.count() == exact.count()
     assert j.where(F.abs(F.col("users") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
     assert j.where((F.col("users") == 0) != (F.col("exact") == 0)).count() == 0
+
+
+def test_retention_equals_a_count_over_sets(spark, sf001):
+    parts = [pd.read_parquet(f"{sf001}/{t}.parquet", columns=["user_id", "time"]).assign(product=p)
+             for t, p in (("feed_actions", "feed"), ("message_actions", "messenger"))]
+    acts = pd.concat(parts)
+    acts["d"] = acts["time"].dt.date
+    first = acts.groupby("user_id")["d"].min()
+    active = set(zip(acts["user_id"], acts["product"], acts["d"]))
+    want = {}
+    for date, users in first.groupby(first).groups.items():
+        for product in ("feed", "messenger"):
+            for day in (1, 7, 14):
+                later = date + dt.timedelta(days=day)
+                if later <= acts["d"].max():
+                    want[date, product, day] = (len(users), sum((u, product, later) in active for u in users))
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in feed.feed_retention(spark, sf001).collect()}
+    assert got == want

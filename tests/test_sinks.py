@@ -1,11 +1,13 @@
 """Written side outputs: the alert outbox and the call quarantine table."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from metricforge.operators.calls import invalid_id
 from metricforge.plans import calls, feed
+from metricforge.sources.sinks import read_outbox
 from metricforge.sources.tables import load
 
 
@@ -27,3 +29,27 @@ def test_quarantine_table_holds_invalid_rows_unchanged(spark, sf001, tmp_folder)
     written = spark.read.parquet(path)
     assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, bad.collect()), key=str)
     assert report.agg(F.sum("rows")).first()[0] == bad.count()
+
+
+def test_alert_rerun_without_alerts_empties_its_entries(spark, sf001, tmp_folder):
+    box = tmp_folder + "/outbox"
+    as_of = dt.datetime(2023, 6, 28, 21, 0, tzinfo=dt.timezone.utc)
+    other = as_of - dt.timedelta(days=1)
+    feed.metric_alerts(spark, sf001, as_of=as_of, emit="all", outbox=box)
+    feed.metric_alerts(spark, sf001, as_of=other, emit="all", outbox=box)
+    feed.metric_alerts(spark, sf001, as_of=as_of, a=1e9, outbox=box)
+    assert read_outbox(spark, box).count() == 6
+
+
+def test_default_alert_window_ignores_the_local_time_zone(spark, sf001, tmp_folder, monkeypatch):
+    def rows():
+        got = feed.metric_alerts(spark, sf001, outbox=tmp_folder + "/outbox")
+        return sorted(map(tuple, got.select("metric", F.unix_seconds("ts"), "value").collect()))
+
+    here = rows()
+    with monkeypatch.context() as m:
+        m.setenv("TZ", "Asia/Tokyo")
+        time.tzset()
+        there = rows()
+    time.tzset()
+    assert here == there
