@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from metricforge.functions.stats import chi_square_p
 from metricforge.plans import experiments
 from metricforge.sources.tables import load
 
@@ -121,3 +122,25 @@ def test_mann_whitney_p_is_null_where_undefined(spark):
     found = {r.k: r for r in mann_whitney(spark.createDataFrame(rows, "k string, side string, v double"), ["k"], "v").collect()}
     assert found["tied"].p_value is None and found["one side"].p_value is None
     assert found["apart"].statistic == 0 and found["apart"].p_value < 0.001
+
+
+def test_aa_share_does_not_depend_on_partitions(spark, sf001):
+    def share(partitions):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            return experiments.aa_split_check(spark, sf001, reps=200, size=50).first()["share"]
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+
+    assert share("3") == share("8")
+
+
+def test_split_balance_laws(spark, sf001):
+    got = experiments.experiment_split_balance(spark, sf001).toPandas()
+    for _, week in got.groupby("week_start"):
+        gap = ((week.users - week.users.mean()) ** 2 / week.users.mean()).sum()
+        assert np.isclose(week.share.sum(), 1) and np.allclose(week.statistic, gap)
+    # tail of the chi-square distribution, from its tables
+    p = spark.range(1).select(chi_square_p(F.lit(7.815), F.lit(3)), chi_square_p(F.lit(0.0), F.lit(3))).first()
+    assert abs(p[0] - 0.05) < 1e-4 and p[1] == 1
