@@ -82,6 +82,30 @@ def test_stream_alerts_equal_flagged_batch_rows(spark, split_input, tmp_path):
     assert again.count() == got.count()
 
 
+def test_alerts_cover_an_outage_between_two_batches(spark, tmp_path):
+    # one made-up row a minute for two days, a file for each day
+    minute = np.arange(2 * 1440)
+    rows = pd.DataFrame({"user_id": minute % 30, "post_id": 1, "reciever_id": 1, "action": np.where(minute % 2, "like", "view"),
+                         "time": pd.Timestamp("2023-06-01", tz="UTC") + pd.to_timedelta(minute, unit="min"),
+                         "gender": 0, "age": 30, "os": "iOS", "exp_group": 0})
+    rows = rows.astype({"time": "datetime64[us, UTC]", "gender": "int32", "age": "int32", "exp_group": "int32"})
+    # the first batch closes the buckets of its first 17 hours; nothing arrives an hour either way
+    closed = pd.Timestamp("2023-06-01 17:00", tz="UTC")
+    rows = rows[(rows["time"] < closed - pd.Timedelta("1h")) | (rows["time"] >= closed + pd.Timedelta("1h"))]
+    for name, other in (("feed_actions", ["reciever_id"]), ("message_actions", ["post_id", "action", "exp_group"])):
+        os.makedirs(tmp_path / f"{name}.parquet")
+        for day, part in rows.drop(columns=other).groupby(rows["time"].dt.day):
+            part.to_parquet(tmp_path / f"{name}.parquet" / f"part-{day}.parquet", index=False)
+    folder = str(tmp_path)
+    got = streams.stream_alerts(spark, folder, base=str(tmp_path / "alerts"), max_files=1).select("metric", "ts")
+    batch = feed.bucket_anomaly_bands(spark, folder).where("flagged").select("metric", "ts")
+    during = F.abs(F.unix_seconds("ts") - int(closed.timestamp())) <= 3600
+    assert batch.where(during).count() > 0
+    assert _sorted(got, ["metric", "ts"]) == _sorted(batch, ["metric", "ts"])
+    sent = spark.read.parquet(str(tmp_path / "alerts" / "outbox"))
+    assert sent.where(during).count() == batch.where(during).count()
+
+
 def test_incremental_rollup_equals_batch(spark, split_input, tmp_path):
     got = streams.incremental_daily_rollup(spark, split_input, base=str(tmp_path / "roll"), max_files=1)
     batch = feed.activity_slices(spark.read.parquet(f"{split_input}/feed_actions.parquet"),
