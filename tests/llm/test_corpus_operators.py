@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from metricforge.llm import (attention, decontamination, html_extraction, language_model, mixing, near_duplicates, personal_data,
@@ -123,6 +124,23 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.without_duplicates(docs.limit(0)).count() == 0
 
 
+def test_all_pairs_of_a_bucket_are_decided(spark, monkeypatch):
+    # each text is an edited copy of the one before, and all meet in the same buckets
+    def bucket(docs, weights, text):
+        return docs.select("_row", F.array(*[F.lit(b).cast("long") for b in range(near_duplicates.BANDS)]).alias("keys"))
+
+    monkeypatch.setattr(near_duplicates, "band_keys", bucket)
+    texts = []
+    for start in (words(1, 200), words(2, 200)):
+        copy = start.split()
+        for i in range(6):
+            copy[30 * i:30 * i + 12] = [f"changed{i}"] * 12
+            texts.append(" ".join(copy))
+    rows = spark.createDataFrame([*enumerate(texts), (12, words(3, 200))], "_row long, text string")
+    found = {r._row: r.root for r in near_duplicates.duplicate_classes(rows).collect()}
+    assert found == {i: i // 6 * 6 for i in range(13)}
+
+
 def test_samples_agree_as_often_as_weighted_sets_overlap():
     r = np.random.default_rng(1)
     keys = r.integers(0, 1 << 63, 300, np.uint64)
