@@ -151,6 +151,12 @@ def test_samples_agree_as_often_as_weighted_sets_overlap():
     assert abs(agree - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
+def test_samples_of_long_texts_differ():
+    keys = np.random.default_rng(2).integers(0, 1 << 63, 1_000_000, np.uint64)
+    found = near_duplicates.Sampler().samples(keys, np.ones(len(keys), np.float32), np.array([0, 500_000, 1_000_000]))
+    assert (found[:, 0] == found[:, 1]).mean() < 0.1
+
+
 def test_components_follow_chains(spark):
     links = [(i + 1, i) for i in range(10, 30)] + [(40, 50), (50, 45)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
