@@ -92,7 +92,10 @@ def batches(given: np.ndarray, wanted: np.ndarray, texts: np.ndarray, size: int)
 
 
 def train(p: Parameters, given: np.ndarray, wanted: np.ndarray, texts: np.ndarray, rate: float = 0.05) -> tuple[Parameters, np.ndarray]:
-    """One pass over all windows: a better head by Adagrad, and which class gets credit for which next one."""
+    """One pass over all windows: a better head by Adagrad, and which class gets credit for which next one.
+
+    At rate 0 the head stays, and only credit is given.
+    """
     head = {k: p[k].copy() for k in ("query", "key", "lag")}
     seen = {k: np.full(v.shape, 1e-3) for k, v in head.items()}
     credit = np.zeros((2, CLASSES * CLASSES))
@@ -102,13 +105,15 @@ def train(p: Parameters, given: np.ndarray, wanted: np.ndarray, texts: np.ndarra
         valid = owner[:, OVERLAP:, None] >= 0
         share = weights * vote
         share /= share.sum(2, keepdims=True)
-        to_match = np.where(valid, weights - share, 0) / max(1, valid.sum())
+        to_match = np.where(valid, weights - share, 0) / max(1, valid.sum()) if rate else None
         share = np.where(valid, share, 0)
         pairs = classes[:, None, :] * CLASSES + next_ones[:, :, None]
         own = share[:, _SELF, _SELF + OVERLAP]
         credit[0] += np.bincount(pairs[:, _SELF, _SELF + OVERLAP].ravel(), own.ravel(), CLASSES ** 2)
         share[:, _SELF, _SELF + OVERLAP] = 0
         credit[1] += np.bincount(pairs.ravel(), share.ravel(), CLASSES ** 2)
+        if not rate:
+            continue
         both = np.bincount((classes[:, OVERLAP:, None] * CLASSES + classes[:, None, :]).ravel(), to_match.ravel(), CLASSES ** 2)
         both = both.reshape(CLASSES, CLASSES)
         grads = {"query": both @ head["key"], "key": both.T @ head["query"],

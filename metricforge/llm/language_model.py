@@ -3,7 +3,8 @@
 Word and subword counts come from all training documents.  The attention
 weights are trained where the documents lie: in each round, every task
 improves them on its share of the training documents, and the results are
-averaged.  The text that this takes grows with the corpus.
+averaged.  The rounds go through all training documents once.  A last pass over all of
+them counts which class comes next.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from metricforge.llm.storage import stored
 from metricforge.llm.text_arrays import run_hashes, runs, sums, text_bytes, text_slices
 from metricforge.llm.token_output import worker_ids
 
-#: Rounds of training, each on another one in SHARE of the training documents.
-ROUNDS, SHARE = 3, 96
+#: Rounds of training, each on another part of the training documents.
+ROUNDS, RATE = 3, 0.05
 HEAD = ("query", "key", "lag")
 #: Words whose counts are broadcast; the counts of all others are joined.
 FREQUENT = 1 << 17
@@ -75,22 +76,23 @@ def fit(docs: DataFrame, counts: np.ndarray, path: str, end_id: int) -> Paramete
     class_counts = np.bincount(classes, counts, CLASSES)
     model = new_parameters(class_counts)
     head_size = sum(model[k].size for k in HEAD)
-    for i in range(ROUNDS):
-        def improve(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
+    part_of = F.pmod(F.xxhash64("_row"), F.lit(ROUNDS))  # by row, so that copies of one text spread over all parts
+    passes = [(docs.where(part_of == i), RATE) for i in range(ROUNDS)] + [(docs, 0.0)]
+    for share, rate in passes:
+        def improve(batches: Iterator[pa.RecordBatch], model=model, rate=rate) -> Iterator[pa.RecordBatch]:
             own, credit, n = model, 0, 0
             for batch in batches:
                 for part in text_slices(batch, "_text", 1 << 20):
                     ids, sizes = worker_ids(path).of(part.column(0), end_id)
                     given, texts = sequences(ids, sizes, end_id)
-                    head, found = train(own, classes[given], classes[ids], texts)
+                    head, found = train(own, classes[given], classes[ids], texts, rate)
                     own, credit, n = own | head, credit + found, n + len(ids)
             if n:
                 values = np.concatenate([n * own[k].ravel() for k in HEAD] + [credit.ravel(), [n]])
                 used = np.flatnonzero(values)
                 yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(values[used])], names=["i", "total"])
 
-        share = docs.where(F.pmod(F.xxhash64("_text"), F.lit(SHARE)) == i).select("_text")
-        found = share.mapInArrow(improve, "i int, total double").groupBy("i").agg(F.sum("total").alias("total")).toPandas()
+        found = share.select("_text").mapInArrow(improve, "i int, total double").groupBy("i").agg(F.sum("total").alias("total")).toPandas()
         if len(found):  # one row for each number of the model
             total = np.zeros(head_size + 2 * CLASSES ** 2 + 1)
             total[found["i"]] = found["total"]

@@ -220,6 +220,18 @@ def test_attention_learns_and_is_a_distribution():
     assert abs(sum(chances) - 1) < 1e-3
 
 
+def test_next_classes_are_counted_over_all_documents(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [f"{a} {b} " * 40 for a, b in zip("abcdefghijklm", "nopqrstuvwxyz")]
+    docs = spark.createDataFrame([*enumerate(texts)], "_row long, _text string")
+    ids, sizes = language_model.worker_ids(path).of(pa.array(texts), 49407)
+    counts = np.bincount(ids, minlength=language_model.worker_ids(path).size)
+    model, classes = language_model.fit(docs, counts, path, 49407), attention.id_classes(counts)[0]
+    given, owner = language_model.sequences(ids, sizes, 49407)
+    chances = attention.Attention(model).score(classes[given], classes[ids], owner)
+    assert (np.bincount(owner, chances) / sizes > -2).all()  # -3.4 for a text that nothing was counted from
+
+
 def test_base_line_scores(spark):
     path, texts = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), [words(i % 7, 60).title() for i in range(20)] + ODD
     found = language_model.score_texts(table(spark, texts), "doc_id % 5 = 1", path, 49407).toPandas().set_index("doc_id")
