@@ -24,7 +24,7 @@ def leaves(spark, counts):
 
 
 def test_roots_and_witnesses(spark):
-    counts = {None: 1, "": 2, "a": 3, "b": 4, "é": BLOCK + 1, "z": 30}
+    counts = {None: 1, "": 2, "a": 3, "b": 4, "z": BLOCK + 1, "é": 30}
     found = manifest(leaves(spark, counts))
     assert found.columns == ["doc_id", "source", "leaf", "digest", "position", "path", "subroot", "root"]
     rows = found.withColumns({"again": folded(F.col("path"), F.col("leaf")), "forged": folded(F.col("path"), F.lit("0" * 64))}).collect()
