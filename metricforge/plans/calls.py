@@ -6,21 +6,27 @@ ids quarantined, exported duplicates dropped, times typed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricforge.functions.timecols import EVERY_SECONDS, floor_time, utc_date, utc_hour, weekday_name
 from metricforge.operators.calls import (
-    CLEAN_COLUMNS, call_starts, clean_log, copies, hold_times, invalid_id, milestones, unix_seconds_to_ts,
+    CLEAN_COLUMNS, COMPLETIONS, call_starts, clean_log, copies, hold_times, invalid_id, milestones, unix_seconds_to_ts,
 )
+from metricforge.operators.intervals import in_progress
 from metricforge.operators.profiling import describe_column
 from metricforge.operators.timeseries import fill_grid, gap_free_grid
 from metricforge.session import job_folder
 from metricforge.sources.sinks import write_table
-from metricforge.sources.tables import load
+from metricforge.sources.tables import load, read_delimited
 
 RESAMPLE_EVERY = ["1d", "3h", "30min"]
 FUNNEL_STAGES = ["INFO", "ENTERQUEUE", "CONNECT"]
+SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t"}
+LOG_SCHEMA = ("row_id long, call_id string, time_id double, agent long, verb string, data string, "
+              "call_duration double, queue_duration double")
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
@@ -37,6 +43,17 @@ def call_log_clean(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(spark, folder).select(*CLEAN_COLUMNS)
 
 
+def call_log_import(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One typed log from delivered text files.
+
+    ``paths`` gives the files of each kind of separator: comma, semicolon or tab.  The columns are those
+    of the log, whose first one has no name in the files, and separator, the kind of
+    file that a row came from.  Text stays as it is: call ids keep their last zeros, and NULL and empty text differ.
+    """
+    logs = [read_delimited(spark, path, SEPARATORS[kind], LOG_SCHEMA).withColumn("separator", F.lit(kind)) for kind, path in paths.items()]
+    return reduce(DataFrame.unionByName, logs)
+
+
 def call_log_quarantine(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Frequency of each invalid call id (NULL is its own row) and its share
     of all log rows.  Invalid rows are written unchanged to a quarantine
@@ -164,6 +181,26 @@ def hold_time_resample(spark: SparkSession, folder: str) -> DataFrame:
                      ["holds"], holds.select(F.col("ts").alias("t")))
 
 
+def call_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and talks in progress at once per UTC half hour: the peak and the mean.
+
+    A call lasts from its first event to its last one.  Its talk lasts from the first CONNECT to the
+    first completion, if that is later.  Half hours run from the first event of a
+    valid call to the last one, without gaps.  Copies of an event change nothing here, so they are not removed first.
+    """
+    valid = _raw(spark, folder).where(~invalid_id()).select("call_id", "verb", F.unix_micros(unix_seconds_to_ts("time_id")).alias("at"))
+    calls = valid.groupBy("call_id").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min(F.when(F.col("verb") == "CONNECT", F.col("at"))).alias("connected"),
+        F.min(F.when(F.col("verb").isin(*COMPLETIONS), F.col("at"))).alias("completed"))
+    spans = calls.select(F.explode(F.array(
+        F.struct(F.lit("calls").alias("name"), F.col("first").alias("begin"), F.col("last").alias("end")),
+        F.struct(F.lit("talks").alias("name"), F.col("connected").alias("begin"), F.col("completed").alias("end")))).alias("s")).select("s.*")
+    load = in_progress(spans, valid.agg(F.min("at"), F.max("at")).toDF("low", "high"), ["calls", "talks"], EVERY_SECONDS["30min"])
+    columns = [F.max(F.when(F.col("name") == name, F.col(measure))).alias(f"{measure}_{name}")
+               for name in ("calls", "talks") for measure in ("peak", "mean")]
+    return load.groupBy("start").agg(*columns)
+
+
 def call_volume_resample(spark: SparkSession, folder: str) -> DataFrame:
     """Calls started and clean events per half hour, three hours and day on
     gap-free UTC grids."""

@@ -16,15 +16,24 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Quoted text holds separators, line breaks and backslashes as they are, and a quote as two quotes.
+DELIMITED = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Stands for NULL while a file is parsed.  Unicode reserves these code points for such marks, so no text has them.
+NULL_MARK = "\ufdd0\ufdd1"
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", schema=None,
                    index_col: str | None = None) -> DataFrame:
-    """Delimited text with a header (comma, semicolon or tab).
+    """Delimited text with a header (comma, semicolon or tab), text exactly as it was written.
 
-    An unnamed first column (Spark calls it ``_c0``) is renamed to
-    ``index_col`` when given.  Without a schema every column is text; pass a
-    schema rather than relying on inference for large files.
+    A cell with nothing in it is NULL, and one with two quotes is empty text.  A
+    ``schema`` names and types the columns by position; without one every column is text.
+    An unnamed first column (Spark calls it ``_c0``) is renamed to ``index_col``.
+    A cell that does not fit its type ends the job.  Since a quoted cell may
+    hold line breaks, each file is read by one task: deliver large logs as many files.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.options(**DELIMITED).options(sep=sep, multiLine=True, mode="FAILFAST", nullValue=NULL_MARK, emptyValue="")
     df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     if index_col and "_c0" in df.columns:
         df = df.withColumnRenamed("_c0", index_col)

@@ -1,11 +1,14 @@
 """Round trips of the readers and writers, and the generic cleaning operators."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from metricforge.operators.cleaning import canonicalize, cast_columns, drop_sparse_columns, fill_constant
 from metricforge.operators.timeseries import lags, trailing_mean
+from metricforge.plans.calls import call_log_import
 from metricforge.plans.devices import flatten_reports
-from metricforge.sources.tables import load, read_report_json, read_series
+from metricforge.sources.sinks import write_delimited
+from metricforge.sources.tables import load, read_delimited, read_report_json, read_series
 
 
 def test_report_json_round_trip(spark, sf001, tmp_folder):
@@ -17,6 +20,30 @@ def test_report_json_round_trip(spark, sf001, tmp_folder):
     assert a == b and len(a) > 0
 
 
+#: Made up for the test: all that a text cell may hold.
+CELLS = [None, "", '"', '""', 'a"b', "\\", 'a\\"b', "a\nb", "a\r\nb", "\r", "\n", " a ", "\t", ";", ",", "a,b;c\td", '"a', 'a"', "\u65e5\u672c", "NaN", "null",
+         "\\N", "\u2028", "\x00", "#x", "\ufeffx", "'", '"\n', "1686393501.0190", "x" * 5000]
+
+
+@pytest.mark.parametrize("sep", [",", ";", "\t"])
+def test_delimited_text_comes_back_exactly(spark, tmp_folder, sep):
+    rows = [(i, t, i / 3 if i % 2 else None, t) for i, t in enumerate(CELLS)]
+    df = spark.createDataFrame(rows, "id long, a string, d double, b string").repartition(3)
+    write_delimited(df.withColumnRenamed("id", ""), tmp_folder + "/x", sep)
+    assert sorted(map(tuple, read_delimited(spark, tmp_folder + "/x", sep, df.schema).collect())) == rows
+    as_text = read_delimited(spark, tmp_folder + "/x", sep, index_col="id")
+    assert as_text.columns == ["id", "a", "d", "b"] and {r.id: r.a for r in as_text.collect()} == {str(i): t for i, t in enumerate(CELLS)}
+
+
+def test_call_logs_by_separator(spark, sf001, tmp_folder):
+    log = load(spark, sf001, "call_events").limit(400).cache()
+    write_delimited(log.where("row_id % 2 = 0").withColumnRenamed("row_id", ""), tmp_folder + "/a", ";")
+    write_delimited(log.where("row_id % 2 = 1"), tmp_folder + "/b", "\t")
+    found = call_log_import(spark, {"semicolon": tmp_folder + "/a", "tab": tmp_folder + "/b"})
+    assert found.count() == 400 and found.drop("separator").exceptAll(log).isEmpty()
+    assert found.where("(separator = 'tab') != (row_id % 2 = 1)").isEmpty()
+
+
 def test_series_csv_round_trip(spark, tmp_folder):
     with open(tmp_folder + "/orders.csv", "w") as fh:
         fh.write("datetime,num_orders\n2018-03-01 00:00:00,9\n2018-03-01 00:10:00,14\n2018-03-01 00:20:00,\n")
