@@ -50,9 +50,11 @@ def welch_columns(prefix_a: str = "_a", prefix_b: str = "_b"):
                  F.col("n" + prefix_b), F.col("mean" + prefix_b), F.col("var" + prefix_b))
 
 
-def mann_whitney(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+def mann_whitney(values: DataFrame, keys: list[str], value: str, comparisons: DataFrame | None = None) -> DataFrame:
     """Two-sided Mann-Whitney U test per ``keys``.
 
+    ``comparisons`` lists the keys that must have a row, even if they have no values.
+
     ``values`` has ``keys``, ``side`` ('a' or 'b') and ``value`` (NULLs
     skipped).  Mid-ranks come from counts per distinct value: one aggregate,
     then a distributed running total over (comparison, value) order, so that
@@ -84,5 +86,9 @@ def mann_whitney(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     u = F.col("_ra") - na * (na + 1) / 2.0
     var = na * nb / 12.0 * ((n + 1) - F.col("_ties") / (n * (n - 1)))
     z = F.when((na > 0) & (nb > 0) & (var > 0), (F.abs(u - na * nb / 2.0) - 0.5) / F.sqrt(var))
-    return s.select(*keys, "n_a", "n_b", F.when((na > 0) & (nb > 0), u).alias("statistic"),
+    tests = s.select(*keys, "n_a", "n_b", F.when((na > 0) & (nb > 0), u).alias("statistic"),
                     F.when(z.isNotNull(), F.least(F.lit(1.0), erfc(z / math.sqrt(2.0)))).alias("p_value"))
+    if comparisons is None:
+        return tests
+    filled = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_a", "n_b")]
+    return comparisons.join(tests, keys, "left").select(*keys, *filled, "statistic", "p_value")

@@ -66,7 +66,7 @@ def experiment_report(spark: SparkSession, folder: str, control: int = 1, treatm
     likes (likes - R * views with the control's ratio R)."""
     users = _side(_users(spark, folder, period), control, treatment).cache()
     welch_ctr = _welch_row("welch_ctr", users, "ctr")
-    mw = mann_whitney(users.withColumn("_k", F.lit(1)), ["_k"], "ctr")
+    mw = mann_whitney(users.withColumn("_k", F.lit(1)), ["_k"], "ctr", spark.range(1).select(F.lit(1).alias("_k")))
     means = users.groupBy().agg(F.avg(F.when(F.col("side") == "a", F.col("ctr"))).alias("mean_control"),
                                 F.avg(F.when(F.col("side") == "b", F.col("ctr"))).alias("mean_treatment"))
     mw_row = mw.join(means.withColumn("_k", F.lit(1)), "_k").select(
@@ -99,7 +99,7 @@ def group_pair_tests(spark: SparkSession, folder: str) -> DataFrame:
         .select("week_start", F.col("exp_group").alias("group_a"), "group_b", F.lit("a").alias("side"), "ctr")
     b = users.join(pair_keys.withColumnRenamed("group_b", "exp_group"), ["week_start", "exp_group"]) \
         .select("week_start", "group_a", F.col("exp_group").alias("group_b"), F.lit("b").alias("side"), "ctr")
-    mw = mann_whitney(a.unionByName(b), ["week_start", "group_a", "group_b"], "ctr")
+    mw = mann_whitney(a.unionByName(b), ["week_start", "group_a", "group_b"], "ctr", pair_keys)
     mw_rows = mw.select("week_start", "group_a", "group_b", F.lit("mann_whitney").alias("test"),
                         "n_a", "n_b", "statistic", "p_value")
     return welch_rows.unionByName(mw_rows)

@@ -144,6 +144,14 @@ def _digest_outbox(spark, series: DataFrame, as_of: dt.date, job: str, columns:
     write_outbox(entries, path, job, as_of.isoformat())
 
 
+def _report_days(rows: DataFrame, as_of: dt.date | None) -> tuple[dt.date, int]:
+    """The day that a report is made and how many days it covers: none if no day is given and no row has one."""
+    latest = None if as_of else latest_date(rows, "time")
+    if as_of is None and latest is None:
+        return dt.date(1970, 1, 1), 0
+    return as_of or latest + dt.timedelta(days=1), 7
+
+
 def feed_weekly_report(spark: SparkSession, folder: str, as_of: dt.date | None = None,
                        outbox: str | None = None) -> DataFrame:
     """Seven-day feed digest: DAU, likes, views and CTR (percent) for the
@@ -151,13 +159,13 @@ def feed_weekly_report(spark: SparkSession, folder: str, as_of: dt.date | None =
     date of the feed).  Dates without rows give zeros and NULL CTR.  The
     digest of the last day and the series are written to the outbox."""
     feed = _feed(spark, folder)
-    as_of = as_of or latest_date(feed, "time") + dt.timedelta(days=1)
+    as_of, days = _report_days(feed, as_of)
     rows = distinct_events(last_days(feed.select("user_id", "post_id", "action", "time", "gender", "age", "os",
                                                  "exp_group"), "time", as_of, 7))
     daily = (rows.groupBy(utc_date("time").alias("date"))
              .agg(F.count_distinct("user_id").alias("dau"),
                   count_action("like").alias("likes"), count_action("view").alias("views")))
-    grid = date_range(spark, as_of - dt.timedelta(days=7), 7)
+    grid = date_range(spark, as_of - dt.timedelta(days=7), days)
     out = (fill_grid(grid, daily, ["date"], ["dau", "likes", "views"])
            .withColumn("ctr", ratio_ctr("likes", "views"))
            .select("date", "dau", "likes", "views", "ctr")).cache()
@@ -192,7 +200,7 @@ def messenger_weekly_report(spark: SparkSession, folder: str, as_of: dt.date | N
     (feed row or sent message) within the ``lookback`` days before
     ``as_of``; users absent for that long count as new again."""
     feed, msgs = _feed(spark, folder), _messages(spark, folder)
-    as_of = as_of or latest_date(msgs, "time") + dt.timedelta(days=1)
+    as_of, days = _report_days(msgs, as_of)
     week = distinct_events(last_days(msgs, "time", as_of, 7))
     daily = (week.groupBy(utc_date("time").alias("date"))
              .agg(F.count_distinct("user_id").alias("senders"), F.count("*").alias("messages")))
@@ -200,7 +208,7 @@ def messenger_weekly_report(spark: SparkSession, folder: str, as_of: dt.date | N
                                 last_days(msgs, "time", as_of, lookback))
     new = (firsts.where(F.col("first_date") >= F.lit(as_of - dt.timedelta(days=7)))
            .groupBy(F.col("first_date").alias("date")).agg(F.count("*").alias("new_users")))
-    grid = date_range(spark, as_of - dt.timedelta(days=7), 7)
+    grid = date_range(spark, as_of - dt.timedelta(days=7), days)
     out = (fill_grid(fill_grid(grid, daily, ["date"], ["senders", "messages"]), new, ["date"], ["new_users"])
            .withColumn("per_sender", F.when(F.col("senders") != 0, F.col("messages") / F.col("senders")))
            .select("date", "senders", "messages", "per_sender", "new_users")).cache()
@@ -350,13 +358,16 @@ def metric_alerts(spark: SparkSession, folder: str, as_of: dt.datetime | None =
     holding ``as_of`` (default: the end of the last bucket with data); empty
     buckets count as zeros.  Flagged metrics (every metric with
     ``emit="all"``) are written to the outbox with their series; a rerun for
-    the same ``as_of`` replaces that run's entries.
+    the same ``as_of`` replaces that run's entries.  Without ``as_of`` and without any row there are no alerts.
     """
     feed, msgs = _feed(spark, folder), _messages(spark, folder)
+    empty = False
     if as_of is None:
         # copies never move a maximum: the latest bucket comes from the time columns alone
         times = feed.select("time").unionByName(msgs.select("time"))
-        as_of = utc_span(times, floor_time("time", BUCKET_SECONDS))[1] + dt.timedelta(seconds=BUCKET_SECONDS)
+        span = utc_span(times, floor_time("time", BUCKET_SECONDS))
+        empty = span is None
+        as_of = dt.datetime(1970, 1, 1) if empty else span[1] + dt.timedelta(seconds=BUCKET_SECONDS)
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     as_of = as_of.astimezone(dt.timezone.utc)
@@ -368,7 +379,7 @@ def metric_alerts(spark: SparkSession, folder: str, as_of: dt.datetime | None =
     bands = iqr_bands(metrics_long(buckets), ["metric"], a=a, n=n)
     bands = bands.withColumn("change", relative_change("value", ["metric"])).cache()
     last_ts = end - dt.timedelta(seconds=BUCKET_SECONDS)
-    latest = bands.where(F.col("ts") == F.lit(last_ts))
+    latest = bands.where((F.col("ts") == F.lit(last_ts)) & F.lit(not empty))
     message = F.format_string(
         "Metric %s, %s to %s: value %s, change %s",
         F.col("metric"), F.lit(start.date().isoformat()), F.lit(last_ts.date().isoformat()),

@@ -43,10 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running metricforge jobs")
-    root = tempfile.mkdtemp(prefix="metricforge-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="metricforge-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:

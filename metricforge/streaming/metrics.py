@@ -8,10 +8,13 @@ emitted once, after the watermark passes its end.  Checkpoints live in the
 shared checkpoint folder, so a stopped job resumes without loss or double
 counting.
 
+Exact distinct users take two stateful steps: one row for each user and bucket,
+then sums by bucket.  No state row grows with the number of users.
+
 When the input ends, the newest buckets are still open (the watermark has
 not passed them).  The final result of a run is the emitted buckets plus
-those open buckets computed from the same source rows in batch, so every
-bucket appears exactly once.
+those open buckets, computed in batch from the rows since the last emitted
+one, so every bucket appears exactly once and no run reads the history again.
 """
 
 from __future__ import annotations
@@ -37,6 +40,11 @@ BUCKET = "15 minutes"
 BUCKET_SECONDS = 900
 # How Spark reports a table folder that no batch has written rows to.
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+# Layout version of the bucket streams' state: a new layout never resumes older state.
+BUCKET_STATE_VERSION = 2
+# The part of the alerts' outbox for buckets that no batch has closed yet.
+OPEN = -1
+PRODUCTS = ["feed_actions", "message_actions"]
 ALERT_COLUMNS = ["metric", "ts", "value", "top", "bottom", "message"]
 
 
@@ -77,42 +85,60 @@ def _dedup(stream: DataFrame, ts: str = "time") -> DataFrame:
     return stream.withWatermark(ts, LATENESS).dropDuplicates()
 
 
-def _closed_and_open(emitted: DataFrame, batch_all: DataFrame) -> DataFrame:
-    """Emitted buckets plus the batch values of buckets never emitted."""
-    return emitted.unionByName(batch_all.join(emitted.select("ts"), "ts", "left_anti"))
+def _open_buckets(emitted: DataFrame, aggregate, *tables: DataFrame) -> DataFrame:
+    """Buckets after the last emitted one, from the rows since then.  Buckets are emitted in order of time."""
+    span = utc_span(emitted)
+    if span is not None:
+        since = span[1] + dt.timedelta(seconds=BUCKET_SECONDS)
+        tables = [t.where(F.col("time") >= F.lit(since)) for t in tables]
+    return aggregate(*map(distinct_events, tables))
 
 
 # --------------------------------------------------------------------------- feed buckets
 
-def _feed_bucket_agg(rows: DataFrame, approx: bool = False) -> DataFrame:
-    users = (F.approx_count_distinct("user_id", 0.01) if approx else F.size(F.collect_set("user_id")))
-    return rows.groupBy(F.window("time", BUCKET).alias("w")).agg(
-        users.cast("long").alias("feed_users"),
+def _tagged(feed: DataFrame, msgs: DataFrame | None = None) -> DataFrame:
+    rows = feed.select("time", "user_id", "action", F.lit(True).alias("is_feed"))
+    if msgs is None:
+        return rows
+    return rows.unionByName(msgs.select("time", "user_id", F.lit(None).cast("string").alias("action"), F.lit(False).alias("is_feed")))
+
+
+def _bucket_agg(feed: DataFrame, msgs: DataFrame | None = None) -> DataFrame:
+    """Users and events by bucket, for streams and for batches."""
+    users = _tagged(feed, msgs).groupBy(F.window("time", BUCKET).alias("w"), "is_feed", "user_id").agg(
+        F.count_if(F.col("action") == "like").alias("likes"), F.count_if(F.col("action") == "view").alias("views"),
+        F.count_if(~F.col("is_feed")).alias("messages"))
+    return users.groupBy(F.window(F.window_time("w"), BUCKET).alias("b")).agg(
+        F.count_if("is_feed").alias("feed_users"), F.sum("likes").alias("likes"), F.sum("views").alias("views"),
+        F.count_if(~F.col("is_feed")).alias("messenger_users"), F.sum("messages").alias("messages")).select(
+        F.col("b.start").alias("ts"), "feed_users", "likes", "views", "messenger_users", "messages")
+
+
+def _approx_feed_agg(feed: DataFrame) -> DataFrame:
+    return feed.groupBy(F.window("time", BUCKET).alias("w")).agg(
+        F.approx_count_distinct("user_id", 0.01).alias("feed_users"),
         F.count_if(F.col("action") == "like").alias("likes"),
-        F.count_if(F.col("action") == "view").alias("views")).select(
-        F.col("w.start").alias("ts"), "feed_users", "likes", "views")
+        F.count_if(F.col("action") == "view").alias("views")).select(F.col("w.start").alias("ts"), "feed_users", "likes", "views")
 
 
 def _with_ctr(df):
     return df.withColumn("ctr", F.when(F.col("views") != 0, 100.0 * F.col("likes") / F.col("views")))
 
 
-def _feed_stream_job(spark, folder, name, approx, checkpoint, sink, max_files):
-    ck = checkpoint or job_folder(spark, f"streams/{name}-{_tag(folder)}/checkpoint")
-    out = sink or job_folder(spark, f"streams/{name}-{_tag(folder)}/output")
-    rows = _dedup(stream_table(spark, folder, "feed_actions", max_files))
-    agg = _feed_bucket_agg(rows, approx)
+def _bucket_stream(spark, folder, name, tables, aggregate, checkpoint, sink, max_files) -> DataFrame:
+    ck = checkpoint or job_folder(spark, f"streams/{name}-v{BUCKET_STATE_VERSION}-{_tag(folder)}/checkpoint")
+    out = sink or job_folder(spark, f"streams/{name}-v{BUCKET_STATE_VERSION}-{_tag(folder)}/output")
+    agg = aggregate(*[_dedup(stream_table(spark, folder, t, max_files)) for t in tables])
     run_available(agg.writeStream.outputMode("append").format("parquet").option("path", out), ck)
-    feed = load(spark, folder, "feed_actions")
-    whole = _feed_bucket_agg(distinct_events(feed), approx)
-    return _closed_and_open(_read_or_empty(spark, out, whole.schema), whole)
+    emitted = _read_or_empty(spark, out, agg.schema)
+    return emitted.unionByName(_open_buckets(emitted, aggregate, *[load(spark, folder, t) for t in tables]))
 
 
 def stream_bucket_metrics(spark: SparkSession, folder: str, checkpoint: str | None = None,
                           sink: str | None = None, max_files: int | None = None) -> DataFrame:
     """Streaming 15-minute feed users, likes, views and CTR; each bucket is
     emitted once it closes."""
-    out = _feed_stream_job(spark, folder, "stream_bucket_metrics", False, checkpoint, sink, max_files)
+    out = _bucket_stream(spark, folder, "stream_bucket_metrics", ["feed_actions"], _bucket_agg, checkpoint, sink, max_files)
     return _with_ctr(out).select("ts", "feed_users", "likes", "views", "ctr")
 
 
@@ -120,54 +146,22 @@ def stream_approx_bucket_users(spark: SparkSession, folder: str, checkpoint: str
                                sink: str | None = None, max_files: int | None = None) -> DataFrame:
     """Streaming approximate distinct feed users per bucket (HyperLogLog++
     state of fixed size per bucket) with exact likes and views."""
-    out = _feed_stream_job(spark, folder, "stream_approx_bucket_users", True, checkpoint, sink, max_files)
+    out = _bucket_stream(spark, folder, "stream_approx_bucket_users", ["feed_actions"], _approx_feed_agg, checkpoint, sink, max_files)
     return out.select("ts", "feed_users", "likes", "views")
 
 
 # --------------------------------------------------------------------------- combined buckets
 
-def _combined_rows(feed: DataFrame, msgs: DataFrame) -> DataFrame:
-    f = feed.select("time", "user_id", "action", F.lit(True).alias("is_feed"))
-    m = msgs.select("time", "user_id", F.lit(None).cast("string").alias("action"), F.lit(False).alias("is_feed"))
-    return f.unionByName(m)
-
-
-def _combined_agg(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.window("time", BUCKET).alias("w")).agg(
-        F.size(F.collect_set(F.when(F.col("is_feed"), F.col("user_id")))).cast("long").alias("feed_users"),
-        F.count_if(F.col("action") == "like").alias("likes"),
-        F.count_if(F.col("action") == "view").alias("views"),
-        F.size(F.collect_set(F.when(~F.col("is_feed"), F.col("user_id")))).cast("long").alias("messenger_users"),
-        F.count_if(~F.col("is_feed")).alias("messages")).select(
-        F.col("w.start").alias("ts"), "feed_users", "likes", "views", "messenger_users", "messages")
-
-
 def _combined_columns(df: DataFrame) -> DataFrame:
     return _with_ctr(df).select("ts", utc_date("ts").alias("date"), hour_minute("ts").alias("hm"), "feed_users",
                                 "likes", "views", "ctr", "messenger_users", "messages")
 
 
-def _combined_stream(spark, folder, max_files):
-    feed = _dedup(stream_table(spark, folder, "feed_actions", max_files))
-    msgs = _dedup(stream_table(spark, folder, "message_actions", max_files))
-    return _combined_agg(_combined_rows(feed, msgs))
-
-
-def _combined_batch(spark, folder):
-    return _combined_agg(_combined_rows(distinct_events(load(spark, folder, "feed_actions")),
-                                        distinct_events(load(spark, folder, "message_actions"))))
-
-
 def stream_combined_metrics(spark: SparkSession, folder: str, checkpoint: str | None = None,
                             sink: str | None = None, max_files: int | None = None) -> DataFrame:
     """Streaming feed and messenger metrics side by side per 15-minute bucket
-    (one aggregate over the tagged union; no stream-stream join)."""
-    ck = checkpoint or job_folder(spark, f"streams/stream_combined_metrics-{_tag(folder)}/checkpoint")
-    out = sink or job_folder(spark, f"streams/stream_combined_metrics-{_tag(folder)}/output")
-    agg = _combined_stream(spark, folder, max_files)
-    run_available(agg.writeStream.outputMode("append").format("parquet").option("path", out), ck)
-    whole = _combined_batch(spark, folder)
-    return _combined_columns(_closed_and_open(_read_or_empty(spark, out, whole.schema), whole))
+    (aggregates over the tagged union; no stream-stream join)."""
+    return _combined_columns(_bucket_stream(spark, folder, "stream_combined_metrics", PRODUCTS, _bucket_agg, checkpoint, sink, max_files))
 
 
 # --------------------------------------------------------------------------- alerts
@@ -206,12 +200,15 @@ def stream_alerts(spark: SparkSession, folder: str, checkpoint: str | None = Non
     Each micro-batch of newly closed buckets is appended to a bucket table
     and checked against the trailing band computed with the earlier buckets
     of that table; its alerts are written to the outbox under the batch id,
-    so a replayed batch replaces rather than repeats its alerts.
+    so a replayed batch replaces rather than repeats its alerts.  Alerts of the buckets that
+    are still open when the input ends form one more part of the outbox, which each run
+    replaces.  The outbox and the result hold every alert once.
     """
-    root = base or job_folder(spark, f"streams/stream_alerts-{_tag(folder)}")
+    root = base or job_folder(spark, f"streams/stream_alerts-v{BUCKET_STATE_VERSION}-{_tag(folder)}")
     ck = checkpoint or f"{root}/checkpoint"
     bucket_path, outbox = f"{root}/buckets", f"{root}/outbox"
-    schema = _combined_batch(spark, folder).schema.add("epoch", "long")
+    agg = _bucket_agg(*[_dedup(stream_table(spark, folder, t, max_files)) for t in PRODUCTS])
+    schema = T.StructType(agg.schema.fields).add("epoch", "long")
     step = dt.timedelta(seconds=BUCKET_SECONDS)
 
     def on_batch(df: DataFrame, epoch: int) -> None:
@@ -229,18 +226,19 @@ def stream_alerts(spark: SparkSession, folder: str, checkpoint: str | None = Non
         (alerts.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(outbox))
 
-    agg = _combined_stream(spark, folder, max_files)
     run_available(agg.writeStream.outputMode("append").foreachBatch(on_batch), ck)
     emitted = _read_or_empty(spark, bucket_path, schema).drop("epoch")
-    sent = _read_or_empty(spark, outbox, _alert_schema()).drop("epoch")
-    whole = _combined_batch(spark, folder)
-    done, span = utc_span(emitted), utc_span(whole)
-    if span is None or done and done[1] >= span[1]:
-        return sent.select(*ALERT_COLUMNS)
-    lo = done[1] + step if done else span[0]
-    every = _closed_and_open(emitted, whole)
-    tail = alerts_for(every, span[0], lo, span[1], a, n)
-    return sent.select(*ALERT_COLUMNS).unionByName(tail)
+    still_open = _open_buckets(emitted, _bucket_agg, *[load(spark, folder, t) for t in PRODUCTS]).cache()
+    done, span = utc_span(emitted), utc_span(still_open)
+    if span is None:
+        newest = spark.createDataFrame([], _alert_schema()).drop("epoch")
+    else:
+        first, lo = (done[0], done[1] + step) if done else (span[0], span[0])
+        newest = alerts_for(emitted.unionByName(still_open), first, lo, span[1], a, n)
+    newest = newest.select(*ALERT_COLUMNS)
+    newest.write.mode("overwrite").parquet(f"{outbox}/epoch={OPEN}")
+    # not read back from the outbox: a later run may replace that part while this result is in use
+    return _read_or_empty(spark, outbox, _alert_schema()).where(F.col("epoch") != OPEN).drop("epoch").unionByName(newest)
 
 
 def _alert_schema():

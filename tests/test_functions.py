@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from metricforge.functions.columns import equal_width_bin, position_class
@@ -127,10 +128,17 @@ def test_trailing_band_flags_spike(spark):
     assert not centred[-1]["flagged"]
 
 
-def test_mann_whitney_distributed_ranks_match_window(spark):
+def test_mann_whitney_matches_ranks_in_memory(spark):
     rng = np.random.default_rng(11)
     rows = [(int(k), "a" if rng.random() < 0.5 else "b", float(rng.integers(0, 40))) for k in rng.integers(0, 3, 600)]
+    rows += [(5, "a", 1.0), (6, "b", None)]
     df = spark.createDataFrame(rows, "k long, side string, v double")
-    small = sorted(map(tuple, mann_whitney(df, ["k"], "v").collect()))
-    big = sorted(map(tuple, mann_whitney(df, ["k"], "v", window_limit=0).collect()))
-    assert small == big
+    found = {r.k: r for r in mann_whitney(df, ["k"], "v", df.select("k").distinct()).collect()}
+    for k, part in pd.DataFrame(rows, columns=["k", "side", "v"]).groupby("k"):
+        part = part.dropna()
+        ranks, a = part["v"].rank(), part["side"] == "a"
+        assert (found[k].n_a, found[k].n_b) == (a.sum(), (~a).sum())
+        if k < 3:
+            assert found[k].statistic == pytest.approx(ranks[a].sum() - a.sum() * (a.sum() + 1) / 2) and 0 < found[k].p_value <= 1
+        else:
+            assert found[k].statistic is None and found[k].p_value is None

@@ -5,6 +5,8 @@ import datetime as dt
 import random
 
 from metricforge.plans.calls import call_load
+from metricforge.plans.experiments import experiment_report
+from metricforge.plans.feed import feed_weekly_report, messenger_weekly_report, metric_alerts
 from metricforge.plans.growth import user_growth_weekly
 from metricforge.plans.posts import post_performance
 
@@ -63,5 +65,9 @@ def test_load_at_the_edges_of_half_hours(spark, tmp_folder):
 
 def test_empty_tables(spark, tmp_folder):
     write(spark, tmp_folder, "feed_actions", [], FEED)
-    write(spark, tmp_folder, "message_actions", [], "user_id long, time timestamp")
+    write(spark, tmp_folder, "message_actions", [], "user_id long, reciever_id long, time timestamp, gender int, age int, os string")
+    for report in (feed_weekly_report, messenger_weekly_report, metric_alerts):
+        assert report(spark, tmp_folder, outbox=tmp_folder + "/outbox").count() == 0
+    tests = experiment_report(spark, tmp_folder).collect()
+    assert sorted(r.test for r in tests) == ["mann_whitney_ctr", "welch_ctr", "welch_linearized"] and not any(r.p_value for r in tests)
     assert user_growth_weekly(spark, tmp_folder).count() == post_performance(spark, tmp_folder).count() == 0

@@ -80,6 +80,8 @@ def test_stream_alerts_equal_flagged_batch_rows(spark, split_input, tmp_path):
     assert rnd(_sorted(got.select(*cols), ["metric", "ts"])) == rnd(_sorted(batch, ["metric", "ts"]))
     again = streams.stream_alerts(spark, split_input, base=str(tmp_path / "alerts"), max_files=1)
     assert again.count() == got.count()
+    outbox = spark.read.parquet(str(tmp_path / "alerts" / "outbox"))
+    assert _sorted(outbox.select(*cols), ["metric", "ts"]) == _sorted(got.select(*cols), ["metric", "ts"])
 
 
 def test_alerts_cover_an_outage_between_two_batches(spark, tmp_path):
@@ -103,6 +105,7 @@ def test_alerts_cover_an_outage_between_two_batches(spark, tmp_path):
     assert batch.where(during).count() > 0
     assert _sorted(got, ["metric", "ts"]) == _sorted(batch, ["metric", "ts"])
     sent = spark.read.parquet(str(tmp_path / "alerts" / "outbox"))
+    assert sent.count() == batch.count()
     assert sent.where(during).count() == batch.where(during).count()
 
 
