@@ -22,8 +22,8 @@ from metricforge.llm.storage import stored
 WEIGHTS = (3, 1, 2)
 #: Budget as a share of all words, and how often a document may be taken.
 SHARE, REPEATS = 1.5, 2
-#: Rows in a part of the shuffled order, on average.
-PART_ROWS = 4096
+#: Ranges that finish times are summed up in at a time.
+RANGES = 4096
 
 
 def word_count(text: str) -> F.Column:
@@ -60,10 +60,10 @@ def finish_times(sizes: DataFrame, seed: int = 7) -> DataFrame:
 
     ``sizes`` has ``key`` (any value to shuffle by), source and size.  Rows with equal
     keys and sizes are interchangeable.  Documents without words are never
-    taken.
+    taken; a source that has no others gets the target 0.  An empty table gives an empty result.
     """
     targets = stored(source_targets(sizes), "targets")
-    parts = sizes.count() // PART_ROWS + 1
+    parts = int(sizes.count() ** 0.5) + 1  # neither the parts nor the rows in one grow with all rows
     queued = sizes.withColumn("_order", F.xxhash64("key", F.lit(seed)))
     queued = queued.withColumn("_part", F.shiftrightunsigned("_order", 32) % parts)
     before = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,29 +73,39 @@ def finish_times(sizes: DataFrame, seed: int = 7) -> DataFrame:
     timed = (queued.withColumn("_so_far", F.sum("size").over(inside))
              .join(offsets, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
              .join(targets.withColumnRenamed("source", "_t"), F.col("source").eqNullSafe(F.col("_t")))
-             .withColumn("finish", F.when(F.col("size") > 0, (F.col("_before") + F.col("_so_far")) / F.col("target")))
-             .withColumn("again", F.col("source_size") / F.col("target"))
+             .withColumn("finish", F.when(F.col("size") > 0, F.try_divide(F.col("_before") + F.col("_so_far"), "target")))
+             .withColumn("again", F.try_divide("source_size", "target"))
              .select(*sizes.columns, "source_size", "target", "finish", "again"))
     timed = stored(timed, "finish-times")
-    last = last_finish(timed, parts)
+    last = last_finish(timed)
     copies = [F.when(F.col("finish") + i * F.col("again") <= last, 1).otherwise(0) for i in range(REPEATS)]
     return timed.withColumn("copies", sum(copies, F.lit(0)))
 
 
-def last_finish(timed: DataFrame, parts: int) -> float:
-    """The latest finish time up to which all copies together stay within the total budget."""
+def last_finish(timed: DataFrame) -> float:
+    """The latest finish time up to which all copies together stay within the total budget.
+
+    Sizes are summed up in ranges of time.  The range in which the budget runs out is cut again, until
+    a single time is left.
+    """
     copies = timed.where("finish is not null").select("size", F.explode(F.array(
-        *[F.col("finish") + i * F.col("again") for i in range(REPEATS)])).alias("at")).withColumn("_part", F.floor(F.col("at") * parts))
+        *[F.col("finish") + i * F.col("again") for i in range(REPEATS)])).alias("at"))
     budget = SHARE * (timed.agg(F.sum("size")).first()[0] or 0)
-    so_far = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
-    totals = copies.groupBy("_part").agg(F.sum("size").alias("n")).withColumn("total", F.sum("n").over(so_far))
-    first = totals.where(F.col("total") > budget).orderBy("_part").first()
-    if first is None:
-        return float("inf")
-    by_time = Window.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    fits = copies.where(F.col("_part") == first["_part"]).withColumn("total", F.sum("size").over(by_time) + (first["total"] - first["n"]))
-    latest = fits.where(F.col("total") <= budget).agg(F.max("at")).first()[0]
-    return first["_part"] / parts if latest is None else latest
+    low, high = copies.agg(F.min("at"), F.max("at")).first()
+    latest, spent = float("-inf"), 0
+    while low is not None:
+        place = F.floor((F.col("at") - low) / (high - low) * RANGES) if low < high else F.lit(0)
+        ranges = copies.where(F.col("at").between(low, high)).groupBy(place.alias("place")).agg(
+            F.sum("size").alias("n"), F.min("at").alias("low"), F.max("at").alias("high")).orderBy("place").collect()
+        spends = next((r for r in ranges if (spent := spent + r["n"]) > budget), None)
+        if spends is None:
+            return float("inf")
+        spent -= spends["n"]
+        latest = max([latest] + [r["high"] for r in ranges if r["place"] < spends["place"]])
+        if spends["low"] == spends["high"]:
+            return latest
+        low, high = spends["low"], spends["high"]
+    return latest
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +116,12 @@ def mix_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
-    """The documents that the mix takes, as often as it takes them, in order of virtual finish time; columns unchanged."""
-    rows = stored(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("key"),
+    """The documents that the mix takes, as often as it takes them, in order of virtual finish time; columns unchanged.
+
+    The order depends on the documents alone, so reruns agree.
+    """
+    rows = stored(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row"), F.xxhash64(F.struct("*")).alias("key"),
                               F.col(source).alias("source"), word_count(text).alias("size")), "rows")
-    taken = finish_times(rows.select("key", "source", "size")).where("copies > 0").select("key", "finish", "again", "copies")
-    repeated = rows.select("_doc", "key").join(taken, "key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    taken = finish_times(rows.select("_row", "key", "source", "size")).where("copies > 0").select("_row", "key", "finish", "again", "copies")
+    repeated = rows.select("_doc", "_row").join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.orderBy(F.col("finish") + (F.col("_copy") - 1) * F.col("again"), "key").select("_doc.*")
