@@ -55,10 +55,14 @@ class Attention:
     """The model with the tables that scoring needs."""
 
     def __init__(self, p: Parameters):
-        self.match = np.exp(p["query"] @ p["key"].T).astype(np.float32).ravel()
-        self.near = np.where(_LAGS >= 0, np.exp(p["lag"])[np.maximum(_LAGS, 0)], 0).astype(np.float32)
+        self.look(p)
         self.last, self.earlier = (p[k].astype(np.float32).ravel() for k in ("last", "earlier"))
 
+    def look(self, head: Parameters) -> None:
+        """Take over the attention weights of ``head``."""
+        self.match = np.exp(head["query"] @ head["key"].T).astype(np.float32).ravel()
+        self.near = np.where(_LAGS >= 0, np.exp(head["lag"])[np.maximum(_LAGS, 0)], 0).astype(np.float32)
+
     def attend(self, classes: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Attention weights of the scored positions: earlier positions of the same text, and the position itself."""
         weights = self.match.take(classes[:, OVERLAP:, None] * CLASSES + classes[:, None, :], mode="clip")
@@ -92,33 +96,27 @@ def batches(given: np.ndarray, wanted: np.ndarray, texts: np.ndarray, size: int)
 
 
 def train(p: Parameters, given: np.ndarray, wanted: np.ndarray, texts: np.ndarray, rate: float = 0.05) -> tuple[Parameters, np.ndarray]:
-    """One pass over all windows: a better head by Adagrad, and which class gets credit for which next one.
-
-    At rate 0 the head stays, and only credit is given.
-    """
+    """One pass over all windows: a better head by Adagrad, and which class gets credit for which next one."""
     head = {k: p[k].copy() for k in ("query", "key", "lag")}
     seen = {k: np.full(v.shape, 1e-3) for k, v in head.items()}
-    credit = np.zeros((2, CLASSES * CLASSES))
-    for classes, next_ones, owner in batches(given, wanted, texts, 128):
-        model = Attention(p | head)
-        weights, vote = model.attend(classes, owner), model.vote(classes, next_ones)
-        valid = owner[:, OVERLAP:, None] >= 0
-        share = weights * vote
+    credit, model, lags = np.zeros((2, CLASSES * CLASSES)), Attention(p), np.maximum(_LAGS, 0).ravel()
+    for classes, next_ones, owner in batches(given, wanted, texts, 256):
+        weights = model.attend(classes, owner)
+        share = weights * model.vote(classes, next_ones)
         share /= share.sum(2, keepdims=True)
-        to_match = np.where(valid, weights - share, 0) / max(1, valid.sum()) if rate else None
-        share = np.where(valid, share, 0)
-        pairs = classes[:, None, :] * CLASSES + next_ones[:, :, None]
+        valid = owner[:, OVERLAP:, None] >= 0
+        weights *= valid
+        share *= valid
+        to_match = (weights - share) / np.float32(max(1, valid.sum()))
         own = share[:, _SELF, _SELF + OVERLAP]
-        credit[0] += np.bincount(pairs[:, _SELF, _SELF + OVERLAP].ravel(), own.ravel(), CLASSES ** 2)
+        credit[0] += np.bincount((classes[:, OVERLAP:] * CLASSES + next_ones).ravel(), own.ravel(), CLASSES ** 2)
         share[:, _SELF, _SELF + OVERLAP] = 0
-        credit[1] += np.bincount(pairs.ravel(), share.ravel(), CLASSES ** 2)
-        if not rate:
-            continue
+        credit[1] += np.bincount((classes[:, None, :] * CLASSES + next_ones[:, :, None]).ravel(), share.ravel(), CLASSES ** 2)
         both = np.bincount((classes[:, OVERLAP:, None] * CLASSES + classes[:, None, :]).ravel(), to_match.ravel(), CLASSES ** 2)
         both = both.reshape(CLASSES, CLASSES)
-        grads = {"query": both @ head["key"], "key": both.T @ head["query"],
-                 "lag": np.bincount(np.maximum(_LAGS, 0).ravel(), to_match.sum(0).ravel(), WINDOW)}
+        grads = {"query": both @ head["key"], "key": both.T @ head["query"], "lag": np.bincount(lags, to_match.sum(0).ravel(), WINDOW)}
         for k, g in grads.items():
             seen[k] += g * g
             head[k] -= rate * g / np.sqrt(seen[k])
+        model.look(head)
     return head, credit.reshape(2, CLASSES, CLASSES)

@@ -1,10 +1,11 @@
 """Score texts with a self-attention model and a word-frequency base line.
 
-Word and subword counts come from all training documents.  The attention
+Every text is tokenized once, and its ids are stored.  Word and subword counts
+come from all training documents.  The attention
 weights are trained where the documents lie: in each round, every task
 improves them on its share of the training documents, and the results are
-averaged.  The rounds go through all training documents once.  A last pass over all of
-them counts which class comes next.
+averaged.  The rounds go through all training documents once; which class comes
+next is counted over all rounds.
 """
 
 from __future__ import annotations
@@ -40,29 +41,55 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes(cut).view(np.int64), cut.first
 
 
-def token_statistics(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+def with_ids(rows: DataFrame, path: str, end_id: int) -> DataFrame:
+    """``rows`` (with _text) as a stored table that also has _ids, the subword ids and the end of each text, two or four bytes each."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = worker_ids(path)
+        for batch in batches:
+            for part in text_slices(batch, "_text"):
+                ids, sizes = coder.of(part.column("_text"), end_id)
+                ids = ids.astype(id_type(coder.size))
+                offsets = np.concatenate([[0], np.cumsum(sizes)]) * ids.itemsize
+                packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([*part.columns, packed.cast(pa.binary())], names=[*part.schema.names, "_ids"])
+
+    return stored(rows.mapInArrow(tokenize, rows.select("*").schema.add("_ids", "binary")), "text-ids")
+
+
+def id_type(size: int) -> str:
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
+def read_ids(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a column of ``with_ids``, one text after the other, and their numbers."""
+    data, offsets = text_bytes(column)
+    ids = np.ascontiguousarray(data).view(id_type(size))
+    return ids.astype(np.int64), np.diff(offsets) // ids.itemsize
+
+
+def token_statistics(docs: DataFrame, size: int) -> DataFrame:
     """Stored table of kind, key, n: counts of words (by hash), of subword ids, and of the texts themselves."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts = np.zeros(size, np.int64), 0
         for batch in batches:
-            words, ids = [], np.zeros(worker_ids(path).size, np.int64)
-            for part in text_slices(batch, "_text", 1 << 20):
-                words.append(np.unique(word_hashes(part.column(0))[0], return_counts=True))
-                ids += np.bincount(worker_ids(path).of(part.column(0), end_id)[0], minlength=len(ids))
-            if not words:
-                continue
-            keys, at = np.unique(np.concatenate([w for w, _ in words]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([n for _, n in words]), len(keys)).astype(np.int64)
-            used = np.flatnonzero(ids)
-            kinds = np.repeat(np.array([_WORDS, _IDS, _TEXTS], np.int32), [len(keys), len(used), 1])
-            keys, counts = np.concatenate([keys, used, [0]]), np.concatenate([counts, ids[used], [batch.num_rows]])
-            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(keys), pa.array(counts)],
-                                             names=["kind", "key", "n"])
-
-    found = docs.select("_text").mapInArrow(tally, "kind int, key long, n long")
+            texts += batch.num_rows
+            for part in text_slices(batch, "_text"):
+                ids += np.bincount(read_ids(part.column("_ids"), size)[0], minlength=size)
+                yield _counts(_WORDS, *np.unique(word_hashes(part.column("_text"))[0], return_counts=True))
+        used = np.flatnonzero(ids)
+        yield _counts(_IDS, used, ids[used])
+        yield _counts(_TEXTS, np.zeros(1, np.int64), np.array([texts]))
+
+    found = docs.select("_text", "_ids").mapInArrow(tally, "kind int, key long, n long")
     return stored(found.groupBy("kind", "key").agg(F.sum("n").alias("n")), "token-counts")
 
 
+def _counts(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(n)], names=["kind", "key", "n"])
+
+
 def sequences(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The id before each id, the end id at the start of a text, and the text of each."""
     given = np.roll(ids, 1)
@@ -70,35 +97,36 @@ def sequences(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tuple[np.ndarr
     return given, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def fit(docs: DataFrame, counts: np.ndarray, path: str, end_id: int) -> Parameters:
-    """Model from training documents (_row, _text), starting from the counts of ids."""
-    classes, _ = id_classes(counts)
+def fit(docs: DataFrame, counts: np.ndarray, end_id: int) -> Parameters:
+    """Model from training documents (_row, _ids), starting from the counts of ids."""
+    classes, size = id_classes(counts)[0], len(counts)
     class_counts = np.bincount(classes, counts, CLASSES)
     model = new_parameters(class_counts)
-    head_size = sum(model[k].size for k in HEAD)
+    head_size, credited = sum(model[k].size for k in HEAD), np.zeros((2, CLASSES, CLASSES))
     part_of = F.pmod(F.xxhash64("_row"), F.lit(ROUNDS))  # by row, so that copies of one text spread over all parts
-    passes = [(docs.where(part_of == i), RATE) for i in range(ROUNDS)] + [(docs, 0.0)]
-    for share, rate in passes:
-        def improve(batches: Iterator[pa.RecordBatch], model=model, rate=rate) -> Iterator[pa.RecordBatch]:
+    for i in range(ROUNDS):
+        def improve(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
             own, credit, n = model, 0, 0
             for batch in batches:
-                for part in text_slices(batch, "_text", 1 << 20):
-                    ids, sizes = worker_ids(path).of(part.column(0), end_id)
+                for part in text_slices(batch, "_ids", 1 << 20):
+                    ids, sizes = read_ids(part.column(0), size)
                     given, texts = sequences(ids, sizes, end_id)
-                    head, found = train(own, classes[given], classes[ids], texts, rate)
+                    head, found = train(own, classes[given], classes[ids], texts, RATE)
                     own, credit, n = own | head, credit + found, n + len(ids)
             if n:
                 values = np.concatenate([n * own[k].ravel() for k in HEAD] + [credit.ravel(), [n]])
                 used = np.flatnonzero(values)
                 yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(values[used])], names=["i", "total"])
 
-        found = share.select("_text").mapInArrow(improve, "i int, total double").groupBy("i").agg(F.sum("total").alias("total")).toPandas()
+        share = docs.where(part_of == i).select("_ids")
+        found = share.mapInArrow(improve, "i int, total double").groupBy("i").agg(F.sum("total").alias("total")).toPandas()
         if len(found):  # one row for each number of the model
             total = np.zeros(head_size + 2 * CLASSES ** 2 + 1)
             total[found["i"]] = found["total"]
             ends = np.cumsum([model[k].size for k in HEAD])
             head = {k: (total[e - model[k].size:e] / total[-1]).reshape(model[k].shape) for k, e in zip(HEAD, ends)}
-            model = head | votes(total[head_size:-1].reshape(2, CLASSES, CLASSES), class_counts)
+            credited += total[head_size:-1].reshape(2, CLASSES, CLASSES)
+            model = head | votes(credited, class_counts)
     return model
 
 
@@ -108,14 +136,16 @@ def score_texts(docs: DataFrame, held_out: str, path: str, end_id: int, doc_id:
     ``held_out``: SQL condition for documents that nothing is learned from;
     where it is NULL the document is learned from.  Tokens are words in lower case and one end for
     each document.  base_score adds up the log10 of their smoothed frequencies; score is the log10
-    probability of the subword ids and the end under the attention model.  NULL texts are empty.
+    probability of the subword ids and the end under the attention model.  NULL texts are empty.  Repeated rows are scored
+    each, and count each.  Without training documents, all ids are equally likely.
     """
-    spark = docs.sparkSession
+    spark, size = docs.sparkSession, worker_ids(path).size
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"),
                        F.monotonically_increasing_id().alias("_row"), F.col(text).alias("_text"))
+    rows = with_ids(rows, path, end_id)
     known = rows.where("not held_out")
-    statistics = token_statistics(known, path, end_id)
-    counts = np.zeros(worker_ids(path).size, np.int64)
+    statistics = token_statistics(known, size)
+    counts = np.zeros(size, np.int64)
     found = statistics.where(F.col("kind") == _IDS).toPandas()  # at most one row for each id of the vocabulary
     counts[found["key"]] = found["n"]
     words = statistics.where(F.col("kind") == _WORDS)
@@ -123,7 +153,7 @@ def score_texts(docs: DataFrame, held_out: str, path: str, end_id: int, doc_id:
     ends = statistics.where(F.col("kind") == _TEXTS).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     n, smooth = total.n + ends, 0.5 * (total.distinct + (ends > 0) + 1)
     top = words.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((top["key"].to_numpy(), top["n"].to_numpy(), counts, fit(known, counts, path, end_id)))
+    shared = spark.sparkContext.broadcast((top["key"].to_numpy(), top["n"].to_numpy(), counts, fit(known, counts, end_id)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, times, counts, parameters = shared.value
@@ -138,7 +168,7 @@ def score_texts(docs: DataFrame, held_out: str, path: str, end_id: int, doc_id:
                 hit = keys[place] == distinct if len(keys) else np.zeros(len(distinct), bool)
                 value = np.where(hit, logs[place], 0.0) if len(keys) else np.zeros(len(distinct))
                 missed = np.flatnonzero(~hit[at])
-                ids, sizes = worker_ids(path).of(texts, end_id)
+                ids, sizes = read_ids(part.column("_ids"), size)
                 given, owner = sequences(ids, sizes, end_id)
                 chances = model.score(classes[given], classes[ids], owner) + inside[ids]
                 columns = [part.column("_row"), part.column("doc_id"), part.column("held_out"), np.diff(first) + 1,

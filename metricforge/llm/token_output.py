@@ -13,10 +13,10 @@ length).  ``part`` and ``pack`` number the packs in ascending document order.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 
 from metricforge.llm.storage import stored
 from metricforge.llm.text_arrays import text_bytes, text_slices
-from metricforge.llm.token_counts import REMEMBERED, pieces
+from metricforge.llm.token_counts import pieces
 from metricforge.session import checkpoint_root
 
 LONGEST = 16
 BLOCK = 1024
+#: Bytes of pieces that a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 16 << 20
 PACKS = "part int, pack int, doc_ids array<long>, n_tokens array<long>, blocks array<long>, bits binary"
-_PLAIN = re.compile(rb"[a-z]+")
+_PLAIN = "^[a-zà-öø-ÿ]+$"
 
 
 class Ids:
@@ -42,6 +44,7 @@ class Ids:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -49,6 +52,9 @@ class Ids:
         one = self._encode(["a", " a\n", "A"])
         #: the vocabulary drops white space and case, so pieces can be folded before the look-up
         self.folds = one[0] == one[1] == one[2]
+        #: what the model knows Latin letters outside ASCII as
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.symbols = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xE0, 0x100)}
         self.size = self.tokenizer.get_vocab_size()
         self._forget()
 
@@ -56,34 +62,35 @@ class Ids:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.at: dict[bytes, int] = {}
+        self.known = pa.array([], pa.large_string())
         self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, new: list[bytes]) -> None:
-        plain = [p for p in new if self.folds and _PLAIN.fullmatch(p)]
-        other = [p for p in new if not (self.folds and _PLAIN.fullmatch(p))]
-        tokenize = self.tokenizer.model.tokenize
-        found = [[t.id for t in tokenize(p.decode())] for p in plain]
+    def _learn(self, new: pa.Array) -> None:
+        """Encode pieces that are not known yet.  Words of Latin letters alone go to the model directly."""
+        plain = pc.match_substring_regex(new, _PLAIN) if self.folds else pa.array(np.zeros(len(new), bool))
+        other, tokenize = new.filter(pc.invert(plain)), self.tokenizer.model.tokenize
+        words = [w if w.isascii() else w.translate(self.symbols) for w in new.filter(plain).to_pylist()]
+        found = [[t.id for t in tokenize(w)] for w in words]
         for i in range(0, len(other), 10_000):
-            found += self._encode([p.decode() for p in other[i:i + 10_000]])
-        for p in plain + other:
-            self.at[p] = len(self.at)
-        self.flat = np.concatenate([self.flat, np.fromiter((t for ids in found for t in ids), np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+            found += self._encode(other[i:i + 10_000].to_pylist())
+        self.known = pa.concat_arrays([self.known, new.filter(plain), other])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(list(map(len, found)), dtype=np.int64)])
 
     def of(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, each followed by ``end_id``, and their numbers."""
         cut = pieces(*text_bytes(column))
         coded = cut.strings().dictionary_encode()
-        distinct = coded.dictionary
+        distinct = coded.dictionary.cast(pa.large_string())
         if self.folds:
-            distinct = distinct.cast(pa.large_string())
             distinct = pc.ascii_trim_whitespace(pc.if_else(pc.match_substring(distinct, "<"), distinct, pc.ascii_lower(distinct)))
-        wanted = distinct.cast(pa.large_binary()).to_pylist()
-        if len(self.at) > REMEMBERED:
+        if self.known.nbytes > REMEMBERED_BYTES:
             self._forget()
-        self._learn(list(dict.fromkeys(p for p in wanted if p not in self.at)))
-        index = np.fromiter((self.at[p] for p in wanted), np.int64, len(wanted))[coded.indices.to_numpy()]
+        at = pc.index_in(distinct, self.known)
+        if at.null_count:
+            self._learn(distinct.filter(at.is_null()).unique())
+            at = pc.index_in(distinct, self.known)
+        index = at.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()].astype(np.int64)
         lengths = self.ends[index + 1] - self.ends[index]
         out = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.flat.take(np.arange(out[-1]) + np.repeat(self.ends[index] - out[:-1], lengths), mode="clip")
@@ -106,7 +113,7 @@ def ordered_ids(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, n = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in text_slices(batch, "_text"):
+            for rows in text_slices(batch, "_text", 8 << 20):
                 found, sizes = worker_ids(path).of(rows.column("_text"), end_id)
                 narrow = worker_ids(path).size <= 1 << 16 and end_id < 1 << 16
                 values = [part, n, rows.column("_id").to_pylist(), sizes, found.astype("<u2" if narrow else "<u4").tobytes()]

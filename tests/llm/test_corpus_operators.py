@@ -66,6 +66,15 @@ def test_token_counts_equal_the_library(file):
     assert found.tolist() == [len(library.encode(t or "", add_special_tokens=False)) for t in texts]
 
 
+def test_ids_of_latin_words_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    r, letters = random.Random(6), [chr(c) for c in [*range(65, 91), *range(97, 123), *range(0xC0, 0x180)]] + ["e\u0301", "'", "7", "日"]
+    texts = ["".join(r.choice(letters if i % 2 else letters[26:52] + letters[84:116]) for _ in range(r.randint(1, 9))) for i in range(4000)]
+    ids, sizes = token_output.Ids(path).of(pa.array(texts), 1)
+    want = [x.ids + [1] for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == list(map(len, want)) and ids.tolist() == [i for x in want for i in x]
+
+
 def test_code_lengths_are_bounded_and_optimal():
     even = token_output.code_lengths(np.full(8, 5))
     assert even.tolist() == [3] * 8
@@ -223,10 +232,10 @@ def test_attention_learns_and_is_a_distribution():
 def test_next_classes_are_counted_over_all_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [f"{a} {b} " * 40 for a, b in zip("abcdefghijklm", "nopqrstuvwxyz")]
-    docs = spark.createDataFrame([*enumerate(texts)], "_row long, _text string")
+    docs = language_model.with_ids(spark.createDataFrame([*enumerate(texts)], "_row long, _text string"), path, 49407)
     ids, sizes = language_model.worker_ids(path).of(pa.array(texts), 49407)
     counts = np.bincount(ids, minlength=language_model.worker_ids(path).size)
-    model, classes = language_model.fit(docs, counts, path, 49407), attention.id_classes(counts)[0]
+    model, classes = language_model.fit(docs, counts, 49407), attention.id_classes(counts)[0]
     given, owner = language_model.sequences(ids, sizes, 49407)
     chances = attention.Attention(model).score(classes[given], classes[ids], owner)
     assert (np.bincount(owner, chances) / sizes > -2).all()  # -3.4 for a text that nothing was counted from
