@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CLASSES, ALONE, WIDTH = 256, 208, 16
+CLASSES, ALONE, WIDTH = 768, 672, 16
 #: Ids in a window, and how many of them only give context to the others.
 WINDOW, OVERLAP = 32, 8
 #: Weight of the overall class frequencies in each vote, in ids.
@@ -100,7 +100,7 @@ def train(p: Parameters, given: np.ndarray, wanted: np.ndarray, texts: np.ndarra
     head = {k: p[k].copy() for k in ("query", "key", "lag")}
     seen = {k: np.full(v.shape, 1e-3) for k, v in head.items()}
     credit, model, lags = np.zeros((2, CLASSES * CLASSES)), Attention(p), np.maximum(_LAGS, 0).ravel()
-    for classes, next_ones, owner in batches(given, wanted, texts, 256):
+    for classes, next_ones, owner in batches(given, wanted, texts, 1024):
         weights = model.attend(classes, owner)
         share = weights * model.vote(classes, next_ones)
         share /= share.sum(2, keepdims=True)

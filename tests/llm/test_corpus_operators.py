@@ -110,12 +110,11 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
 
 def test_every_fingerprint_within_the_radius_is_a_candidate():
     r = np.random.default_rng(0)
-    prints = r.integers(0, 1 << 63, 200, np.uint64)
-    for p in prints:
+    for p in r.integers(0, 1 << 63, 200, np.uint64):
         flipped = p
         for b in r.choice(64, decontamination.RADIUS, replace=False):
             flipped ^= np.uint64(1) << np.uint64(b)
-        a, b = (np.array([x]).view(np.uint16) for x in (p, flipped))
+        a, b = (np.array([x]).view(np.uint8) for x in (p, flipped))
         assert any((x ^ y) in decontamination._NEAR for x, y in zip(a, b))
 
 
