@@ -4,7 +4,10 @@ histograms and kernel densities, each as one wide aggregate."""
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,29 +28,39 @@ def kernel_density(tall: DataFrame, grid_by: list[str], by: list[str], value: st
 
     Grid: ``points`` evenly spaced values from the ``grid_by`` group's
     minimum to maximum.  Bandwidth h = s * n^(-1/5) with the sample
-    deviation s of the group; NULL density when n < 2 or s = 0.  Each value
-    is expanded over the grid inside its task and summed with map-side
-    combining, so the shuffle carries one partial sum per grid point.
+    deviation s of the group; NULL density when n < 2 or s = 0.  A task adds
+    its values to one vector of grid sums for each group, so there is no row for each value and grid point.
+    The groups' parameters, one row each, pass through the driver.
     """
-    v = F.col(value)
+    keys, v = [*grid_by, *by], F.col(value)
     vals = tall.where(v.isNotNull())
     rng = vals.groupBy(*grid_by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    st = vals.groupBy(*grid_by, *by).agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"))
+    st = vals.groupBy(*keys).agg(F.count(value).alias("_n"), F.stddev_samp(value).alias("_s"))
     params = st.join(rng, grid_by).withColumn(
         "_h", F.when((F.col("_n") >= 2) & (F.col("_s") > 0), F.col("_s") * F.pow(F.col("_n"), -0.2)))
+    params = params.select(*keys, "_n", *[F.col(c).cast("double").alias(c) for c in ("_lo", "_hi", "_h")])
+    rows = params.collect()
+    groups = tall.sparkSession.createDataFrame([(*r, i) for i, r in enumerate(rows)], params.select("*").schema.add("_group", "long"))
+    grids = [np.append(np.arange(points - 1) * ((r["_hi"] - r["_lo"]) / (points - 1)) + r["_lo"], r["_hi"]) for r in rows]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            group, values = (batch.column(i).to_numpy() for i in (0, 1))
+            for g in np.unique(group).tolist():
+                own = values[group == g]
+                for i in range(0, len(own), 4096):
+                    z = (grids[g][:, None] - own[i:i + 4096]) / rows[g]["_h"]
+                    sums[g] = sums.get(g, 0.0) + np.exp(-0.5 * z * z).sum(1)
+        for g, k in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(points, g)), pa.array(np.arange(points, dtype=np.int32)), pa.array(k)],
+                                             names=["_group", "point", "_k"])
+
+    placed = vals.join(F.broadcast(groups.where("_h is not null").select(*keys, "_group")), keys).select("_group", v.cast("double").alias("_v"))
+    sums = placed.mapInArrow(add, "_group long, point int, _k double").groupBy("_group", "point").agg(F.sum("_k").alias("_k"))
+    grid = groups.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     step = (F.col("_hi") - F.col("_lo")) / (points - 1)
-    grid = params.select(*grid_by, *by, "_n", "_h", "_lo", "_hi",
-                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    grid = grid.withColumn("x", F.when(F.col("point") == points - 1, F.col("_hi"))
-                           .otherwise(F.col("point") * step + F.col("_lo")))
-    joined = vals.join(F.broadcast(params.select(*grid_by, *by, "_h", "_lo", "_hi")), [*grid_by, *by]) \
-        .where(F.col("_h").isNotNull())
-    expanded = joined.select(*grid_by, *by, v.alias("_v"), "_h", "_lo", "_hi",
-                             F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.when(F.col("point") == points - 1, F.col("_hi")).otherwise(F.col("point") * step + F.col("_lo"))
-    z = (x - F.col("_v")) / F.col("_h")
-    sums = expanded.groupBy(*grid_by, *by, "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("_k"))
-    out = grid.join(sums, [*grid_by, *by, "point"], "left")
     dens = F.when(F.col("_h").isNotNull(),
                   F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi)))
-    return out.select(*grid_by, *by, "point", "x", dens.alias("density"))
+    return grid.join(sums, ["_group", "point"], "left").select(*keys, "point", x.alias("x"), dens.alias("density"))

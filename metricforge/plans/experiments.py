@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricforge.functions.columns import equal_width_bin
-from metricforge.functions.stats import chi_square_p, poisson1_from_uniform, unit_uniform
+from metricforge.functions.stats import chi_square_p, unit_uniform
 from metricforge.functions.timecols import utc_date, week_start
 from metricforge.operators.activity import between_dates
 from metricforge.operators.experiments import (
     group_moments, mann_whitney, pair_moments, user_ctr, welch_columns,
 )
 from metricforge.operators.indexing import dense_index
+from metricforge.operators.quantiles import with_quantiles
 from metricforge.sources.tables import load
 
 TEST_PERIOD = (dt.date(2023, 6, 12), dt.date(2023, 6, 18))
@@ -34,10 +38,10 @@ def experiment_group_summary(spark: SparkSession, folder: str, period: tuple | N
     """Per experiment group: users, likes, views, ratio CTR, and mean and
     median of the users' CTR (fractions)."""
     users = _users(spark, folder, period)
-    return users.groupBy("exp_group").agg(
+    groups = users.groupBy("exp_group").agg(
         F.count_distinct("user_id").alias("users"), F.sum("likes").alias("likes"), F.sum("views").alias("views"),
-        F.when(F.sum("views") != 0, F.sum("likes") / F.sum("views")).alias("ratio_ctr"),
-        F.avg("ctr").alias("mean_ctr"), F.median("ctr").alias("median_ctr"))
+        F.when(F.sum("views") != 0, F.sum("likes") / F.sum("views")).alias("ratio_ctr"), F.avg("ctr").alias("mean_ctr"))
+    return with_quantiles(groups, users, ["exp_group"], "ctr", {"median_ctr": 0.5})
 
 
 def _side(users: DataFrame, control: int, treatment: int) -> DataFrame:
@@ -134,24 +138,31 @@ def ctr_poisson_bootstrap(spark: SparkSession, folder: str, control: int = 1, tr
                           period: tuple = TEST_PERIOD, replicates: int = 2000, seed: int = 42) -> DataFrame:
     """Poisson bootstrap of the groups' ratio CTR and of their difference.
 
-    Each user gets an independent Poisson(1) weight per replicate, drawn from
-    a seeded hash of (seed, replicate, user).  Users x replicates rows are
-    generated inside tasks and aggregated partially per replicate, so the
-    shuffle carries at most replicates x 2 rows per task.
+    Each user has an independent Poisson(1) weight in each replicate.  Users of a group with equal likes and
+    views form a class, whose total weight is one Poisson draw around its number of users.  So the
+    work is classes x replicates, and a task returns one row for each replicate.
+    Draws depend on the seed and the class alone.
     """
-    users = _side(_users(spark, folder, period), control, treatment).select("side", "user_id", "likes", "views")
-    reps = users.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    w = poisson1_from_uniform(unit_uniform(F.lit(seed), F.col("rep"), F.col("user_id")))
-    sums = (reps.withColumn("w", w)
-            .groupBy("rep").agg(
-                *[F.sum(F.when(F.col("side") == s, F.col("w") * F.col(c))).alias(f"{c}_{s}")
-                  for s in ("a", "b") for c in ("likes", "views")]))
+    users = _side(_users(spark, folder, period), control, treatment)
+    classes = users.groupBy("side", "likes", "views").agg(F.count("*").alias("n")).cache()
+    columns = ["likes_a", "views_a", "likes_b", "views_b"]
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((replicates, 4), np.int64)
+        for batch in batches:
+            for side, likes, views, n in zip(*(batch.column(c).to_pylist() for c in ("side", "likes", "views", "n"))):
+                place = 0 if side == "a" else 2
+                weights = np.random.default_rng([seed, place, likes, views]).poisson(n, replicates)
+                sums[:, place:place + 2] += weights[:, None] * np.array([likes, views])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(replicates)), *map(pa.array, sums.T)], names=["rep", *columns])
+
+    sums = classes.mapInArrow(draw, "rep long, " + ", ".join(f"{c} long" for c in columns)).groupBy("rep").agg(*[F.sum(c).alias(c) for c in columns])
     boot = sums.select(
         F.try_divide("likes_a", "views_a").alias("control"),
         F.try_divide("likes_b", "views_b").alias("treatment")
     ).withColumn("difference", F.col("treatment") - F.col("control"))
-    full = users.groupBy().agg(
-        *[F.sum(F.when(F.col("side") == s, F.col(c))).alias(f"{c}_{s}") for s in ("a", "b") for c in ("likes", "views")])
+    full = classes.groupBy().agg(
+        *[F.sum(F.when(F.col("side") == s, F.col(c) * F.col("n"))).alias(f"{c}_{s}") for s in ("a", "b") for c in ("likes", "views")])
     full = full.select(F.try_divide("likes_a", "views_a").alias("control"),
                        F.try_divide("likes_b", "views_b").alias("treatment")) \
                .withColumn("difference", F.col("treatment") - F.col("control"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metricforge.functions.columns import equal_width_bin, pearson, position_class, safe_ratio
 from metricforge.operators.cleaning import canonical_locality, fill_group_mean, fill_median, keep_range
 from metricforge.functions.timecols import utc_date, weekday_monday0
+from metricforge.operators.quantiles import with_quantiles
 from metricforge.sources.tables import load
 
 CITY = "Marigrad"
@@ -84,8 +85,11 @@ def _ring(col="cityCenters_nearest"):
 
 
 def _ppm_stats():
-    return [F.count("*").alias("listings"), F.avg("price_per_meter").alias("mean_ppm"),
-            F.median("price_per_meter").alias("median_ppm")]
+    return [F.count("*").alias("listings"), F.avg("price_per_meter").alias("mean_ppm")]
+
+
+def _with_median(stats: DataFrame, tall: DataFrame, by: list[str]) -> DataFrame:
+    return with_quantiles(stats, tall, by, "price_per_meter", {"median_ppm": 0.5})
 
 
 def listing_prices(spark: SparkSession, folder: str, city: str = CITY, centre_km: int = CENTRE_KM,
@@ -109,7 +113,8 @@ def listing_prices(spark: SparkSession, folder: str, city: str = CITY, centre_km
         F.when(in_centre, s("centre", "floor_type", F.col("floor_type"))))
     tall = (df.select("price_per_meter", F.explode(members).alias("g"))
             .where(F.col("g").isNotNull() & F.col("g.group_value").isNotNull()).select("g.*", "price_per_meter"))
-    agg = tall.groupBy("scope", "group_kind", "group_value").agg(*_ppm_stats())
+    groups = ["scope", "group_kind", "group_value"]
+    agg = _with_median(tall.groupBy(*groups).agg(*_ppm_stats()), tall, groups)
     rank = F.row_number().over(Window.partitionBy("scope", "group_kind")
                                .orderBy(F.col("listings").desc(), "group_value"))
     return (agg.withColumn("_r", F.when(F.col("group_kind") == "locality", rank))
@@ -123,9 +128,8 @@ def price_by_publication_date(spark: SparkSession, folder: str) -> DataFrame:
     tall = df.select("price_per_meter", F.explode(F.array(
         F.struct(F.lit("year").alias("part"), F.col("year").alias("value")),
         F.struct(F.lit("month").alias("part"), F.col("month").alias("value")),
-        F.struct(F.lit("weekday").alias("part"), F.col("weekday").alias("value")))).alias("p"))
-    return tall.groupBy("p.part", "p.value").agg(*_ppm_stats()).select("part", "value", "listings", "mean_ppm",
-                                                                      "median_ppm")
+        F.struct(F.lit("weekday").alias("part"), F.col("weekday").alias("value")))).alias("p")).select("p.*", "price_per_meter")
+    return _with_median(tall.groupBy("part", "value").agg(*_ppm_stats()), tall, ["part", "value"])
 
 
 def listing_correlations(spark: SparkSession, folder: str, city: str = CITY, centre_km: int = CENTRE_KM) -> DataFrame:
@@ -203,18 +207,13 @@ def area_price_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_all(df: DataFrame, stage: str, cols: list[str]) -> DataFrame:
-    """Summary statistics of many columns in one aggregate; NaN counts as NULL."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        v = F.when(~F.isnan(v), v)
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        aggs.append(F.struct(F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-                             F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q[0].alias("q25"),
-                             q[1].alias("median"), q[2].alias("q75"), F.max(v).alias("max")).alias(f"s{i}"))
-    wide = df.agg(*aggs)
-    return wide.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(cols))])).alias("s")).select(
-        F.lit(stage).alias("stage"), "s.*")
+    """Summary statistics of many columns; NaN counts as NULL."""
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("s"))
+    cells = cells.select("s.column_name", F.when(~F.isnan("s.v"), F.col("s.v")).alias("v"))
+    stats = cells.groupBy("column_name").agg(F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+                                             F.min("v").alias("min"), F.max("v").alias("max"))
+    found = with_quantiles(stats, cells, ["column_name"], "v", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    return found.select(F.lit(stage).alias("stage"), "column_name", "count", "mean", "std", "min", "q25", "median", "q75", "max")
 
 
 def _numeric(df: DataFrame, skip: tuple = ("listing_id",)) -> list[str]:
