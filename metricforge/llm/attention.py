@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CLASSES, ALONE, WIDTH = 768, 672, 16
+CLASSES, ALONE, WIDTH = 640, 560, 16
 #: Ids in a window, and how many of them only give context to the others.
 WINDOW, OVERLAP = 32, 8
 #: Weight of the overall class frequencies in each vote, in ids.
@@ -48,7 +48,7 @@ def votes(counted: np.ndarray, class_counts: np.ndarray) -> Parameters:
     prior = (class_counts + 0.5) / (class_counts + 0.5).sum()
     tables = counted + PRIOR * prior
     last, earlier = tables / tables.sum(2, keepdims=True)
-    return {"last": last, "earlier": earlier}
+    return {"last": last.astype(np.float32), "earlier": earlier.astype(np.float32)}
 
 
 class Attention:
@@ -56,7 +56,7 @@ class Attention:
 
     def __init__(self, p: Parameters):
         self.look(p)
-        self.last, self.earlier = (p[k].astype(np.float32).ravel() for k in ("last", "earlier"))
+        self.last, self.earlier = (p[k].ravel() for k in ("last", "earlier"))
 
     def look(self, head: Parameters) -> None:
         """Take over the attention weights of ``head``."""

@@ -27,6 +27,7 @@ from metricforge.llm.token_output import worker_ids
 #: Rounds of training, each on another part of the training documents.
 ROUNDS, RATE = 3, 0.05
 HEAD = ("query", "key", "lag")
+NUMBERS = "chunk int, places binary, numbers binary"
 #: Words whose counts are broadcast; the counts of all others are joined.
 FREQUENT = 1 << 17
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -97,6 +98,32 @@ def sequences(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tuple[np.ndarr
     return given, np.repeat(np.arange(len(sizes)), sizes)
 
 
+def packed_numbers(values: np.ndarray) -> pa.RecordBatch:
+    """The numbers other than 0, in chunks of 65,536 places."""
+    used = np.flatnonzero(values)
+    chunks, begin = np.unique(used >> 16, return_index=True)
+    places, kept = np.split(used.astype(np.uint16), begin[1:]), np.split(values[used].astype(np.float32), begin[1:])
+    return pa.RecordBatch.from_arrays([pa.array(chunks.astype(np.int32)), pa.array([x.tobytes() for x in places[:len(chunks)]], pa.binary()),
+                                       pa.array([x.tobytes() for x in kept[:len(chunks)]], pa.binary())], names=["chunk", "places", "numbers"])
+
+
+def summed(packed: DataFrame, size: int) -> np.ndarray:
+    """Sums over all rows of ``packed_numbers``, added up chunk by chunk in tasks."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, places, numbers in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                totals.setdefault(chunk, np.zeros(1 << 16))[np.frombuffer(places, np.uint16)] += np.frombuffer(numbers, np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+                                         names=["chunk", "totals"])
+
+    out = np.zeros(-(-size // (1 << 16)) << 16)
+    for r in packed.repartition("chunk").mapInArrow(add, "chunk int, totals binary").toLocalIterator():
+        out[r.chunk << 16:r.chunk + 1 << 16] = np.frombuffer(r.totals)
+    return out[:size]
+
+
 def fit(docs: DataFrame, counts: np.ndarray, end_id: int) -> Parameters:
     """Model from training documents (_row, _ids), starting from the counts of ids."""
     classes, size = id_classes(counts)[0], len(counts)
@@ -114,15 +141,10 @@ def fit(docs: DataFrame, counts: np.ndarray, end_id: int) -> Parameters:
                     head, found = train(own, classes[given], classes[ids], texts, RATE)
                     own, credit, n = own | head, credit + found, n + len(ids)
             if n:
-                values = np.concatenate([n * own[k].ravel() for k in HEAD] + [credit.ravel(), [n]])
-                used = np.flatnonzero(values)
-                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(values[used])], names=["i", "total"])
-
-        share = docs.where(part_of == i).select("_ids")
-        found = share.mapInArrow(improve, "i int, total double").groupBy("i").agg(F.sum("total").alias("total")).toPandas()
-        if len(found):  # one row for each number of the model
-            total = np.zeros(head_size + 2 * CLASSES ** 2 + 1)
-            total[found["i"]] = found["total"]
+                yield packed_numbers(np.concatenate([n * own[k].ravel() for k in HEAD] + [credit.ravel(), [n]]))
+
+        total = summed(docs.where(part_of == i).select("_ids").mapInArrow(improve, NUMBERS), head_size + 2 * CLASSES ** 2 + 1)
+        if total[-1]:
             ends = np.cumsum([model[k].size for k in HEAD])
             head = {k: (total[e - model[k].size:e] / total[-1]).reshape(model[k].shape) for k, e in zip(HEAD, ends)}
             credited += total[head_size:-1].reshape(2, CLASSES, CLASSES)
