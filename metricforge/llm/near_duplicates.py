@@ -11,10 +11,10 @@ too far apart.  The last follows from the distances to the first pivot, since
 one minus the similarity is a metric.
 
 A larger bucket is split by a further band of samples, several times anew.  Parts hold documents that
-agree more, and in each, all are compared with one pivot of their own.  So the number of
-comparisons grows with the documents, not with their pairs, however many copies a group has.  A document whose only
-links are to a few others of a large bucket may miss them all; with ``exact``,
-large buckets are decided like small ones, at the price of up to all their pairs.
+agree more, and in each, all are compared with one pivot of their own.  That joins most copies of a large
+group at the price of a few comparisons each.  What is left is searched by rare shingles: if those of two similar
+documents are put in one order, rarest first, the first shingle that they share comes early in both.  So
+documents of different classes are compared if they share an early shingle, and no link in a large bucket is lost.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricforge.llm.components import components
@@ -33,6 +33,8 @@ from metricforge.llm.text_arrays import mixed, run_hashes, runs, shingle_hashes,
 SHINGLE, SIMILAR = 5, 0.8
 #: The greatest distance of two similar documents, with room for rounding.
 APART = 1 - SIMILAR + 1e-6
+#: Room for sums of weights that differ by their order.
+ROUNDING = 1e-6
 #: Two documents of similarity 0.8 miss each other in all bands once in 1,600 times.
 BANDS, ROWS = 14, 4
 #: Members up to which a bucket is decided in full, and how often a larger one is split.
@@ -57,11 +59,8 @@ def weighted_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndar
     return shingles[new], np.diff(np.append(new, len(order))), np.searchsorted(owner[new], np.arange(len(first)))
 
 
-def frequency_weights(docs: DataFrame, text: str) -> np.ndarray:
-    """Weight of the shingles that fall into each cell, by the share of all documents that have one there.
-
-    The table has a fixed size.  What rare shingles add to every cell is a fixed share too, and is taken off.
-    """
+def cell_counts(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
+    """How often documents have a shingle in each cell of a table of fixed size, and the number of documents."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(CELLS, np.int64), 0
@@ -86,6 +85,15 @@ def frequency_weights(docs: DataFrame, text: str) -> np.ndarray:
     cells = np.zeros(CELLS)
     for r in rows:
         cells[r.chunk * CHUNK:(r.chunk + 1) * CHUNK] = np.frombuffer(r.cells, np.int64)
+    return cells, n
+
+
+def frequency_weights(docs: DataFrame, text: str) -> np.ndarray:
+    """Weight of the shingles that fall into each cell, by the share of all documents that have one there.
+
+    What rare shingles add to every cell is a fixed share too, and is taken off.
+    """
+    cells, n = cell_counts(docs, text)
     share = np.clip((cells - np.median(cells)) / n, RARE, 1)
     return (1 - (1 - LEAST) * np.log(share / RARE) / np.log(1 / RARE)).astype(np.float32)
 
@@ -171,6 +179,68 @@ def distances(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
             .mapInArrow(measure, "pivot long, node long, distance double"))
 
 
+def early_shingles(texts: DataFrame, weights) -> DataFrame:
+    """Columns shingle, node, size and left for the shingles that two similar texts (node, _text) may share first.
+
+    Shingles are ordered by how many of the texts have them, rarest first.  size is the weight of the whole text, and left
+    that of a shingle and all after it: texts that share none before have no more in common.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(cell_counts(texts, "_text")[0].astype(np.int32))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "_text", 1 << 20):
+                shingles, times, first = weighted_shingles(part.column("_text"))
+                cells = shingles & np.uint64(CELLS - 1)
+                owner = np.repeat(np.arange(part.num_rows), np.diff(first))
+                order = np.lexsort((shingles, counts.value[cells], owner))
+                upto = np.concatenate([[0], np.cumsum((times * weights.value[cells].astype(float))[order])])
+                size, left = (upto[first[1:]] - upto[first[:-1]])[owner], upto[first[1:]][owner] - upto[:-1]
+                early = np.flatnonzero(left >= (1 - APART) * size - ROUNDING)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[order][early].view(np.int64)), part.column("node").take(pa.array(owner[early])),
+                     pa.array(size[early]), pa.array(left[early])], names=["shingle", "node", "size", "left"])
+
+    return texts.select("node", "_text").mapInArrow(find, "shingle long, node long, size double, left double")
+
+
+def joined_classes(texts: DataFrame, labels: DataFrame, links: DataFrame | None, weights) -> DataFrame:
+    """``labels`` (node, root) of ``links`` (a, b) after adding every link between texts of different classes.
+
+    A text first meets the likeliest member of each other class, then a few more, then all that are
+    still in another class.
+    """
+    early = stored(early_shingles(texts, weights).join(labels, "node", "left").withColumn("root", F.coalesce("root", "node")), "early-shingles")
+    # the largest class of a shingle is met by the others, but not paired with itself
+    classes = early.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("classes")).where("classes > 1").drop("classes")
+    shared = early.join(classes, "shingle")
+    a = shared.where("root != main").select("shingle", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"), F.col("left").alias("a_left"))
+    b = shared.select("shingle", "main", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), F.col("left").alias("b_left"))
+    enough = (F.col("a_size") + F.col("b_size")) * ((1 - APART) / (2 - APART)) - ROUNDING
+    pairs = a.join(b, "shingle").where((F.col("a_root") != F.col("b_root")) & (F.least("a_left", "b_left") >= enough)
+                                       & ((F.col("b_root") == F.col("main")) | (F.col("a") < F.col("b"))))
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("n"))
+    pairs = stored(pairs, "candidates")
+    for most in (1, 16, None):
+        roots = labels.withColumnRenamed("root", "known")
+        for side in ("a", "b"):
+            pairs = (pairs.join(roots.withColumnRenamed("node", side), side, "left")
+                     .withColumn(f"{side}_root", F.coalesce("known", side)).drop("known"))
+        pairs = pairs.where("a_root != b_root")
+        if most:
+            rank = F.row_number().over(Window.partitionBy("a", "b_root").orderBy(F.desc("n"), "b"))
+        pairs = pairs.withColumn("now", rank <= most if most else F.lit(True))
+        pairs = stored(pairs.drop("a_root", "b_root"), "candidates")
+        found = distances(pairs.where("now").select(F.col("a").alias("pivot"), F.col("b").alias("node")), texts, weights)
+        near = stored(found.where(F.col("distance") <= APART).select(F.col("pivot").alias("a"), F.col("node").alias("b")), "late-links")
+        if not near.isEmpty():
+            links = near if links is None else links.unionAll(near)
+            labels = components(links)
+        pairs = pairs.where("not now").drop("now")
+    return labels
+
+
 def linked(nodes: DataFrame, rows: DataFrame, weights, exact: bool = False) -> DataFrame:
     """Columns node and root of all distinct texts with a link: ``nodes`` has node and keys, ``rows`` the texts by _row."""
     members = nodes.select("node", F.posexplode("keys").alias("band", "key"), "keys").withColumn("key", F.xxhash64("band", "key"))
@@ -186,6 +256,7 @@ def linked(nodes: DataFrame, rows: DataFrame, weights, exact: bool = False) -> D
     # root: the node's class so far; away: its distance to the first pivot of the bucket
     members = stored(members.join(scores, "node").select(
         "key", "node", "score", "splits", F.col("node").alias("root"), F.lit(None).cast("double").alias("away")), "members")
+    crowded = members.where("splits is not null").select("node").distinct()
     labels = rows.sparkSession.createDataFrame([], "node long, root long")
     links, compared, turn = None, None, 0
     while not members.isEmpty():
@@ -222,7 +293,9 @@ def linked(nodes: DataFrame, rows: DataFrame, weights, exact: bool = False) -> D
         members = stored(rest.join(undecided.select("key"), "key", "left_semi"), "members")
         compared = pairs.select("a", "b") if compared is None else compared.unionAll(pairs.select("a", "b"))
         turn += 1
-    return labels
+    if crowded.isEmpty():
+        return labels
+    return joined_classes(stored(texts.join(crowded, "node", "left_semi"), "crowded"), labels, links, weights)
 
 
 def duplicate_classes(rows: DataFrame, text: str = "text", exact: bool = False) -> DataFrame:
@@ -231,7 +304,7 @@ def duplicate_classes(rows: DataFrame, text: str = "text", exact: bool = False)
     Rows of one class are linked by equal texts or by similarities of 0.8 or
     more, directly or through others.  root is the class's least ``_row``.
     Texts without words (and NULL) are left out: they are copies of nothing.
-    ``exact`` decides every pair that shares a bucket.
+    ``exact`` decides large buckets like small ones, by comparing their pairs, and not by early shingles.
     """
     rows = rows.select("_row", F.col(text).alias("_text"))
     weights = rows.sparkSession.sparkContext.broadcast(frequency_weights(rows, "_text"))

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from metricforge.llm import near_duplicates
 from metricforge.llm.near_duplicates import LEAST, RARE, duplicate_classes
 from metricforge.llm.components import components
 
@@ -51,3 +53,17 @@ def test_copies_of_copies_in_a_large_group(spark, exact):
     near = pairs(alike >= 0.79)
     loose = {x.node: x.root for x in components(spark.createDataFrame(near, "a long, b long")).collect()}
     assert all(loose.get(i, i) == loose.get(root, root) for i, root in found.items())
+
+
+def test_pairs_in_a_large_bucket_are_linked(spark, monkeypatch):
+    """50 pairs of similar texts share every band, so no split separates them and few of them are ever pivots."""
+    def bucket(docs, weights, text):
+        return docs.select("_row", F.array(*[F.lit(b).cast("long") for b in range(near_duplicates.BANDS)]).alias("keys"))
+
+    monkeypatch.setattr(near_duplicates, "band_keys", bucket)
+    r, texts = random.Random(3), []
+    for i in range(50):
+        words = [f"v{i}_{j}" for j in range(100)]
+        texts += [words, edited(words, r, 1)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], SCHEMA)
+    assert {x._row: x.root for x in duplicate_classes(rows).collect()} == {i: i // 2 * 2 for i in range(100)}
