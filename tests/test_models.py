@@ -1,11 +1,13 @@
 """Models against closed forms, brute force and the held-out quality bars."""
 
+import datetime as dt
 import os
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from metricforge.operators.neighbors import knn_candidates
 from metricforge.plans import credit, sensors
 from metricforge.sources.tables import load
 
@@ -153,3 +155,13 @@ def test_stopped_forest_votes_like_the_model(spark, sf001, tmp_folder):
     assert np.allclose(votes[0, 1], pdf.p)
     # no node is large enough to split: every row gets the mean of the roots
     assert np.allclose(votes[1], np.mean([t["share"][0] for t in trees]))
+
+
+def test_neighbours_in_cells_without_queries(spark):
+    """A cell that only one side has gives no rows, whatever the other cells hold."""
+    ref = spark.createDataFrame([(dt.datetime(2024, 1, d), d, [float(d)], 2.0 * d, c) for d, c in ((1, 1), (2, 1), (3, 2))],
+                                "ts timestamp, unit_id long, x array<double>, y double, cell int")
+    queries = spark.createDataFrame([(dt.datetime(2024, 2, 1), 9, [1.2], 1)], "ts timestamp, unit_id long, x array<double>, cell int")
+    found = knn_candidates(queries, ref, 2, ["y"], q_cell="cell", r_cell="cell").orderBy("dist").collect()
+    assert [(r.q_unit, r.r_unit, r.y) for r in found] == [(9, 1, 2.0), (9, 2, 4.0)]
+    assert [round(r.dist, 9) for r in found] == [0.2, 0.8]
