@@ -34,8 +34,11 @@ from metricforge.llm.storage import stored
 
 SIMILAR = 0.9
 BLOCKS = 4
-#: Vectors in a chunk, and how many of them are compared with another chunk at a time.
+#: Least number of vectors in a chunk, and how many of them are compared with such a chunk at a time.
 CHUNK, STRIPE = 8192, 512
+#: Chunks that a block is cut into while none has more than MOST components.  Every chunk is sent to all
+#: within its reach, so what is sent grows with the number of chunks.
+CHUNKS, MOST = 6, 1 << 22
 #: Steps that a rotated coordinate of 1 is rounded to.  Sums of their products stay exact in 32-bit floats.
 SCALE = 1024
 #: Vectors whose principal axes give the rotation.  Any rotation finds the same pairs; this one skips more chunks.
@@ -62,6 +65,10 @@ def rotation_for(units: np.ndarray, similar: float) -> Rotation:
     return Rotation(axes[:, np.concatenate(dealt)], np.concatenate([[0], np.cumsum(sizes)]), reach ** 2)
 
 
+def chunk_size(vectors: int, components: int) -> int:
+    return max(1, min(max(CHUNK, -(-vectors // CHUNKS)), MOST // components))
+
+
 def unit_rows(values: np.ndarray) -> np.ndarray:
     values = values.astype(np.float64)
     values /= np.abs(values).max(1, keepdims=True)
@@ -102,8 +109,9 @@ def links_between(first: tuple, second: tuple, same: bool, block: int, rotation:
     left, right = lifted(p, rotation.cuts, True), lifted(q, rotation.cuts, False)
     shift = 0 if same else len(u)
     counts, labels = np.zeros(shift + len(v), np.int64), np.arange(shift + len(v))
-    for start in range(0, len(u), STRIPE):
-        near = left[block][start:start + STRIPE] @ right[block].T >= -rotation.within[block]
+    stripe = max(1, min(STRIPE, STRIPE * CHUNK // max(1, len(v))))
+    for start in range(0, len(u), stripe):
+        near = left[block][start:start + stripe] @ right[block].T >= -rotation.within[block]
         i = np.flatnonzero(near.any(1)) + start
         j = np.flatnonzero(near.any(0))
         linked = near[np.ix_(i - start, j)] & (u[i] @ v[j].T >= similar)
@@ -169,8 +177,9 @@ def vector_links(rows: DataFrame, vector: str = "embedding", similar: float = SI
         return pa.table({"_row": ids[linked], "other": ids[labels[linked]], "n": counts[linked]})
 
     rotated = stored(vectors.mapInArrow(rotate, "_row long, vector binary, steps binary, leads array<int>"), "rotated")
+    size = chunk_size(rotated.count(), len(rotation.basis))
     leads = positions(rotated.select("_row", F.posexplode("leads").alias("block", "lead")), ["block"], ["lead", "_row"])
-    chunks = leads.select("_row", "block", "lead", F.expr(f"position div {CHUNK}").alias("chunk")).join(rotated.drop("leads"), "_row")
+    chunks = leads.select("_row", "block", "lead", F.expr(f"position div {size}").alias("chunk")).join(rotated.drop("leads"), "_row")
     chunks = stored(chunks.groupBy("block", "chunk").applyInArrow(
         pack, "block int, chunk long, low int, high int, ids binary, vectors binary, steps binary"), "chunks")
     reach = F.element_at(F.array(*[F.lit(float(w) ** 0.5) for w in rotation.within]), F.col("block") + 1)

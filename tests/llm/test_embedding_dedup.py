@@ -50,3 +50,9 @@ def test_no_vectors(spark, tmp_path):
 def test_repeated_rows_link_with_each_other(spark, tmp_path):
     spark.createDataFrame([(7, [1.0, 0.0])] * 3, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert [tuple(r) for r in embedding_report(spark, str(tmp_path)).collect()] == [(7, 2, 7, True)] * 3
+
+
+def test_number_of_chunks_does_not_grow_with_the_table():
+    """Each chunk is sent to all within its reach, so many small chunks would fill the disks."""
+    assert [-(-n // embedding_dedup.chunk_size(n, 64)) for n in (1000, 50_000, 100_000, 390_000)] == [1, 6, 6, 6]
+    assert embedding_dedup.chunk_size(10 ** 7, 1024) == 4096
