@@ -5,16 +5,11 @@ document has them and less if very many documents do.  Weighted MinHash samples
 agree between two documents as often as their weighted Jaccard similarity.
 Documents that share a band of samples meet in a bucket.  There, each is
 compared with a pivot, the document that lies in the fullest buckets: the
-original among its copies.  In a bucket of up to 64 documents, further pivots follow, four times as
-many each time, until all pairs are decided: compared, linked through others, or
-too far apart.  The last follows from the distances to the first pivot, since
-one minus the similarity is a metric.
-
-A larger bucket is split by a further band of samples, several times anew.  Parts hold documents that
-agree more, and in each, all are compared with one pivot of their own.  That joins most copies of a large
-group at the price of a few comparisons each.  What is left is searched by rare shingles: if those of two similar
+original among its copies.  That joins most copies at the price of a few comparisons each.
+
+What the samples miss is searched by rare shingles: if those of two similar
 documents are put in one order, rarest first, the first shingle that they share comes early in both.  So
-documents of different classes are compared if they share an early shingle, and no link in a large bucket is lost.
+all documents of different classes are compared if they share an early shingle, and no link is lost to chance.
 """
 
 from __future__ import annotations
@@ -35,10 +30,9 @@ SHINGLE, SIMILAR = 5, 0.8
 APART = 1 - SIMILAR + 1e-6
 #: Room for sums of weights that differ by their order.
 ROUNDING = 1e-6
-#: Two documents of similarity 0.8 miss each other in all bands once in 1,600 times.
 BANDS, ROWS = 14, 4
-#: Members up to which a bucket is decided in full, and how often a larger one is split.
-FEW, SPLITS = 64, 6
+#: Members of another class that a document meets before it meets all that share an early shingle.
+LIKELY = 4
 #: Cells of the table of document frequencies, sent in chunks.
 CELLS, CHUNK = 1 << 18, 1 << 12
 #: A shingle in up to this share of documents has full weight.  The weight falls to LEAST for one in
@@ -88,12 +82,11 @@ def cell_counts(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return cells, n
 
 
-def frequency_weights(docs: DataFrame, text: str) -> np.ndarray:
-    """Weight of the shingles that fall into each cell, by the share of all documents that have one there.
+def frequency_weights(cells: np.ndarray, n: int) -> np.ndarray:
+    """Weight of the shingles that fall into each cell, by the share of all ``n`` documents that have one there.
 
     What rare shingles add to every cell is a fixed share too, and is taken off.
     """
-    cells, n = cell_counts(docs, text)
     share = np.clip((cells - np.median(cells)) / n, RARE, 1)
     return (1 - (1 - LEAST) * np.log(share / RARE) / np.log(1 / RARE)).astype(np.float32)
 
@@ -179,13 +172,12 @@ def distances(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
             .mapInArrow(measure, "pivot long, node long, distance double"))
 
 
-def early_shingles(texts: DataFrame, weights) -> DataFrame:
-    """Columns shingle, node, size and left for the shingles that two similar texts (node, _text) may share first.
+def early_shingles(texts: DataFrame, weights, counts) -> DataFrame:
+    """Columns shingle, node, root, size and left for the shingles that two similar texts (node, root, _text) may share first.
 
-    Shingles are ordered by how many of the texts have them, rarest first.  size is the weight of the whole text, and left
-    that of a shingle and all after it: texts that share none before have no more in common.
+    Shingles are ordered by ``counts``, how many documents have them, rarest first.  size is the weight of the whole text, and
+    left that of a shingle and all after it: texts that share none before have no more in common.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(cell_counts(texts, "_text")[0].astype(np.int32))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,105 +189,76 @@ def early_shingles(texts: DataFrame, weights) -> DataFrame:
                 upto = np.concatenate([[0], np.cumsum((times * weights.value[cells].astype(float))[order])])
                 size, left = (upto[first[1:]] - upto[first[:-1]])[owner], upto[first[1:]][owner] - upto[:-1]
                 early = np.flatnonzero(left >= (1 - APART) * size - ROUNDING)
+                of = pa.array(owner[early])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[order][early].view(np.int64)), part.column("node").take(pa.array(owner[early])),
-                     pa.array(size[early]), pa.array(left[early])], names=["shingle", "node", "size", "left"])
+                    [pa.array(shingles[order][early].view(np.int64)), part.column("node").take(of), part.column("root").take(of),
+                     pa.array(size[early]), pa.array(left[early])], names=["shingle", "node", "root", "size", "left"])
+
+    return texts.select("node", "root", "_text").mapInArrow(find, "shingle long, node long, root long, size double, left double")
+
 
-    return texts.select("node", "_text").mapInArrow(find, "shingle long, node long, size double, left double")
+def with_roots(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) of different classes, with a_root and b_root."""
+    for side in ("a", "b"):
+        roots = labels.select(F.col("node").alias(side), F.col("root").alias("known"))
+        pairs = pairs.join(roots, side, "left").withColumn(f"{side}_root", F.coalesce("known", side)).drop("known")
+    return pairs.where("a_root != b_root")
 
 
-def joined_classes(texts: DataFrame, labels: DataFrame, links: DataFrame | None, weights) -> DataFrame:
-    """``labels`` (node, root) of ``links`` (a, b) after adding every link between texts of different classes.
+def joined_classes(nodes: DataFrame, rows: DataFrame, labels: DataFrame, links: DataFrame | None, weights, counts) -> DataFrame:
+    """``labels`` (node, root) of ``links`` (a, b) after adding every link between ``nodes`` of different classes.
 
-    A text first meets the likeliest member of each other class, then a few more, then all that are
-    still in another class.
+    A text first meets the likeliest members of each other class, then all that are still in another class.
     """
-    early = stored(early_shingles(texts, weights).join(labels, "node", "left").withColumn("root", F.coalesce("root", "node")), "early-shingles")
+    roots = nodes.select("node").join(labels, "node", "left").select(F.col("node").alias("_row"), F.coalesce("root", "node").alias("root"))
+    texts = rows.join(stored(roots, "roots"), "_row").withColumnRenamed("_row", "node")
+    one = Window.partitionBy("shingle")
+    shared = early_shingles(texts, weights, counts).withColumns({"least": F.min("root").over(one), "most": F.max("root").over(one)})
+    shared = stored(shared.where("least < most").drop("least", "most"), "shared-shingles")
     # the largest class of a shingle is met by the others, but not paired with itself
-    classes = early.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("classes")).where("classes > 1").drop("classes")
-    shared = early.join(classes, "shingle")
-    a = shared.where("root != main").select("shingle", F.col("node").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"), F.col("left").alias("a_left"))
-    b = shared.select("shingle", "main", F.col("node").alias("b"), F.col("root").alias("b_root"), F.col("size").alias("b_size"), F.col("left").alias("b_left"))
+    main = shared.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("m"))
+    shared = shared.join(main.select("shingle", F.col("m.root").alias("main")), "shingle")
+    a, b = (shared.select("shingle", "main", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "root", "size", "left")]) for side in "ab")
     enough = (F.col("a_size") + F.col("b_size")) * ((1 - APART) / (2 - APART)) - ROUNDING
-    pairs = a.join(b, "shingle").where((F.col("a_root") != F.col("b_root")) & (F.least("a_left", "b_left") >= enough)
-                                       & ((F.col("b_root") == F.col("main")) | (F.col("a") < F.col("b"))))
-    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("n"))
-    pairs = stored(pairs, "candidates")
-    for most in (1, 16, None):
-        roots = labels.withColumnRenamed("root", "known")
-        for side in ("a", "b"):
-            pairs = (pairs.join(roots.withColumnRenamed("node", side), side, "left")
-                     .withColumn(f"{side}_root", F.coalesce("known", side)).drop("known"))
-        pairs = pairs.where("a_root != b_root")
-        if most:
-            rank = F.row_number().over(Window.partitionBy("a", "b_root").orderBy(F.desc("n"), "b"))
-        pairs = pairs.withColumn("now", rank <= most if most else F.lit(True))
-        pairs = stored(pairs.drop("a_root", "b_root"), "candidates")
+    pairs = a.where("a_root != main").drop("main").join(b, "shingle").where(
+        (F.col("a_root") != F.col("b_root")) & (F.least("a_left", "b_left") >= enough)
+        & ((F.col("b_root") == F.col("main")) | (F.col("a_node") < F.col("b_node"))))
+    pairs = stored(pairs.groupBy(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).agg(
+        F.count("*").alias("n")), "candidates")
+    if pairs.isEmpty():
+        return labels
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
+    texts = stored(rows.join(wanted, "_row").select(F.col("_row").alias("node"), "_text"), "texts")
+    for last in (False, True):
+        pairs = with_roots(pairs, labels)
+        rank = F.row_number().over(Window.partitionBy("a", "b_root").orderBy(F.desc("n"), "b"))
+        pairs = stored(pairs.select("a", "b", "n", (F.lit(last) | (rank <= LIKELY)).alias("now")), "candidates")
         found = distances(pairs.where("now").select(F.col("a").alias("pivot"), F.col("b").alias("node")), texts, weights)
         near = stored(found.where(F.col("distance") <= APART).select(F.col("pivot").alias("a"), F.col("node").alias("b")), "late-links")
         if not near.isEmpty():
             links = near if links is None else links.unionAll(near)
             labels = components(links)
         pairs = pairs.where("not now").drop("now")
+        if pairs.isEmpty():
+            break
     return labels
 
 
-def linked(nodes: DataFrame, rows: DataFrame, weights, exact: bool = False) -> DataFrame:
-    """Columns node and root of all distinct texts with a link: ``nodes`` has node and keys, ``rows`` the texts by _row."""
-    members = nodes.select("node", F.posexplode("keys").alias("band", "key"), "keys").withColumn("key", F.xxhash64("band", "key"))
+def bucket_links(nodes: DataFrame, rows: DataFrame, weights) -> DataFrame:
+    """Links (a, b) between the members and the pivot of each bucket: ``nodes`` has node and keys, ``rows`` the texts by _row."""
+    members = nodes.select("node", F.posexplode("keys").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    # splits: for a large bucket, the keys of the bands that follow its own, in turn
-    following = F.transform(F.sequence(F.lit(1), F.lit(SPLITS)), lambda i: F.get("keys", (F.col("band") + i) % BANDS))
-    large = F.lit(not exact) & (F.col("size") > FEW)
-    members = stored(members.join(sizes, "key").select("node", "key", "size", F.when(large, following).alias("splits")), "buckets")
+    members = stored(members.join(sizes, "key"), "buckets")
     scores = stored(members.groupBy("node").agg(F.sum("size").alias("score")), "scores")
     # the same plan at every size: the table of wanted rows grows with the documents
     wanted = scores.select(F.col("node").alias("_row")).hint("merge")
     texts = stored(rows.join(wanted, "_row").select(F.col("_row").alias("node"), "_text"), "texts")
-    # root: the node's class so far; away: its distance to the first pivot of the bucket
-    members = stored(members.join(scores, "node").select(
-        "key", "node", "score", "splits", F.col("node").alias("root"), F.lit(None).cast("double").alias("away")), "members")
-    crowded = members.where("splits is not null").select("node").distinct()
-    labels = rows.sparkSession.createDataFrame([], "node long, root long")
-    links, compared, turn = None, None, 0
-    while not members.isEmpty():
-        split = F.get("splits", F.lit(turn - 1)) if turn else F.lit(None).cast("long")
-        members = members.withColumn("split", F.coalesce(split, F.lit(0)))
-        rank = F.when(split.isNull(), F.col("score")).otherwise(F.xxhash64("node", F.lit(turn)))
-        part = F.when(F.col("splits").isNull(), F.pmod(F.xxhash64("node"), F.lit(4 ** turn))).otherwise(0)
-        best = F.max(F.struct(rank.alias("rank"), (-F.col("node")).alias("last"), "root", "away")).alias("p")
-        pivots = stored(members.groupBy("key", "split", part.alias("part")).agg(best).select(
-            "key", "split", (-F.col("p.last")).alias("pivot"), F.col("p.root").alias("pivot_root"), F.col("p.away").alias("pivot_away")), "pivots")
-        open_pairs = members.join(pivots, ["key", "split"]).where(
-            (F.col("root") != F.col("pivot_root")) & F.coalesce(F.abs(F.col("away") - F.col("pivot_away")) <= APART, F.lit(True)))
-        pairs = open_pairs.groupBy(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).agg(
-            F.max(F.struct("pivot", "node")).alias("p"))
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs.select("a", "b", "p.*"), "pairs")
-        found = stored(distances(pairs.select("pivot", "node"), texts, weights), "distances")
-        near = found.where(F.col("distance") <= APART).select("pivot", "node").toDF("a", "b")
-        if not near.isEmpty():
-            links = near if links is None else links.unionAll(near)
-            labels = components(links)
-        # pivots of small buckets are done; those of a part have met that part only
-        used = pivots.select("key", F.col("pivot").alias("node"), F.lit(True).alias("used"))
-        rest = members.join(used, ["key", "node"], "left").where("used is null or splits is not null").drop("used", "split")
-        if compared is None:
-            both = found.unionAll(found.select("node", "pivot", "distance")).withColumnRenamed("distance", "away")
-            rest = rest.drop("away").join(pivots.select("key", "pivot"), "key").join(both, ["pivot", "node"], "left")
-        rest = stored(rest.drop("root").join(labels, "node", "left").select(
-            "key", "node", "score", "splits", F.coalesce("root", "node").alias("root"), "away"), "rest")
-        if turn == SPLITS:
-            rest = rest.where("splits is null")
-        undecided = rest.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-        members = stored(rest.join(undecided.select("key"), "key", "left_semi"), "members")
-        compared = pairs.select("a", "b") if compared is None else compared.unionAll(pairs.select("a", "b"))
-        turn += 1
-    if crowded.isEmpty():
-        return labels
-    return joined_classes(stored(texts.join(crowded, "node", "left_semi"), "crowded"), labels, links, weights)
+    pivots = members.join(scores, "node").groupBy("key").agg(F.max(F.struct("score", (-F.col("node")).alias("last"))).alias("p"))
+    pairs = members.join(pivots.select("key", (-F.col("p.last")).alias("pivot")), "key").where("node != pivot")
+    pairs = pairs.groupBy(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).agg(
+        F.max(F.struct("pivot", "node")).alias("p"))
+    found = distances(stored(pairs.select("p.*"), "pairs"), texts, weights)
+    return stored(found.where(F.col("distance") <= APART).select(F.col("pivot").alias("a"), F.col("node").alias("b")), "near")
 
 
 def duplicate_classes(rows: DataFrame, text: str = "text", exact: bool = False) -> DataFrame:
@@ -304,14 +267,18 @@ def duplicate_classes(rows: DataFrame, text: str = "text", exact: bool = False)
     Rows of one class are linked by equal texts or by similarities of 0.8 or
     more, directly or through others.  root is the class's least ``_row``.
     Texts without words (and NULL) are left out: they are copies of nothing.
-    ``exact`` decides large buckets like small ones, by comparing their pairs, and not by early shingles.
+    ``exact`` leaves out the buckets and compares all pairs of texts that share an early shingle.
     """
     rows = rows.select("_row", F.col(text).alias("_text"))
-    weights = rows.sparkSession.sparkContext.broadcast(frequency_weights(rows, "_text"))
+    context = rows.sparkSession.sparkContext
+    cells, n = cell_counts(rows, "_text")
+    weights, counts = context.broadcast(frequency_weights(cells, n)), context.broadcast(cells)
     digests = rows.select("_row", F.md5("_text").alias("digest"))
     signed = stored(band_keys(rows, weights, "_text").join(digests, "_row"), "band-keys")
     nodes = stored(signed.groupBy("digest").agg(F.min("_row").alias("node"), F.min_by("keys", "_row").alias("keys")), "nodes")
-    labels = linked(nodes, rows, weights, exact)
+    links = None if exact else bucket_links(nodes, rows, weights)
+    labels = rows.sparkSession.createDataFrame([], "node long, root long") if exact else components(links)
+    labels = joined_classes(nodes, rows, labels, links, weights, counts)
     same = signed.select("_row", "digest").join(nodes.select("digest", "node"), "digest").select("_row", "node")
     return same.join(labels, "node", "left").select("_row", F.coalesce("root", "node").alias("root"))
 

@@ -67,3 +67,17 @@ def test_pairs_in_a_large_bucket_are_linked(spark, monkeypatch):
         texts += [words, edited(words, r, 1)]
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], SCHEMA)
     assert {x._row: x.root for x in duplicate_classes(rows).collect()} == {i: i // 2 * 2 for i in range(100)}
+
+
+def test_similar_texts_without_a_common_bucket_are_linked(spark, monkeypatch):
+    """Every text has buckets of its own, as two similar ones have now and then by chance."""
+    def bucket(docs, weights, text):
+        return docs.select("_row", F.array(*[F.col("_row") for _ in range(near_duplicates.BANDS)]).alias("keys"))
+
+    monkeypatch.setattr(near_duplicates, "band_keys", bucket)
+    r, texts = random.Random(4), []
+    for i in range(30):
+        words = [f"v{i}_{j}" for j in range(100)]
+        texts += [words, edited(words, r, 1)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], SCHEMA)
+    assert {x._row: x.root for x in duplicate_classes(rows).collect()} == {i: i // 2 * 2 for i in range(60)}
