@@ -222,6 +222,10 @@ def fit_forest(train: DataFrame, seed: int = SEED, depth: int = 9, min_split: in
                                   featureSubsetStrategy="sqrt", bootstrap=True, seed=seed).fit(train)
 
 
+# Rows projected at once: each becomes hundreds of doubles, held several times over.
+PROJECTED_ROWS = 500
+
+
 class FourierSvm:
     """RBF-kernel support-vector classifier through random Fourier features
     (Rahimi and Recht, 2007) and a linear SVM with C = 1.
@@ -263,10 +267,10 @@ class FourierSvm:
 
         def rff(batches):
             for pdf in batches:
-                x = np.vstack(pdf["_x"].to_numpy()) if len(pdf) else np.zeros((0, w.shape[0]))
-                z = math.sqrt(2.0 / d) * np.cos(x @ w + b)
-                pdf["_z"] = list(z)
-                yield pdf
+                for start in range(0, len(pdf), PROJECTED_ROWS):
+                    part = pdf.iloc[start:start + PROJECTED_ROWS]
+                    z = math.sqrt(2.0 / d) * np.cos(np.vstack(part["_x"].to_numpy()) @ w + b)
+                    yield part.assign(_z=list(z))
 
         out = base.mapInPandas(rff, schema)
         return out.withColumn("features", array_to_vector("_z")).drop("_x", "_z")

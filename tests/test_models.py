@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from metricforge.operators.neighbors import knn_candidates
@@ -165,3 +166,17 @@ def test_neighbours_in_cells_without_queries(spark):
     found = knn_candidates(queries, ref, 2, ["y"], q_cell="cell", r_cell="cell").orderBy("dist").collect()
     assert [(r.q_unit, r.r_unit, r.y) for r in found] == [(9, 1, 2.0), (9, 2, 4.0)]
     assert [round(r.dist, 9) for r in found] == [0.2, 0.8]
+
+
+def test_kernel_projection_makes_few_rows_at_once(spark, monkeypatch):
+    model = credit.FourierSvm(components=8)
+    model.w, model.b = np.full((3, 8), 0.5), np.arange(8.0)
+    df = spark.createDataFrame([(i, Vectors.dense([float(i), 1.0, 2.0])) for i in range(20)], ["order_id", "features"])
+    steps, run = [], type(df).mapInPandas
+    monkeypatch.setattr(type(df), "mapInPandas", lambda self, f, schema: steps.append(f) or run(self, f, schema))
+    got = {r["order_id"]: r["features"].toArray() for r in model.project(df).collect()}
+    for i in range(20):
+        assert np.allclose(got[i], 0.5 * np.cos(0.5 * (i + 3) + np.arange(8.0)))
+    parts = list(steps[0]([pd.DataFrame({"order_id": range(1200), "_x": [np.ones(3)] * 1200})]))
+    assert max(map(len, parts)) <= 500
+    assert [i for part in parts for i in part["order_id"]] == list(range(1200))
