@@ -289,3 +289,15 @@ def test_repeated_strings_match_a_direct_search(spark):
     docs = table(spark, [t for _, t in rows], [i for i, _ in rows])
     found = [(x.doc_id, x.n_removed, bytes(x.kept)) for x in substring_dedup.remove_earlier(docs).collect()]
     assert sorted(found) == sorted(removed(rows))
+
+
+def test_quality_counts_take_little_text_at_once(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    steps, run = [], type(df).mapInArrow
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, f, schema: steps.append(f) or run(self, f, schema))
+    quality_rules.text_counts(df, ["doc_id"])
+    texts = ["word " * 120_000] * 4
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4)), pa.array(texts)], names=["doc_id", "_text"])
+    parts = list(steps[0]([batch]))
+    assert [part.num_rows for part in parts] == [1] * 4
+    assert [n for part in parts for n in part.column("n_words").to_pylist()] == [120_000] * 4
