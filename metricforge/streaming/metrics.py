@@ -1,18 +1,15 @@
 """Streaming 15-minute bucket metrics, alerts and the incremental daily rollup.
 
-Sources are the raw tables read as file streams.  Redelivered rows are
-dropped with watermark-bounded de-duplication; the watermark delay covers
-the six hours by which rows may arrive late plus one bucket, so every row
-within that lateness counts.  Aggregates run in append mode: a bucket is
-emitted once, after the watermark passes its end.  Checkpoints live in the
-shared checkpoint folder, so a stopped job resumes without loss or double
-counting.
-
-Exact distinct users take two stateful steps: one row for each user and bucket,
-then sums by bucket.  No state row grows with the number of users.
-
-When the input ends, the newest buckets are still open (the watermark has
-not passed them).  The final result of a run is the emitted buckets plus
+Sources are the raw tables read as file streams.  A bucket closes once no row
+up to six hours late can reach it, with one more hour to spare.  Each batch
+emits the buckets that it closes, once, and keeps the rows of open buckets in a
+table for the next batch.  So a batch with the whole history is aggregated like
+any other table, and only the newest hours are held.  Redelivered rows count
+once.  Checkpoints live in the shared checkpoint folder, so a stopped job
+resumes without loss or double counting.
+
+When the input ends, the newest buckets are still open (late rows
+may still reach them).  The final result of a run is the emitted buckets plus
 those open buckets, computed in batch from the rows since the last emitted
 one, so every bucket appears exactly once and no run reads the history again.
 """
@@ -35,13 +32,13 @@ from metricforge.session import job_folder
 from metricforge.sources.sinks import write_daily
 from metricforge.sources.tables import load
 
-LATENESS = "7 hours"
+LATENESS_SECONDS = 7 * 3600
 BUCKET = "15 minutes"
 BUCKET_SECONDS = 900
 # How Spark reports a table folder that no batch has written rows to.
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 # Layout version of the bucket streams' state: a new layout never resumes older state.
-BUCKET_STATE_VERSION = 2
+BUCKET_STATE_VERSION = 3
 # The part of the alerts' outbox for buckets that no batch has closed yet.
 OPEN = -1
 PRODUCTS = ["feed_actions", "message_actions"]
@@ -81,8 +78,53 @@ def _read_or_empty(spark, path, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _dedup(stream: DataFrame, ts: str = "time") -> DataFrame:
-    return stream.withWatermark(ts, LATENESS).dropDuplicates()
+def _closed_before(rows: DataFrame, tables: list[str]) -> dt.datetime | None:
+    """The end of the newest closed bucket: every table has moved on so far that
+    late rows cannot reach it.  None while a table has no rows."""
+    newest = rows.groupBy("source").agg(F.max(F.unix_seconds("time")).alias("t")).where("t IS NOT NULL").collect()
+    if len(newest) < len(tables):
+        return None
+    end = min(r["t"] for r in newest) - LATENESS_SECONDS
+    return dt.datetime.fromtimestamp(end // BUCKET_SECONDS * BUCKET_SECONDS, dt.timezone.utc)
+
+
+def run_buckets(spark: SparkSession, folder: str, tables: list[str], aggregate, emit, checkpoint: str, kept: str,
+                max_files: int | None = None) -> None:
+    """Stream ``tables`` and call ``emit(buckets, batch id)`` with the buckets that each batch closes.
+
+    Rows of open buckets are kept in two tables below ``kept`` that batches
+    write in turn, so a replayed batch finds what its predecessor left.
+    """
+    streams = {t: stream_table(spark, folder, t, max_files) for t in tables}
+    rows = None
+    for t, stream in streams.items():
+        part = stream.withColumn("source", F.lit(t))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+
+    def on_batch(df: DataFrame, epoch: int) -> None:
+        every = df.where(F.col("time").isNotNull())
+        if epoch:
+            earlier = _read_or_empty(spark, f"{kept}/{(epoch - 1) % 2}", df.schema)
+            done = _closed_before(earlier, tables)
+            if done is not None:
+                every = every.where(F.col("time") >= F.lit(done))
+            every = every.unionByName(earlier)
+        end = _closed_before(every, tables)
+        still_open = every
+        if end is not None:
+            closed = every.where(F.col("time") < F.lit(end))
+            emit(aggregate(*[distinct_events(closed.where(F.col("source") == t).select(*stream.columns))
+                             for t, stream in streams.items()]), epoch)
+            still_open = every.where(F.col("time") >= F.lit(end))
+        distinct_events(still_open).write.mode("overwrite").parquet(f"{kept}/{epoch % 2}")
+
+    run_available(rows.writeStream.foreachBatch(on_batch), checkpoint)
+
+
+def _write_epoch(df: DataFrame, epoch: int, path: str) -> None:
+    """A batch's rows of a table; a replayed batch replaces its own."""
+    (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
 def _open_buckets(emitted: DataFrame, aggregate, *tables: DataFrame) -> DataFrame:
@@ -104,7 +146,7 @@ def _tagged(feed: DataFrame, msgs: DataFrame | None = None) -> DataFrame:
 
 
 def _bucket_agg(feed: DataFrame, msgs: DataFrame | None = None) -> DataFrame:
-    """Users and events by bucket, for streams and for batches."""
+    """Users and events by bucket."""
     users = _tagged(feed, msgs).groupBy(F.window("time", BUCKET).alias("w"), "is_feed", "user_id").agg(
         F.count_if(F.col("action") == "like").alias("likes"), F.count_if(F.col("action") == "view").alias("views"),
         F.count_if(~F.col("is_feed")).alias("messages"))
@@ -128,10 +170,10 @@ def _with_ctr(df):
 def _bucket_stream(spark, folder, name, tables, aggregate, checkpoint, sink, max_files) -> DataFrame:
     ck = checkpoint or job_folder(spark, f"streams/{name}-v{BUCKET_STATE_VERSION}-{_tag(folder)}/checkpoint")
     out = sink or job_folder(spark, f"streams/{name}-v{BUCKET_STATE_VERSION}-{_tag(folder)}/output")
-    agg = aggregate(*[_dedup(stream_table(spark, folder, t, max_files)) for t in tables])
-    run_available(agg.writeStream.outputMode("append").format("parquet").option("path", out), ck)
-    emitted = _read_or_empty(spark, out, agg.schema)
-    return emitted.unionByName(_open_buckets(emitted, aggregate, *[load(spark, folder, t) for t in tables]))
+    raw = [load(spark, folder, t) for t in tables]
+    run_buckets(spark, folder, tables, aggregate, lambda df, epoch: _write_epoch(df, epoch, out), ck, f"{ck}-open", max_files)
+    emitted = _read_or_empty(spark, out, T.StructType(aggregate(*raw).schema.fields).add("epoch", "long")).drop("epoch")
+    return emitted.unionByName(_open_buckets(emitted, aggregate, *raw))
 
 
 def stream_bucket_metrics(spark: SparkSession, folder: str, checkpoint: str | None = None,
@@ -144,8 +186,8 @@ def stream_bucket_metrics(spark: SparkSession, folder: str, checkpoint: str | No
 
 def stream_approx_bucket_users(spark: SparkSession, folder: str, checkpoint: str | None = None,
                                sink: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Streaming approximate distinct feed users per bucket (HyperLogLog++
-    state of fixed size per bucket) with exact likes and views."""
+    """Streaming approximate distinct feed users per bucket (a HyperLogLog++
+    sketch of fixed size per bucket) with exact likes and views."""
     out = _bucket_stream(spark, folder, "stream_approx_bucket_users", ["feed_actions"], _approx_feed_agg, checkpoint, sink, max_files)
     return out.select("ts", "feed_users", "likes", "views")
 
@@ -207,14 +249,12 @@ def stream_alerts(spark: SparkSession, folder: str, checkpoint: str | None = Non
     root = base or job_folder(spark, f"streams/stream_alerts-v{BUCKET_STATE_VERSION}-{_tag(folder)}")
     ck = checkpoint or f"{root}/checkpoint"
     bucket_path, outbox = f"{root}/buckets", f"{root}/outbox"
-    agg = _bucket_agg(*[_dedup(stream_table(spark, folder, t, max_files)) for t in PRODUCTS])
-    schema = T.StructType(agg.schema.fields).add("epoch", "long")
+    raw = [load(spark, folder, t) for t in PRODUCTS]
+    schema = T.StructType(_bucket_agg(*raw).schema.fields).add("epoch", "long")
     step = dt.timedelta(seconds=BUCKET_SECONDS)
 
     def on_batch(df: DataFrame, epoch: int) -> None:
-        df = df.withColumn("epoch", F.lit(epoch))
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("epoch").parquet(bucket_path))
+        _write_epoch(df, epoch, bucket_path)
         every = spark.read.schema(schema).parquet(bucket_path)
         span = utc_span(every.where(F.col("epoch") == epoch))
         if span is None:
@@ -223,12 +263,11 @@ def stream_alerts(spark: SparkSession, folder: str, checkpoint: str | None = Non
         earlier = utc_span(every.where(F.col("epoch") < epoch))
         first, lo = (earlier[0], earlier[1] + step) if earlier else (span[0], span[0])
         alerts = alerts_for(every.drop("epoch"), first, lo, span[1], a, n)
-        (alerts.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(outbox))
+        _write_epoch(alerts, epoch, outbox)
 
-    run_available(agg.writeStream.outputMode("append").foreachBatch(on_batch), ck)
+    run_buckets(spark, folder, PRODUCTS, _bucket_agg, on_batch, ck, f"{root}/open", max_files)
     emitted = _read_or_empty(spark, bucket_path, schema).drop("epoch")
-    still_open = _open_buckets(emitted, _bucket_agg, *[load(spark, folder, t) for t in PRODUCTS]).cache()
+    still_open = _open_buckets(emitted, _bucket_agg, *raw).cache()
     done, span = utc_span(emitted), utc_span(still_open)
     if span is None:
         newest = spark.createDataFrame([], _alert_schema()).drop("epoch")

@@ -116,3 +116,16 @@ def test_incremental_rollup_equals_batch(spark, split_input, tmp_path):
     assert _sorted(got, ["event_date", "metric"]) == _sorted(batch, ["event_date", "metric"])
     again = streams.incremental_daily_rollup(spark, split_input, base=str(tmp_path / "roll"), max_files=1)
     assert _sorted(again, ["event_date", "metric"]) == _sorted(batch, ["event_date", "metric"])
+
+
+def test_bucket_streams_hold_only_rows_of_open_buckets(spark, split_input, tmp_path):
+    seen = []
+    streams.run_buckets(spark, split_input, streams.PRODUCTS, streams._bucket_agg, lambda df, epoch: seen.append(df.count()),
+                        str(tmp_path / "ck"), str(tmp_path / "open"), max_files=1)
+    assert len(seen) == 3 and min(seen) > 0
+    rows = spark.read.parquet(str(tmp_path / "open" / "0"))
+    first, last = rows.agg(F.min(F.unix_seconds("time")), F.max(F.unix_seconds("time"))).first()
+    assert last - first < 12 * 3600
+    assert rows.count() == rows.distinct().count() < 0.1 * spark.read.parquet(f"{split_input}/feed_actions.parquet").count()
+    # nothing is left as state of operators, which would hold every row of a batch in memory
+    assert not (tmp_path / "ck" / "state").exists()
